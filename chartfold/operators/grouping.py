@@ -35,3 +35,24 @@ def nest(
     """
     entries = F.collect_list(F.struct(sort_key(ranking).alias("place"), entry.alias("entry")))
     return rows.groupBy(*keys).agg(F.sort_array(entries)["entry"].alias(name))
+
+
+def with_totals(
+    rows: DataFrame, levels: Sequence[Sequence[str]], measures: Sequence[Column]
+) -> DataFrame:
+    """Aggregate at each level of text columns and overall. A column summed over holds `all`.
+
+    The first level names all the columns, none of which may be null. The overall row appears
+    even when there are no rows, so the measures must ignore a row of nulls.
+    """
+    columns = levels[0]
+    blank = rows.sparkSession.range(1, numPartitions=1).select()
+    labels = [F.when(F.grouping(name) == 0, F.col(name)).otherwise("all") for name in columns]
+    return (
+        rows.unionByName(blank, allowMissingColumns=True)
+        .groupingSets([*levels, []], *columns)
+        .agg(*(label.alias(f"_{name}") for name, label in zip(columns, labels)), *measures)
+        .drop(*columns)
+        .withColumnsRenamed({f"_{name}": name for name in columns})
+        .dropna(subset=columns)
+    )

@@ -1,6 +1,11 @@
 """A folder of Parquet tables, each stored as `<name>.parquet`."""
 
+import json
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from chartfold.layouts import TABLE_SCHEMAS
 from chartfold.sources.extracts import Extracts
@@ -14,3 +19,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def table_extracts(spark: SparkSession, tables_dir: str) -> Extracts:
     """The four extracts of the folder."""
     return Extracts(lambda name: read_table(spark, tables_dir, name))
+
+
+def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A small table of constants. Unlike `createDataFrame`, it needs no Python worker to scan."""
+    row_type = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(row_type.fieldNames(), row, strict=True)) for row in rows])
+    return spark.range(1, numPartitions=1).select(
+        F.inline(F.from_json(F.lit(text), ArrayType(row_type)))
+    )
