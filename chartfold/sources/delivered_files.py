@@ -115,15 +115,21 @@ def landed_extracts(spark: SparkSession, landing_dir: str) -> Extracts:
     )
 
 
+def prepare_landing(spark: SparkSession, landing_dir: str) -> Folder:
+    """Create the subfolders, so that an extract without files reads as empty."""
+    landing = Folder(spark, landing_dir)
+    for extract in EXTRACT_COLUMNS:
+        landing.make(extract)
+    return landing
+
+
 def land_files(files: DataFrame, landing_dir: str) -> None:
     """Lay each `csv_text` down, byte for byte, as a file in its extract's subfolder.
 
     The executors write. A file is hidden until it is whole and its name is fixed, so a retried
     task neither doubles a file nor shows half of one to a watching stream.
     """
-    landing = Folder(files.sparkSession, landing_dir)
-    for extract in EXTRACT_COLUMNS:
-        landing.make(extract)
+    landing = prepare_landing(files.sparkSession, landing_dir)
     uri = landing.uri.replace("s3a://", "s3://").removeprefix("file:")
 
     # Nested, so that it travels to the executors whole and they need not have this package.
