@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,11 +18,14 @@ class CodeList:
     meanings: Mapping[str | bool, Sequence[str]]
     default: str | bool | None = None
 
+    @cached_property
+    def _by_code(self) -> Column:
+        pairs = {code: meaning for meaning, codes in self.meanings.items() for code in codes}
+        return F.map_from_arrays(F.lit(list(pairs)), F.lit(list(pairs.values())))
+
     def listed_meaning(self, code: ColumnOrName) -> Column:
         """The meaning of an already folded code, null if the list lacks it."""
-        by_code = {code: meaning for meaning, codes in self.meanings.items() for code in codes}
-        table = F.map_from_arrays(F.lit(list(by_code)), F.lit(list(by_code.values())))
-        return F.try_element_at(table, as_column(code))
+        return F.try_element_at(self._by_code, code)
 
     def decode(self, raw: ColumnOrName) -> Column:
         """The meaning of a raw value, whatever its case, accents and padding."""

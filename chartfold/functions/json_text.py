@@ -2,34 +2,37 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from chartfold.functions import ColumnOrName
+from chartfold.functions import ColumnOrName, as_column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TEXTS = ArrayType(StringType())
 
+_PLAIN_STRING = r'"[^"\\\x00-\x1f,]*+"'
+_PLAIN_ARRAY = rf"\A\[{_PLAIN_STRING}(?:,{_PLAIN_STRING})*+\]\z"
 
-def _whole_value(text: ColumnOrName, schema: DataType) -> Column:
-    """A one-element array of the value that the text spells; the element is null if it doesn't.
 
-    `from_json` stops after the first value and ignores the rest. Reading the text inside an
-    envelope, whose last field is reached only if nothing trails the value, closes that gap.
+def is_json(text: ColumnOrName) -> Column:
+    """Whether the text is one complete JSON value and nothing more. Never null.
+
+    `from_json` alone cannot tell: it ignores what trails a value, and steps over some syntax
+    errors. So the text is put before a field that is reached only if it can be skipped cleanly.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}')),
-        StructType().add("value", schema).add("complete", "boolean"),
-        _STRICT,
-    )
-    return F.transform(F.array(envelope), lambda read: F.when(read["complete"], read["value"]))
+    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"reached":true}'))
+    return F.from_json(envelope, "reached boolean", _STRICT)["reached"].isNotNull()
 
 
 def json_strings(text: ColumnOrName) -> Column:
     """A JSON array as `array<string>`, null if the text is anything else.
 
-    Null elements stay null, and other elements that are no text count as their JSON text.
+    Null elements stay null, and other elements that are no text count as their JSON text. The
+    usual array, of strings without escapes, is simply split, at a third of a parser's cost.
     """
-    return _whole_value(text, _TEXTS)[0]
+    text = as_column(text)
+    split = F.split(F.substring(text, 3, F.length(text) - 4), '","')
+    parsed = F.from_json(text, _TEXTS, _STRICT)
+    return F.when(text.rlike(_PLAIN_ARRAY), split).when(is_json(text), parsed)
 
 
 def _is_object_list(field: StructField) -> bool:
@@ -44,21 +47,21 @@ def json_object(text: ColumnOrName, schema: StructType) -> Column:
     read entry by entry, since `from_json` would give up a whole list over one stray element.
     """
 
-    def read_field(shallow: Column, field: StructField) -> Column:
+    def deepened(shallow: Column, field: StructField) -> Column:
         value = shallow[field.name]
         if _is_object_list(field):
             entry_schema = field.dataType.elementType
             value = F.transform(value, lambda entry: F.from_json(entry, entry_schema, _STRICT))
         return value.alias(field.name)
 
-    def read_object(shallow: Column) -> Column:
-        fields = [read_field(shallow, field) for field in schema]
-        return F.when(shallow.isNotNull(), F.struct(*fields))
-
     shallow_schema = StructType(
         [StructField(field.name, _TEXTS) if _is_object_list(field) else field for field in schema]
     )
-    return F.transform(_whole_value(text, shallow_schema), read_object)[0]
+    whole = F.transform(
+        F.array(F.from_json(text, shallow_schema, _STRICT)),
+        lambda shallow: F.struct(*(deepened(shallow, field) for field in schema)),
+    )[0]
+    return F.when(as_column(text).rlike(r"\A\s*\{") & is_json(text), whole)
 
 
 def compact_json(value: ColumnOrName) -> Column:

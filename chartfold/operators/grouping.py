@@ -34,7 +34,8 @@ def nest(
     the product, and remove repeats first.
     """
     entries = F.collect_list(F.struct(sort_key(ranking).alias("place"), entry.alias("entry")))
-    return rows.groupBy(*keys).agg(F.sort_array(entries)["entry"].alias(name))
+    # Partial lists would shrink nothing, so the rows are shuffled as they are.
+    return rows.repartition(*keys).groupBy(*keys).agg(F.sort_array(entries)["entry"].alias(name))
 
 
 def with_totals(

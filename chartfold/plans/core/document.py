@@ -1,5 +1,7 @@
 """The shape of the Patient document."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ def entry_where(entries: ColumnOrName, field: str, value: str) -> Column:
     return F.get(F.filter(entries, lambda entry: entry[field] == value), 0)
 
 
+@cache
 def address_element() -> Column:
     """A clean address row as an entry of the document's `address` list."""
     return _element(
@@ -40,11 +43,11 @@ def _name_elements() -> Column:
     return F.slice(F.array(*names), 1, name_count)
 
 
-def as_documents(persons: DataFrame, settings: Settings) -> DataFrame:
-    """Shape best records, with their `address` list and answer, into documents."""
+@cache
+def _patient(settings: Settings) -> Column:
     answer = _element(url=F.lit(settings.opposition_url), valueBoolean="research_opposition")
     number = _element(system=F.lit(settings.identifier_system), value="canonical_ipp")
-    patient = _element(
+    return _element(
         resourceType=F.lit("Patient"),
         id="canonical_ipp",
         identifier=F.array(number),
@@ -56,7 +59,11 @@ def as_documents(persons: DataFrame, settings: Settings) -> DataFrame:
         address="address",
         extension=F.when(F.isnotnull("research_opposition"), F.array(answer)),
     )
-    nested = persons.select("canonical_ipp", patient.alias("patient"))
+
+
+def as_documents(persons: DataFrame, settings: Settings) -> DataFrame:
+    """Shape best records, with their `address` list and answer, into documents."""
+    nested = persons.select("canonical_ipp", _patient(settings).alias("patient"))
     return nested.withColumn("patient_json", compact_json("patient"))
 
 

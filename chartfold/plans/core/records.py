@@ -1,6 +1,7 @@
 """Identity records: cleaning them, ranking them and recognising equal identities."""
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +26,9 @@ RECORD_FIELDS = (
 MATCH_KEY = ("family_name", "first_given", "birth_date")
 
 
-def clean_records(rows: DataFrame, *keep: Column | str) -> DataFrame:
-    """The trimmed `ipp` and the `RECORD_FIELDS` of raw patient rows, plus the `keep` columns."""
-    return rows.select(
-        trimmed("ipp").alias("ipp"),
-        *keep,
+@cache
+def _clean_fields() -> tuple[Column, ...]:
+    return (
         folded("nom_naissance").alias("family_name"),
         folded("nom_usuel").alias("usual_name"),
         F.transform(json_strings("prenoms"), capitalised).alias("given_names"),
@@ -40,6 +39,11 @@ def clean_records(rows: DataFrame, *keep: Column | str) -> DataFrame:
     )
 
 
+def clean_records(rows: DataFrame, *keep: Column | str) -> DataFrame:
+    """The trimmed `ipp`, the `keep` columns and the `RECORD_FIELDS` of raw patient rows."""
+    return rows.select(trimmed("ipp").alias("ipp"), *keep, *_clean_fields())
+
+
 def survivorship_rules() -> dict[str, Rule]:
     """What makes one record better than another, by name, the weightiest rule first."""
     return {
@@ -50,10 +54,11 @@ def survivorship_rules() -> dict[str, Rule]:
     }
 
 
+@cache
 def record_ranking() -> Ranking:
     """The survivorship rules, then every field, so that only equal records tie."""
     plain_fields = [smallest(name) for name in RECORD_FIELDS if name != "given_names"]
-    return [*survivorship_rules().values(), *plain_fields, smallest(compact_json("given_names"))]
+    return (*survivorship_rules().values(), *plain_fields, smallest(compact_json("given_names")))
 
 
 def first_given() -> Column:

@@ -1,6 +1,8 @@
 """The register of record numbers: which number stands for which person."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.functions.codes import NUMBER_STATUS
@@ -11,11 +13,11 @@ from chartfold.operators.grouping import pick_first
 from chartfold.operators.joins import lookup
 
 
-def clean_entries(register: DataFrame) -> DataFrame:
-    """One clean row per entry. `successor` is the principal of an entry that retires its number."""
+@cache
+def _clean_fields() -> tuple[Column, ...]:
     retired = NUMBER_STATUS.decode("statut") == "retired"
     principal = trimmed("ipp_principal")
-    return register.select(
+    return (
         trimmed("ipp").alias("ipp"),
         retired.alias("retired"),
         principal.alias("principal"),
@@ -24,6 +26,11 @@ def clean_entries(register: DataFrame) -> DataFrame:
     )
 
 
+def clean_entries(register: DataFrame) -> DataFrame:
+    """One clean row per entry. `successor` is the principal of an entry that retires its number."""
+    return register.select(*_clean_fields())
+
+
 def retirements(entries: DataFrame) -> DataFrame:
     """The entries that retire a number in favour of a principal."""
     return entries.where("ipp IS NOT NULL AND principal IS NOT NULL AND retired")

@@ -1,5 +1,7 @@
 """Address rows: cleaning them, removing repeats and listing them per person."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,24 +22,28 @@ def is_usable() -> Column:
     return numeric & trimmed("ligne_adresse").isNotNull()
 
 
-def clean_stays(rows: DataFrame, redirects: DataFrame) -> DataFrame:
-    """The usable raw address rows, cleaned and filed under their canonical number."""
-    stays = rows.where(is_usable()).select(
+@cache
+def _clean_fields() -> tuple[Column, ...]:
+    end = parsed_date("date_fin")
+    use = F.when(end.isNull(), ADDRESS_TYPE.decode("type_adresse")).otherwise("old")
+    return (
         trimmed("ipp").alias("ipp"),
         trimmed("ligne_adresse").alias("line"),
         trimmed("code_postal").alias("postal_code"),
         titled("ville").alias("city"),
         titled("pays").alias("country"),
         parsed_date("date_debut").alias("period_start"),
-        parsed_date("date_fin").alias("period_end"),
-        "type_adresse",
-    )
-    use = F.when(F.isnull("period_end"), ADDRESS_TYPE.decode("type_adresse")).otherwise("old")
-    return with_canonical(stays.withColumn("address_use", use), redirects).select(
-        *ADDRESS_KEY, *ADDRESS_DETAILS
+        end.alias("period_end"),
+        use.alias("address_use"),
     )
 
 
+def clean_stays(rows: DataFrame, redirects: DataFrame) -> DataFrame:
+    """The usable raw address rows, cleaned and filed under their canonical number."""
+    stays = rows.where(is_usable()).select(*_clean_fields())
+    return with_canonical(stays, redirects).select(*ADDRESS_KEY, *ADDRESS_DETAILS)
+
+
 def entry_ranking() -> Ranking:
     """Which entry of a repeated address is kept: the most recent, then the longest lasting."""
     return [

@@ -7,10 +7,9 @@ is a projection, a generator or a join with the fixed definition, so nothing is
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chartfold.functions.codes import first_rule
-from chartfold.functions.json_text import json_object
+from chartfold.functions.json_text import is_json
 from chartfold.plans.quality import fhir_patient
 from chartfold.sources.tables import constant_table
 from chartfold.workspace import checkpoint_with_total
@@ -32,12 +31,11 @@ def violations(documents: DataFrame) -> DataFrame:
     definition = constant_table(
         documents.sparkSession, fhir_patient.properties(), fhir_patient.PROPERTY_SCHEMA
     )
-    complete = json_object("json_text", StructType().add("id", "string")).isNotNull()
     nodes = documents.select(
         *labels,
         F.lit("Patient").alias("owner"),
         F.lit("Patient").alias("path"),
-        F.when(complete, F.try_parse_json("json_text").try_cast(_MEMBERS)).alias("object"),
+        F.when(is_json("json_text"), F.try_parse_json("json_text").try_cast(_MEMBERS)).alias("object"),
     ).withColumn("findings", _findings(F.when(F.isnull("object"), "not_an_object")))
 
     unopened = True

@@ -9,11 +9,13 @@ from pyspark.sql.types import ArrayType, StructType
 
 from chartfold.layouts import TABLE_SCHEMAS
 from chartfold.sources.extracts import Extracts
+from chartfold.sources.spreading import spread
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table, read with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{tables_dir}/{name}.parquet")
+    path = f"{tables_dir}/{name}.parquet"
+    return spread(spark.read.schema(TABLE_SCHEMAS[name]).parquet(path), path)
 
 
 def table_extracts(spark: SparkSession, tables_dir: str) -> Extracts:
