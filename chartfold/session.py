@@ -9,16 +9,33 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Batches and passes repeat their plans, which need more than the default 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Checkpoints hold patient data, so Spark should drop them once no plan needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression slows the building of plans severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution renders the whole plan as text again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_ONE_MACHINE = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:MetaspaceSize=512m",
+    # Lets streaming queries, which each clone the session, share compiled classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def open_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. The master and sizes come from `spark-submit`."""
     settings = {**RECOMMENDED, **(overrides or {})}
     return SparkSession.builder.appName("chartfold").config(map=settings).getOrCreate()
+
+
+def open_local_session(cores: int, overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine alone, for trying things out and for small hospitals."""
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return open_session({**_ONE_MACHINE, **sized, **(overrides or {})})

@@ -1,23 +1,24 @@
 """Sharing out the rows of an input that Spark would read in too few tasks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from chartfold.workspace import Folder
 
 # Cleaning costs far more per row than reading, so even this much input is worth a task.
-_BYTES_PER_TASK = 256 * 1024
+_BYTES_PER_TASK = 128 * 1024
 
 # The usual size of a Parquet row group and of a text split: the least that Spark reads apart.
 _SPLIT_BYTES = 128 * 1024 * 1024
 
 
-def spread(rows: DataFrame, path: str, splittable: bool = True) -> DataFrame:
+def spread(rows: DataFrame, path: str, *by: Column, splittable: bool = True) -> DataFrame:
     """Deal the rows read from `path` out to all cores, if its files would leave most of them idle.
 
-    An input with enough files or splits, as any large one has, is not shuffled.
+    An input with enough files or splits, as any large one has, is not shuffled. Dealing `by` a
+    row number saves the sort with which Spark would otherwise make the deal repeatable.
     """
     spark = rows.sparkSession
     file_count, size = Folder(spark, path).usage()
     readers = max(file_count, size // _SPLIT_BYTES) if splittable else file_count
     workers = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
-    return rows.repartition(workers) if workers >= 4 * readers > 0 else rows
+    return rows.repartition(workers, *by) if workers >= 4 * readers > 0 else rows

@@ -1,0 +1,28 @@
+"""Every job whose result plain SQL can state gives exactly that result."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from chartfold import plain_sql
+from chartfold.catalogue import all_jobs
+from tests.support import assert_same_rows, dicts, sql_rows
+
+JOBS = {name: job for name, job in all_jobs().items() if plain_sql.has_statement(name)}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, tables_dir):
+    """The selected jobs, running side by side, since each keeps only one core busy."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda n: dicts(JOBS[n](spark, tables_dir)), name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_agrees_with_plain_sql(results, tables_dir, name):
+    expected = sql_rows(name, tables_dir)
+    assert expected
+    assert_same_rows(results[name].result(), expected)
