@@ -16,11 +16,12 @@ _PLAIN_ARRAY = rf"\A\[{_PLAIN_STRING}(?:,{_PLAIN_STRING})*+\]\z"
 def is_json(text: ColumnOrName) -> Column:
     """Whether the text is one complete JSON value and nothing more. Never null.
 
-    `from_json` alone cannot tell: it ignores what trails a value, and steps over some syntax
-    errors. So the text is put before a field that is reached only if it can be skipped cleanly.
+    `from_json` alone cannot tell, since it ignores what trails a value. So the text is read as
+    the first element of a list, and its own hash, which it cannot hold, must come second.
     """
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"reached":true}'))
-    return F.from_json(envelope, "reached boolean", _STRICT)["reached"].isNotNull()
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    return F.get(F.from_json(sealed, _TEXTS, _STRICT), 1).eqNullSafe(seal)
 
 
 def json_strings(text: ColumnOrName) -> Column:

@@ -74,3 +74,10 @@ def sort_key(ranking: Ranking) -> Column:
 def first_by(value: ColumnOrName, ranking: Ranking) -> Column:
     """Aggregate: the value in the group's first row. Combines before the shuffle."""
     return F.min_by(value, sort_key(ranking))
+
+
+def ordered_list(entry: Column, ranking: Ranking, wanted: Column | None = None) -> Column:
+    """Aggregate: the `entry` of each row, or of each `wanted` row, in the order of the ranking."""
+    placed = F.struct(sort_key(ranking).alias("place"), entry.alias("entry"))
+    entries = F.collect_list(placed if wanted is None else F.when(wanted, placed))
+    return F.sort_array(entries)["entry"]

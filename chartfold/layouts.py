@@ -54,8 +54,8 @@ def _struct(**fields: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
-def _text_fields(*extracts: str) -> dict[str, DataType]:
-    return {name: _TEXT for extract in extracts for name in EXTRACT_COLUMNS[extract]}
+def _text_fields(extract: str) -> dict[str, DataType]:
+    return dict.fromkeys(EXTRACT_COLUMNS[extract], _TEXT)
 
 
 TABLE_SCHEMAS = {
@@ -80,9 +80,6 @@ TABLE_SCHEMAS = {
     "postal_directory": _struct(code_postal=_TEXT, ville=_TEXT),
 }
 
-# Rows of all four extracts in one table; a row leaves the other extracts' columns null.
-STACKED_SCHEMA = _struct(**_text_fields(*EXTRACT_COLUMNS), extract_name=_TEXT)
-
 DOCUMENT_SCHEMA = _struct(
     resourceType=_TEXT,
     id=_TEXT,

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartfold.functions.ranking import Ranking, sort_key, sort_order
+from chartfold.functions.ranking import Ranking, ordered_list, sort_order
 
 
 def top_rows(
@@ -33,9 +33,8 @@ def nest(
     A list is a single value, so it must fit one task. Use this only where the list itself is
     the product, and remove repeats first.
     """
-    entries = F.collect_list(F.struct(sort_key(ranking).alias("place"), entry.alias("entry")))
     # Partial lists would shrink nothing, so the rows are shuffled as they are.
-    return rows.repartition(*keys).groupBy(*keys).agg(F.sort_array(entries)["entry"].alias(name))
+    return rows.repartition(*keys).groupBy(*keys).agg(ordered_list(entry, ranking).alias(name))
 
 
 def with_totals(

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartfold.functions.ranking import Ranking, sort_key
+from chartfold.operators.columns import computed_once
 from chartfold.operators.joins import lookup
 
 
@@ -75,11 +76,12 @@ def best_covering(
     Seidl's relational interval tree). A running minimum per block thus answers all points, at
     two rows per interval and one per point and level in use.
     """
-    first, last = _day_number(start), _day_number(F.coalesce(end, F.lit(date.max)))
-    levelled = intervals.where(first <= last).select(
+    closed_end = F.coalesce(end, F.lit(date.max))
+    numbered = computed_once(intervals, _first=_day_number(start), _last=_day_number(closed_end))
+    levelled = numbered.where("_first <= _last").select(
         *keys,
-        (F.length(F.bin(first.bitwiseXOR(last))) - 1).alias("_level"),
-        F.array(first, last).alias("_ends"),
+        F.expr("length(bin(_first ^ _last)) - 1").alias("_level"),
+        F.array("_first", "_last").alias("_ends"),
         F.struct(sort_key(ranking).alias("place"), F.struct(*take).alias("taken")).alias("_offer"),
     )
     offers = (

@@ -26,26 +26,52 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def _salted(rows: DataFrame, ways: int) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(ways)))
+
+
 def fan_out(rows: DataFrame, members: DataFrame, keys: Sequence[str], ways: int = 64) -> DataFrame:
     """Inner join for keys that repeat on both sides, salted to spread a key's output `ways` wide.
 
     A row is copied only to the salts that its key really has, so rare keys cost no copies.
     """
-    salted = members.withColumn("_salt", F.pmod(F.xxhash64(*members.columns), F.lit(ways)))
+    salted = _salted(members, ways)
     addressed = lookup(rows, salted.select(*keys, "_salt").distinct(), keys, "inner")
     return lookup(addressed, salted, [*keys, "_salt"], "inner").drop("_salt")
 
 
+def _checkpoint_with_size(table: DataFrame) -> tuple[DataFrame, int]:
+    sizes = [F.octet_length(F.col(name).cast("string")) for name in table.columns]
+    row_bytes = reduce(add, (F.coalesce(size, F.lit(0)) + _BYTES_PER_FIELD for size in sizes))
+    return checkpoint_with_total(table, row_bytes)
+
+
 def measured(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Checkpoint a flat table, and mark it for broadcast only if its measured size allows.
 
     Knowing the size before a join is planned saves the other side its shuffle altogether. A
     larger table is left to an ordinary shuffled join.
     """
-    sizes = [F.octet_length(F.col(name).cast("string")) for name in table.columns]
-    row_bytes = reduce(add, (F.coalesce(size, F.lit(0)) + _BYTES_PER_FIELD for size in sizes))
-    saved, total_bytes = checkpoint_with_total(table, row_bytes)
-    return F.broadcast(saved) if total_bytes <= max_bytes else saved
+    saved, size = _checkpoint_with_size(table)
+    return F.broadcast(saved) if size <= max_bytes else saved
+
+
+def stream_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    max_bytes: int = BROADCAST_BYTES,
+    ways: int = 16,
+) -> DataFrame:
+    """A left `lookup` for a stateful stream, whose hot partitions Spark does not split.
+
+    The table is broadcast if its measured size allows. Otherwise each key is salted `ways` wide.
+    """
+    saved, size = _checkpoint_with_size(table)
+    if size <= max_bytes:
+        return lookup(rows, F.broadcast(saved), keys)
+    copies = saved.withColumn("_salt", F.explode(F.lit(list(range(ways)))))
+    return lookup(_salted(rows, ways), copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
 def suffixed(rows: DataFrame, suffix: str) -> DataFrame:

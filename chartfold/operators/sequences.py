@@ -10,7 +10,7 @@ from chartfold.operators.joins import lookup
 from chartfold.workspace import checkpoint, checkpoint_with_total
 
 # A group with more rows than this is not left to one task.
-HOT_ROWS = 100_000
+HOT_ROWS = 20_000
 
 # At most this many groups are sliced. Any other holds under a ten-thousandth of the rows.
 _MOST_HOT_GROUPS = 10_000

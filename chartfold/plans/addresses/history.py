@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartfold.functions.places import UNKNOWN_AREA, area
 from chartfold.functions.ranking import smallest
+from chartfold.operators.columns import computed_once
 from chartfold.operators.intervals import best_covering, merge_intervals
 from chartfold.operators.sequences import in_sequence
 from chartfold.plans.core.consolidation import PERSON
@@ -15,10 +16,9 @@ from chartfold.plans.core.stays import PLACE, newest_first
 
 def covered_periods(stays: DataFrame, run_date: date) -> DataFrame:
     """The unbroken periods, up to the run date, for which a person has some address."""
-    past = stays.withColumn("period_end", F.least("period_end", F.lit(run_date)))
-    periods = merge_intervals(
-        past.where("period_start <= period_end"), PERSON, "period_start", "period_end"
-    )
+    until = F.least("period_end", F.lit(run_date))
+    past = computed_once(stays, since=F.col("period_start"), until=until)
+    periods = merge_intervals(past.where("since <= until"), PERSON, "since", "until")
     return periods.withColumnsRenamed(
         {"first_day": "covered_from", "last_day": "covered_to", "interval_count": "stay_count"}
     )
@@ -27,9 +27,11 @@ def covered_periods(stays: DataFrame, run_date: date) -> DataFrame:
 def moves(addresses: DataFrame, home_country: str) -> DataFrame:
     """Moves and movers per year and pair of areas. A move is a change of postal code."""
     order = ("period_start", *PLACE)
-    located = addresses.select(
-        *PERSON, *order, area("postal_code", "country", home_country).alias("area")
-    ).where(F.isnotnull("period_start") & (F.col("area") != UNKNOWN_AREA))
+    located = (
+        addresses.withColumn("area", area("postal_code", "country", home_country))
+        .where(F.isnotnull("period_start") & (F.col("area") != UNKNOWN_AREA))
+        .select(*PERSON, *order, "area")
+    )
     return (
         in_sequence(located, PERSON, [*map(smallest, order)], carry=["postal_code", "area"])
         .where("postal_code <> previous.postal_code")

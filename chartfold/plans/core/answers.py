@@ -1,25 +1,30 @@
 """Answers on research use: true for a patient who objects, false for one who does not."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.functions.codes import OPPOSITION
 from chartfold.functions.dates import parsed_date
 from chartfold.functions.ranking import Ranking, latest, prefer
 from chartfold.functions.text import trimmed
-from chartfold.plans.core.register import with_canonical
 
 ANSWER_FIELDS = ("research_opposition", "collection_date")
 
 
-def clean_answers(rows: DataFrame, redirects: DataFrame) -> DataFrame:
-    """Every raw answer under its canonical number. A blank or unclear answer has a null flag."""
-    answers = rows.select(
-        trimmed("ipp").alias("ipp"),
+@cache
+def clean_fields() -> tuple[Column, ...]:
+    """The `ANSWER_FIELDS` of a raw row. A blank or unclear answer has a null flag."""
+    return (
         OPPOSITION.decode("opposition").alias("research_opposition"),
         parsed_date("date_recueil").alias("collection_date"),
     )
-    return with_canonical(answers, redirects).select("canonical_ipp", *ANSWER_FIELDS)
+
+
+def clean_answers(rows: DataFrame) -> DataFrame:
+    """Every raw answer, cleaned, under its trimmed `ipp`."""
+    return rows.select(trimmed("ipp").alias("ipp"), *clean_fields())
 
 
 def answer_ranking() -> Ranking:

@@ -7,7 +7,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartfold.functions.text import trimmed
 from chartfold.layouts import ADDRESSES, ANSWERS, PATIENTS, REGISTER
 from chartfold.operators.grouping import nest, pick_first
 from chartfold.operators.joins import lookup, measured
@@ -18,30 +17,55 @@ from chartfold.sources.tables import table_extracts
 
 PERSON = ["canonical_ipp"]
 
+_CLEANERS = {
+    PATIENTS: records.clean_records,
+    REGISTER: register.clean_entries,
+    ADDRESSES: stays.clean_stays,
+    ANSWERS: answers.clean_answers,
+}
+
+
+def cleaned(raw: Extracts) -> Extracts:
+    """The extracts cleaned row by row, from tables or streams. No number is resolved yet."""
+    return raw.map(lambda name, rows: _CLEANERS[name](rows))
+
 
 class Consolidation:
-    """Every stage as a lazy DataFrame, so that a job pays only for the stages that it uses.
+    """Every stage after cleaning as a lazy DataFrame, so that a job pays only for those it uses.
 
     Numbers are resolved one level deep by the extracts' own register, unless other `redirects`
     (one `canonical_ipp` per non-null `ipp`) are given.
     """
 
-    def __init__(self, extracts: Extracts, settings: Settings, redirects: DataFrame | None = None):
-        self.extracts = extracts
+    def __init__(self, clean: Extracts, settings: Settings, redirects: DataFrame | None = None):
+        self.clean = clean
         self.settings = settings
         self._given_redirects = redirects
 
+    @classmethod
+    def of_extracts(cls, raw: Extracts, settings: Settings) -> Consolidation:
+        """The consolidation of raw, all-text extracts."""
+        return cls(cleaned(raw), settings)
+
     @classmethod
     def of_tables(
         cls, spark: SparkSession, tables_dir: str, settings: Settings = SNAPSHOT
     ) -> Consolidation:
         """The consolidation of the extracts in a folder of Parquet tables."""
-        return cls(table_extracts(spark, tables_dir), settings)
+        return cls.of_extracts(table_extracts(spark, tables_dir), settings)
 
-    @cached_property
+    def resolved_by(self, redirects: DataFrame) -> Consolidation:
+        """The same consolidation under other redirects."""
+        return Consolidation(self.clean, self.settings, redirects)
+
+    def with_measured_redirects(self) -> Consolidation:
+        """Work out the redirects now, for reuse and for a broadcast if they prove small."""
+        return self.resolved_by(measured(self.redirects))
+
+    @property
     def register_entries(self) -> DataFrame:
-        """Every entry of the number register, cleaned."""
-        return register.clean_entries(self.extracts[REGISTER])
+        """Every entry of the number register."""
+        return self.clean[REGISTER]
 
     @cached_property
     def redirects(self) -> DataFrame:
@@ -50,12 +74,13 @@ class Consolidation:
             return self._given_redirects
         return register.redirects(self.register_entries)
 
+    def _resolved(self, extract: str) -> DataFrame:
+        return register.with_canonical(self.clean[extract], self.redirects)
+
     @cached_property
     def records(self) -> DataFrame:
-        """Every identity record, cleaned, with its canonical number."""
-        clean = records.clean_records(self.extracts[PATIENTS])
-        resolved = register.with_canonical(clean, self.redirects)
-        return resolved.select("ipp", *PERSON, *records.RECORD_FIELDS)
+        """Every identity record with its canonical number."""
+        return self._resolved(PATIENTS).select("ipp", *PERSON, *records.RECORD_FIELDS)
 
     @cached_property
     def best_records(self) -> DataFrame:
@@ -80,8 +105,8 @@ class Consolidation:
 
     @cached_property
     def stays(self) -> DataFrame:
-        """Every usable address row, cleaned, with its canonical number."""
-        return stays.clean_stays(self.extracts[ADDRESSES], self.redirects)
+        """Every usable address row under its canonical number."""
+        return self._resolved(ADDRESSES).select(*stays.ADDRESS_KEY, *stays.ADDRESS_DETAILS)
 
     @cached_property
     def addresses(self) -> DataFrame:
@@ -96,8 +121,8 @@ class Consolidation:
 
     @cached_property
     def answers(self) -> DataFrame:
-        """Every answer on research use, cleaned, with its canonical number."""
-        return answers.clean_answers(self.extracts[ANSWERS], self.redirects)
+        """Every answer on research use under its canonical number."""
+        return self._resolved(ANSWERS).select(*PERSON, *answers.ANSWER_FIELDS)
 
     @cached_property
     def latest_answers(self) -> DataFrame:
@@ -114,20 +139,17 @@ class Consolidation:
         persons = self.best_records
         for side in (self.latest_answers, self.address_lists):
             persons = persons.join(side.hint("merge"), PERSON, "left")
-        return document.as_documents(persons, self.settings)
+        nested = persons.select(*PERSON, document.patient(self.settings).alias("patient"))
+        return document.with_json(nested)
 
     def narrowed_to(self, persons: DataFrame) -> Consolidation:
         """The same consolidation for some distinct `canonical_ipp` values only.
 
-        Rows are picked by their raw number, before any cleaning, and as long as the persons are
-        few, without shuffling the extracts.
+        Rows are picked by their own number, which Spark does before it cleans their other
+        fields, and as long as the persons are few, without shuffling the extracts.
         """
         themselves = persons.select(F.col("canonical_ipp").alias("ipp"), *PERSON)
         own = lookup(themselves, self.redirects.select("ipp"), ["ipp"], "left_anti")
         numbers = measured(own.unionByName(lookup(self.redirects, persons, PERSON, "left_semi")))
-
-        def their_rows(name: str) -> DataFrame:
-            rows = self.extracts[name].withColumn("ipp", trimmed("ipp"))
-            return lookup(rows, numbers, ["ipp"], "left_semi")
-
-        return Consolidation(Extracts(their_rows), self.settings, numbers)
+        theirs = self.clean.map(lambda _, rows: lookup(rows, numbers, ["ipp"], "left_semi"))
+        return Consolidation(theirs, self.settings, numbers)

@@ -44,7 +44,8 @@ def _name_elements() -> Column:
 
 
 @cache
-def _patient(settings: Settings) -> Column:
+def patient(settings: Settings) -> Column:
+    """A best record, with its `address` list and `research_opposition`, as a nested document."""
     answer = _element(url=F.lit(settings.opposition_url), valueBoolean="research_opposition")
     number = _element(system=F.lit(settings.identifier_system), value="canonical_ipp")
     return _element(
@@ -61,10 +62,9 @@ def _patient(settings: Settings) -> Column:
     )
 
 
-def as_documents(persons: DataFrame, settings: Settings) -> DataFrame:
-    """Shape best records, with their `address` list and answer, into documents."""
-    nested = persons.select("canonical_ipp", _patient(settings).alias("patient"))
-    return nested.withColumn("patient_json", compact_json("patient"))
+def with_json(documents: DataFrame) -> DataFrame:
+    """Add to each nested `patient` its text, `patient_json`."""
+    return documents.withColumn("patient_json", compact_json("patient"))
 
 
 def flatten(documents: DataFrame) -> DataFrame:

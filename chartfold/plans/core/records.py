@@ -27,7 +27,8 @@ MATCH_KEY = ("family_name", "first_given", "birth_date")
 
 
 @cache
-def _clean_fields() -> tuple[Column, ...]:
+def clean_fields() -> tuple[Column, ...]:
+    """The `RECORD_FIELDS` of a raw patient row."""
     return (
         folded("nom_naissance").alias("family_name"),
         folded("nom_usuel").alias("usual_name"),
@@ -41,7 +42,7 @@ def _clean_fields() -> tuple[Column, ...]:
 
 def clean_records(rows: DataFrame, *keep: Column | str) -> DataFrame:
     """The trimmed `ipp`, the `keep` columns and the `RECORD_FIELDS` of raw patient rows."""
-    return rows.select(trimmed("ipp").alias("ipp"), *keep, *_clean_fields())
+    return rows.select(trimmed("ipp").alias("ipp"), *keep, *clean_fields())
 
 
 def survivorship_rules() -> dict[str, Rule]:

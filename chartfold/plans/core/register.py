@@ -10,34 +10,36 @@ from chartfold.functions.dates import parsed_date
 from chartfold.functions.ranking import Ranking, latest, prefer, smallest
 from chartfold.functions.text import trimmed
 from chartfold.operators.grouping import pick_first
-from chartfold.operators.joins import lookup
+from chartfold.operators.joins import lookup, stream_lookup
 
 
 @cache
-def _clean_fields() -> tuple[Column, ...]:
+def clean_fields() -> tuple[Column, ...]:
+    """A raw entry's clean fields. `successor` is the principal of one that retires its number."""
     retired = NUMBER_STATUS.decode("statut") == "retired"
     principal = trimmed("ipp_principal")
     return (
-        trimmed("ipp").alias("ipp"),
         retired.alias("retired"),
         principal.alias("principal"),
-        F.when(retired, principal).alias("successor"),
+        F.when(principal.isNotNull() & retired, principal).alias("successor"),
         parsed_date("date_modification").alias("entered_on"),
     )
 
 
 def clean_entries(register: DataFrame) -> DataFrame:
-    """One clean row per entry. `successor` is the principal of an entry that retires its number."""
-    return register.select(*_clean_fields())
+    """Every raw entry, cleaned, under its trimmed `ipp`."""
+    return register.select(trimmed("ipp").alias("ipp"), *clean_fields())
 
 
 def retirements(entries: DataFrame) -> DataFrame:
     """The entries that retire a number in favour of a principal."""
-    return entries.where("ipp IS NOT NULL AND principal IS NOT NULL AND retired")
+    return entries.where("ipp IS NOT NULL AND successor IS NOT NULL")
 
 
-def _deciding_entry() -> Ranking:
-    return [prefer(F.col("successor").isNotNull()), latest("entered_on"), smallest("successor")]
+@cache
+def deciding_entry() -> Ranking:
+    """Which of a number's entries counts: its latest retirement, if it has any."""
+    return prefer(F.isnotnull("successor")), latest("entered_on"), smallest("successor")
 
 
 def canonical_numbers(entries: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def canonical_numbers(entries: DataFrame) -> DataFrame:
 
     One level only, and a later active entry undoes no retirement.
     """
-    return pick_first(entries, ["ipp"], _deciding_entry()).select(
+    return pick_first(entries, ["ipp"], deciding_entry()).select(
         "ipp", F.coalesce("successor", "ipp").alias("canonical_ipp")
     )
 
@@ -56,7 +58,8 @@ def redirects(entries: DataFrame) -> DataFrame:
 
 
 def with_canonical(rows: DataFrame, redirected: DataFrame) -> DataFrame:
-    """Add `canonical_ipp` for a trimmed `ipp`. A number without a redirect stays itself."""
-    return lookup(rows, redirected, ["ipp"]).withColumn(
+    """Add `canonical_ipp` to a table or a stream. An `ipp` without a redirect stays itself."""
+    join = stream_lookup if rows.isStreaming else lookup
+    return join(rows, redirected, ["ipp"]).withColumn(
         "canonical_ipp", F.coalesce("canonical_ipp", "ipp")
     )

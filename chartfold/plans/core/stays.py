@@ -9,7 +9,6 @@ from chartfold.functions.codes import ADDRESS_TYPE
 from chartfold.functions.dates import parsed_date
 from chartfold.functions.ranking import Ranking, latest, prefer, smallest
 from chartfold.functions.text import is_digits, titled, trimmed
-from chartfold.plans.core.register import with_canonical
 
 PLACE = ("line", "postal_code", "city")
 ADDRESS_KEY = ("canonical_ipp", *PLACE)
@@ -23,11 +22,11 @@ def is_usable() -> Column:
 
 
 @cache
-def _clean_fields() -> tuple[Column, ...]:
+def clean_fields() -> tuple[Column, ...]:
+    """The `PLACE` and `ADDRESS_DETAILS` of a raw row. An address that has an end is old."""
     end = parsed_date("date_fin")
     use = F.when(end.isNull(), ADDRESS_TYPE.decode("type_adresse")).otherwise("old")
     return (
-        trimmed("ipp").alias("ipp"),
         trimmed("ligne_adresse").alias("line"),
         trimmed("code_postal").alias("postal_code"),
         titled("ville").alias("city"),
@@ -38,10 +37,9 @@ def _clean_fields() -> tuple[Column, ...]:
     )
 
 
-def clean_stays(rows: DataFrame, redirects: DataFrame) -> DataFrame:
-    """The usable raw address rows, cleaned and filed under their canonical number."""
-    stays = rows.where(is_usable()).select(*_clean_fields())
-    return with_canonical(stays, redirects).select(*ADDRESS_KEY, *ADDRESS_DETAILS)
+def clean_stays(rows: DataFrame) -> DataFrame:
+    """The usable raw address rows, cleaned, under their trimmed `ipp`."""
+    return rows.where(is_usable()).select(trimmed("ipp").alias("ipp"), *clean_fields())
 
 
 def entry_ranking() -> Ranking:

@@ -1,34 +1,26 @@
-"""Keeping documents current by rebuilding only those of the persons whom new rows concern."""
+"""Following deliveries: what they change in the documents, and a store that absorbs them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from chartfold.functions.text import trimmed
-from chartfold.layouts import DOCUMENT_SCHEMA, REGISTER, STACKED_SCHEMA
-from chartfold.operators.joins import lookup, measured
-from chartfold.plans.core.consolidation import PERSON, Consolidation
-from chartfold.plans.core.register import clean_entries, retirements, with_canonical
+from chartfold.layouts import DOCUMENT_SCHEMA
+from chartfold.plans.core.consolidation import PERSON, Consolidation, cleaned
+from chartfold.plans.core.document import with_json
+from chartfold.plans.deliveries.rebuilding import (
+    CLEAN_ROW,
+    clean_stacked,
+    contenders,
+    rebuilt,
+    scope_of,
+    within,
+)
 from chartfold.settings import Settings
 from chartfold.sinks.batches import DELETED, BatchLog, KeyedTable
-from chartfold.sources.delivered_files import delivered_extracts
+from chartfold.sources.delivered_files import delivered_rows
 from chartfold.sources.extracts import Extracts
-from chartfold.workspace import checkpoint_with_total
+from chartfold.workspace import checkpoint, checkpoint_with_total
 
-
-def affected_persons(run: Consolidation, arrivals: Extracts) -> DataFrame:
-    """The `canonical_ipp` of each document that the arrivals, already part of `run`, may alter.
-
-    A row concerns the person whom its number resolves to. A retirement moves the number's rows
-    away from the number itself or from an earlier principal, so it concerns all of those.
-    """
-    numbers = arrivals.stacked().where(F.col("extract_name") != REGISTER)
-    owners = with_canonical(numbers.select(trimmed("ipp").alias("ipp")), run.redirects)
-    newly_retired = retirements(clean_entries(arrivals[REGISTER])).select("ipp")
-    homes = lookup(retirements(run.register_entries), newly_retired, ["ipp"], "left_semi").select(
-        F.explode(F.array("ipp", "successor")).alias("canonical_ipp")
-    )
-    return measured(owners.select(*PERSON).unionByName(homes).distinct())
+_DOCUMENT = "canonical_ipp string, patient_json string"
 
 
 def compare_documents(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -44,7 +36,7 @@ def compare_documents(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(F.isnull("patient"), "removed")
         .otherwise("changed")
     )
-    return paired.where("NOT patient <=> before").select(
+    return with_json(paired.where("NOT patient <=> before")).select(
         F.coalesce("canonical_ipp", "old_ipp").alias("canonical_ipp"),
         kind.alias("change_kind"),
         F.when(kind == "changed", F.concat_ws(",", *differing)).alias("changed_fields"),
@@ -52,27 +44,28 @@ def compare_documents(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def changes_from(before: Consolidation, arrivals: Extracts) -> DataFrame:
-    """How the arrivals change the documents. Unaffected documents are built on neither side."""
-    after = Consolidation(before.extracts.plus(arrivals), before.settings)
-    persons = affected_persons(after, arrivals)
-    return compare_documents(
-        before.narrowed_to(persons).documents, after.narrowed_to(persons).documents
-    )
+def changes_from(snapshot: Extracts, files: DataFrame, settings: Settings) -> DataFrame:
+    """How delivered files change the documents of raw extracts. No other document is built."""
+    known = cleaned(snapshot).stacked()
+    arrivals = checkpoint(clean_stacked(delivered_rows(files)))
+    scope = scope_of(arrivals, known.unionByName(arrivals))
+    before = checkpoint(contenders(within(scope, known)))
+    after = before.unionByName(arrivals)
+    return compare_documents(rebuilt(scope, before, settings), rebuilt(scope, after, settings))
 
 
 class DocumentStore:
     """Stored documents that equal, after every batch, a full build over all rows so far.
 
-    The store keeps the raw rows too, since a retirement can move a row of any age.
+    The store keeps each batch's `contenders` too, since a retirement can move a row of any age.
+    So every row is cleaned once, when it arrives.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings):
         self._settings = settings
-        self._rows = BatchLog(spark, f"{path}/rows", STACKED_SCHEMA, ["extract_name"])
-        self._files = BatchLog(spark, f"{path}/applied_files", StructType().add("file_id", "long"))
-        schema = StructType().add("canonical_ipp", "string").add("patient_json", "string")
-        self._documents = KeyedTable(spark, f"{path}/documents", schema, PERSON)
+        self._rows = BatchLog(spark, f"{path}/rows", CLEAN_ROW, partition_by=["extract_name"])
+        self._files = BatchLog(spark, f"{path}/applied_files", "file_id bigint")
+        self._documents = KeyedTable(spark, f"{path}/documents", _DOCUMENT, PERSON)
 
     def documents(self) -> DataFrame:
         """The current `canonical_ipp` and `patient_json` of every person."""
@@ -83,20 +76,21 @@ class DocumentStore:
         return self._files.read()
 
     def apply(self, batch_id: int, stacked_rows: DataFrame) -> None:
-        """Add a batch of raw rows, then insert, replace and delete the documents they affect."""
-        self._rows.write(batch_id, stacked_rows)
-        run = Consolidation(Extracts.unstacked(self._rows.read(batch_id + 1)), self._settings)
-        if not self._rows.batch_ids(before=batch_id):
-            self._documents.merge(batch_id, run.documents)
-            return
-        persons = affected_persons(run, Extracts.unstacked(self._rows.read_batches([batch_id])))
-        rebuilt = lookup(persons, run.narrowed_to(persons).documents, PERSON)
-        self._documents.merge(batch_id, rebuilt.withColumn(DELETED, F.isnull("patient_json")))
+        """Add a batch of clean rows, then insert, replace and delete the documents they affect."""
+        self._rows.write(batch_id, contenders(stacked_rows))
+        rows = self._rows.read(before=batch_id + 1)
+        if self._rows.batch_ids(before=batch_id):
+            scope = scope_of(self._rows.read_batches([batch_id]), rows)
+            changes = with_json(rebuilt(scope, within(scope, rows), self._settings))
+            self._documents.merge(batch_id, changes.withColumn(DELETED, F.isnull("patient")))
+        else:
+            everyone = Consolidation(Extracts.unstacked(rows), self._settings)
+            self._documents.merge(batch_id, everyone.documents)
 
     def start(self, snapshot: Extracts) -> None:
-        """Fill a new store from a snapshot. A store that has been started is left as it is."""
+        """Fill a new store from raw extracts. A store that has been started is left as it is."""
         if not self._files.batch_ids():
-            self.apply(0, snapshot.stacked())
+            self.apply(0, cleaned(snapshot).stacked())
             self._files.write(0, self.applied_files())
 
     def deliver(self, files: DataFrame) -> int:
@@ -107,6 +101,6 @@ class DocumentStore:
         pending, count = checkpoint_with_total(files.join(self.applied_files(), "file_id", "anti"))
         if count:
             batch_id = max(self._files.batch_ids(), default=-1) + 1
-            self.apply(batch_id, delivered_extracts(pending).stacked())
+            self.apply(batch_id, clean_stacked(delivered_rows(pending)))
             self._files.write(batch_id, pending)
         return count

@@ -18,12 +18,7 @@ from chartfold.plans.deliveries.messages import apply_messages, has_number, iden
 from chartfold.settings import SNAPSHOT, Settings
 from chartfold.sinks.publication import Publication
 from chartfold.sinks.tables import store_table
-from chartfold.sources.delivered_files import (
-    delivered_extracts,
-    land_files,
-    landed_extracts,
-    read_landed,
-)
+from chartfold.sources.delivered_files import land_files, landed_extracts, read_landed
 from chartfold.sources.extracts import Extracts
 from chartfold.sources.tables import read_table, table_extracts
 from chartfold.workspace import new_folder, run_together
@@ -45,11 +40,11 @@ def read_extract_files(
     output_dir = output_dir or new_folder(spark, "loaded")
     landing_dir = _land(spark, tables_dir)
 
-    def load(name: str) -> tuple[str, DataFrame]:
-        return name, store_table(read_landed(spark.read, landing_dir, name), f"{output_dir}/{name}")
+    def load(name: str) -> DataFrame:
+        return store_table(read_landed(spark.read, landing_dir, name), f"{output_dir}/{name}")
 
-    tables = dict(run_together(spark, [partial(load, name) for name in EXTRACT_COLUMNS]))
-    return Extracts(tables.get).union_of(
+    tables = Extracts(load).opened(spark)
+    return tables.union_of(
         lambda name, rows: rows.select(
             "file_id",
             F.lit(name).alias("extract_name"),
@@ -77,10 +72,10 @@ def consolidate_extract_files(
     settings: Settings = SNAPSHOT,
 ) -> DataFrame:
     """The whole job from a landing folder of delivered files alone, many to an extract."""
-    run = Consolidation(landed_extracts(spark, _land(spark, tables_dir)), settings)
+    run = Consolidation.of_extracts(landed_extracts(spark, _land(spark, tables_dir)), settings)
     output_dir = output_dir or new_folder(spark, "published")
     publication = Publication(spark, output_dir, settings.sample_size)
-    publication.publish(run.documents)
+    publication.publish(lambda: run.with_measured_redirects().documents)
     return publication.documents().drop("patient")
 
 
@@ -113,8 +108,8 @@ def document_changes(
 ) -> DataFrame:
     """Publish, as JSON Lines, the documents that the delivered files add, remove or change."""
     path = f"{output_dir or new_folder(spark, 'changes')}/changes_jsonl"
-    arrivals = delivered_extracts(read_table(spark, tables_dir, "extract_files"))
-    changes = changes_from(Consolidation.of_tables(spark, tables_dir, settings), arrivals)
+    files = read_table(spark, tables_dir, "extract_files")
+    changes = changes_from(table_extracts(spark, tables_dir), files, settings)
     changes.write.json(path, mode="overwrite")
     return spark.read.schema(changes.schema).json(path, mode="FAILFAST")
 
@@ -129,11 +124,12 @@ def upsert_patient_records(
     """
     output_dir = output_dir or new_folder(spark, "records")
     run = Consolidation.of_tables(spark, tables_dir)
+    patients = read_table(spark, tables_dir, PATIENTS)
     messages = read_table(spark, tables_dir, "patient_updates")
     stored, _ = run_together(
         spark,
         [
-            partial(store_table, run.extracts[PATIENTS], f"{output_dir}/patients/version=0"),
+            partial(store_table, patients, f"{output_dir}/patients/version=0"),
             partial(store_table, messages.where(~has_number()), f"{output_dir}/quarantine"),
         ],
     )

@@ -39,7 +39,7 @@ def consolidate_with_chains(
 
     run = chains.following_chains(one_level, ends)
     publication = Publication(spark, output_dir, settings.sample_size)
-    publication.publish(run.documents)
+    publication.publish(lambda: run.documents)
     counts = run.records.groupBy(*PERSON).agg(F.count_distinct("ipp").alias("number_count"))
     documents = publication.documents().drop("patient")
     return documents.join(counts, PERSON, "left").fillna({"number_count": 0})

@@ -8,6 +8,7 @@ from chartfold.functions.dates import parsed_date
 from chartfold.functions.json_text import json_object
 from chartfold.functions.text import folded, trimmed
 from chartfold.layouts import DOCUMENT_SCHEMA
+from chartfold.operators.columns import computed_once
 from chartfold.operators.joins import lookup
 from chartfold.plans.core.consolidation import PERSON, Consolidation
 from chartfold.plans.core.document import entry_where
@@ -17,9 +18,7 @@ from chartfold.plans.core.register import with_canonical
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `status`, and its nested `document` if the status is `ok`."""
-    parsed = lines.withColumn(
-        "document", F.explode(F.array(json_object("json_text", DOCUMENT_SCHEMA)))
-    )
+    parsed = computed_once(lines, document=json_object("json_text", DOCUMENT_SCHEMA))
     status = first_rule(
         {
             "unreadable": F.isnull("document"),
@@ -72,7 +71,8 @@ def link_documents(parsed: DataFrame, run: Consolidation, *fields: str) -> DataF
     namesakes = run.keyed_patients.groupBy(*MATCH_KEY).agg(
         F.count("*").alias("namesakes"), F.min("canonical_ipp").alias("by_traits")
     )
-    matched = lookup(lookup(with_canonical(newest, run.redirects), known, PERSON), namesakes, MATCH_KEY)
+    resolved = with_canonical(newest, run.redirects)
+    matched = lookup(lookup(resolved, known, PERSON), namesakes, MATCH_KEY)
     unique = F.col("namesakes") == 1
     kinds = {
         "identifier": F.isnotnull("by_number"),
@@ -104,7 +104,9 @@ def reported_addresses(parsed: DataFrame, run: Consolidation) -> DataFrame:
         )
         .dropna(subset=[*PERSON, "line"])
         .groupBy(*place)
-        .agg(F.count_distinct("partner").alias("partner_count"), F.max("start").alias("latest_start"))
+        .agg(
+            F.count_distinct("partner").alias("partner_count"), F.max("start").alias("latest_start")
+        )
     )
     held = run.stays.withColumn("line", folded("line")).select(*place).distinct()
     return lookup(reported, held.withColumn("already_known", F.lit(True)), place).fillna(

@@ -5,11 +5,14 @@ Documents are taken apart one level at a time. A row holds an `object` still to
 is a projection, a generator or a join with the fixed definition, so nothing is shuffled.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.functions.codes import first_rule
 from chartfold.functions.json_text import is_json
+from chartfold.operators.columns import computed_once
 from chartfold.plans.quality import fhir_patient
 from chartfold.sources.tables import constant_table
 from chartfold.workspace import checkpoint_with_total
@@ -31,47 +34,42 @@ def violations(documents: DataFrame) -> DataFrame:
     definition = constant_table(
         documents.sparkSession, fhir_patient.properties(), fhir_patient.PROPERTY_SCHEMA
     )
-    nodes = documents.select(
-        *labels,
-        F.lit("Patient").alias("owner"),
-        F.lit("Patient").alias("path"),
-        F.when(is_json("json_text"), F.try_parse_json("json_text").try_cast(_MEMBERS)).alias("object"),
-    ).withColumn("findings", _findings(F.when(F.isnull("object"), "not_an_object")))
-
+    root = F.when(is_json("json_text"), F.try_parse_json("json_text").try_cast(_MEMBERS))
+    nodes = (
+        computed_once(documents, object=root)
+        .select(*labels, F.lit("Patient").alias("owner"), F.lit("Patient").alias("path"), "object")
+        .withColumn("findings", F.array(_finding(F.when(F.isnull("object"), "not_an_object"))))
+    )
     unopened = True
     while unopened:
         for _ in range(_LEVELS_PER_PASS):
-            nodes = _check_values(_open_objects(nodes, definition), labels)
+            nodes = _worth_keeping(_values(nodes, definition), labels)
         nodes, unopened = checkpoint_with_total(nodes, F.isnotnull("object"))
-    return nodes.select(*labels, F.inline("findings"))
+    return nodes.select(*labels, F.inline(F.array_compact("findings")))
 
 
-def _findings(rule: Column, suffix: str = "") -> Column:
-    """A list of the one finding at the row's path, or an empty list if `rule` is null."""
-    finding = F.struct(F.concat("path", F.lit(suffix)).alias("path"), rule.alias("rule"))
-    return F.when(rule.isNotNull(), F.array(finding)).otherwise(F.array())
+def _finding(rule: Column, suffix: str = "") -> Column:
+    """A finding at the row's path, null if `rule` is."""
+    path = F.concat("path", F.lit(suffix)) if suffix else F.col("path")
+    return F.when(rule.isNotNull(), F.struct(path.alias("path"), rule.alias("rule")))
 
 
-def _inherited() -> Column:
-    """A row's findings pass to only the first of the rows that it is exploded into."""
-    return F.when(F.col("index") > 0, F.array()).otherwise(F.col("findings"))
-
-
-def _object_findings() -> list[Column]:
-    """What can be wrong with an object as a whole."""
+@cache
+def _with_object_findings() -> Column:
+    """A row's findings so far, and what is wrong with its object as a whole."""
     members, owner = F.col("object"), F.col("owner")
 
     def has(*keys: str) -> Column:
         return F.arrays_overlap(F.map_keys(members), F.lit(list(keys)))
 
     def count_of(choice: str) -> Column:
-        return F.regexp_count(F.array_join(F.map_keys(members), " "), F.lit(rf"\b{choice}[A-Z]"))
+        return F.size(F.filter(F.map_keys(members), lambda key: key.startswith(choice)))
 
     start, end = (members[key].try_cast("string") for key in ("start", "end"))
     precision = F.least(F.length(start), F.length(end))
     reversed_period = F.when(
         precision > len("yyyy-MM-dd"), start.try_cast("timestamp") > end.try_cast("timestamp")
-    ).otherwise(F.left(start, precision) > F.left(end, precision))
+    ).otherwise((start > end) & ~start.startswith(end))
     invariants = {
         "empty_element": F.size(members) == 0,
         "ext-1": (owner == "Extension") & (has("extension") == (count_of("value") > 0)),
@@ -80,101 +78,91 @@ def _object_findings() -> list[Column]:
         "att-1": (owner == "Attachment") & has("data") & ~has("contentType"),
         "pat-1": (owner == "PatientContact") & ~has("name", "telecom", "address", "organization"),
     }
-    missing = [
-        _findings(F.when((owner == kind) & ~has(key, f"_{key}"), "missing_element"), f".{key}")
+    checks = [(broken, rule, "") for rule, broken in invariants.items()]
+    checks += [
+        ((owner == kind) & ~has(key, f"_{key}"), "missing_element", f".{key}")
         for kind, keys in fhir_patient.REQUIRED.items()
         for key in keys
     ]
-    ambiguous = [
-        _findings(F.when((owner == kind) & (count_of(name) > 1), "several_choices"), f".{name}[x]")
+    checks += [
+        ((owner == kind) & (count_of(name) > 1), "several_choices", f".{name}[x]")
         for kind, name in fhir_patient.choices()
     ]
-    return [_findings(first_rule(invariants)), *missing, *ambiguous]
+    found = [F.when(broken, _finding(F.lit(rule), suffix)) for broken, rule, suffix in checks]
+    return F.array_compact(F.concat("findings", F.array(*found)))
+
 
+def _values(nodes: DataFrame, definition: DataFrame) -> DataFrame:
+    """Check each object, and give one row per `value` in it, with what its key must hold.
+
+    A key that is unknown, or holds a list where it should not, gives one row without a value.
+    """
+    listed = F.col("items").isNotNull()
+    values = F.when(F.col("repeats") == listed, F.coalesce("items", F.array("member")))
+    return (
+        nodes.withColumns({"findings": _with_object_findings(), "keys": F.map_keys("object")})
+        .select("*", F.posexplode_outer("object").alias("key_no", "key", "member"))
+        .join(F.broadcast(definition), ["owner", "key"], "left")
+        .withColumn("items", F.col("member").try_cast("array<variant>"))
+        .select("*", listed.alias("listed"), F.size("items").alias("item_count"))
+        .select("*", F.posexplode_outer(values).alias("index", "value"))
+    )
 
-def _open_objects(nodes: DataFrame, definition: DataFrame) -> DataFrame:
-    """Check each object and its keys, and give one row per `value` under a sound key."""
-    items, key = F.col("items"), F.col("key")
-    key_fault = first_rule(
+
+@cache
+def _fault() -> Column:
+    """The first rule that a row's key or value breaks, given the value's `kind` and `text`."""
+    key, text, kind, fhir_type = (F.col(name) for name in ("key", "text", "kind", "fhir_type"))
+    json_kind = first_rule(
         {
-            "unknown_element": key.isNotNull() & F.isnull("fhir_type"),
-            "cardinality": F.col("repeats") != items.isNotNull(),
-            "empty_element": F.size(items) == 0,
-        }
+            "string": kind == "STRING",
+            "boolean": kind == "BOOLEAN",
+            "number": kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"),
+        },
+        default="other",
     )
-    values = F.when(key.isNotNull() & F.isnull("fault"), F.coalesce(items, F.array("member")))
+    fits_pattern = F.when(F.isnull(text), True)
+    for name, (_, pattern) in fhir_patient.PRIMITIVES.items():
+        fits_pattern = fits_pattern.when(fhir_type == name, text.rlike(rf"\A(?:{pattern})\z"))
+    no_such_day = fhir_type.isin("date", "dateTime", "instant") & text.try_cast("date").isNull()
     # A list of primitives and the list of their extensions fill each other's gaps with nulls.
     paired = F.array_contains("keys", F.concat(F.lit("_"), key)) | key.startswith("_")
     return (
-        nodes.withColumns(
-            {"findings": F.concat("findings", *_object_findings()), "keys": F.map_keys("object")}
-        )
-        .select("*", F.posexplode_outer("object").alias("index", "key", "member"))
-        .join(F.broadcast(definition), ["owner", "key"], "left")
-        .withColumns(
-            {
-                "path": F.concat_ws(".", "path", "key"),
-                "items": F.col("member").try_cast("array<variant>"),
-            }
-        )
-        .withColumn("fault", key_fault)
-        .withColumn("findings", F.concat(_inherited(), _findings(F.col("fault"))))
-        .drop("index")
-        .select("*", F.posexplode_outer(values).alias("index", "value"))
-        .withColumn("may_be_null", F.col("repeats") & paired)
+        F.when(key.isNull() | F.isnotnull("inner"), None)
+        .when(fhir_type.isNull(), "unknown_element")
+        .when(F.col("repeats") != F.col("listed"), "cardinality")
+        .when(F.col("item_count") == 0, "empty_element")
+        .when(kind == "VOID", F.when(~(F.col("repeats") & paired), "empty_element"))
+        .when(json_kind != F.col("json_kind"), "wrong_type")
+        .when(~fits_pattern | no_such_day, "bad_format")
+        .when(~F.array_contains("codes", text), "bad_code")
     )
 
 
-def _check_values(values: DataFrame, labels: list[str]) -> DataFrame:
+def _worth_keeping(values: DataFrame, labels: list[str]) -> DataFrame:
     """Check each value against its type, and keep the findings and the objects to open next."""
-    value, text, fhir_type = F.col("value"), F.col("text"), F.col("fhir_type")
-    is_object = F.col("json_kind") == "object"
-    opening = F.left(F.to_json(value), F.lit(1))
-    primitive_kind = first_rule(
+    value, plain = F.col("value"), F.isnull("inner")
+    read = values.withColumn(
+        "inner", F.when(F.col("json_kind") == "object", value.try_cast(_MEMBERS))
+    ).withColumns(
         {
-            "string": opening == '"',
-            "boolean": opening.isin("t", "f"),
-            "number": opening.rlike("[-0-9]"),
+            "kind": F.when(plain, F.schema_of_variant(value)),
+            "text": F.when(plain, value.try_cast("string")),
         }
     )
-    right_kind = F.when(is_object, F.isnotnull("object")).otherwise(
-        primitive_kind.eqNullSafe(F.col("json_kind"))
-    )
-    fits_pattern = F.coalesce(
-        *(
-            F.when(fhir_type == name, text.rlike(rf"\A(?:{pattern})\z"))
-            for name, (_, pattern) in fhir_patient.PRIMITIVES.items()
-        )
-    )
-    is_dated = fhir_type.isin("date", "dateTime", "instant")
-    no_such_day = is_dated & text.try_cast("date").isNull()
-    fault = F.when(F.is_variant_null(value), F.when(~F.col("may_be_null"), "empty_element")).when(
-        value.isNotNull(),
-        first_rule(
-            {
-                "wrong_type": ~right_kind,
-                "bad_format": ~fits_pattern | no_such_day,
-                "bad_code": ~F.array_contains("codes", text),
-            }
-        ),
-    )
-    position = F.when(F.col("repeats"), F.concat(F.lit("["), "index", F.lit("]")))
+    # An object's findings travel on with only the first of its values.
+    inherits = F.expr("ifnull(key_no, 0) + ifnull(index, 0) = 0 AND size(findings) > 0")
+    step = F.expr("IF(repeats AND index IS NOT NULL, key || '[' || index || ']', key)")
+    inherited = F.when(inherits, F.col("findings")).otherwise(F.array())
     return (
-        values.withColumns(
-            {
-                "path": F.concat_ws("", "path", position),
-                "object": F.when(is_object, value.try_cast(_MEMBERS)),
-                "text": F.when(~is_object, value.try_cast("string")),
-            }
-        )
-        .withColumn("fault", fault)
+        computed_once(read, fault=_fault())
+        .where(~plain | F.isnotnull("fault") | inherits)
+        .withColumn("path", F.concat_ws(".", "path", step))
         .select(
             *labels,
-            fhir_type.alias("owner"),
+            F.col("fhir_type").alias("owner"),
             "path",
-            F.when(fhir_type != fhir_patient.OPAQUE, F.col("object")).alias("object"),
-            F.concat(_inherited(), _findings(F.col("fault"))).alias("findings"),
+            F.when(F.col("fhir_type") != fhir_patient.OPAQUE, F.col("inner")).alias("object"),
+            F.concat(inherited, F.array(_finding(F.col("fault")))).alias("findings"),
         )
-        .select(F.inline(F.array(F.struct("*"))))
-        .where(F.isnotnull("object") | (F.size("findings") > 0))
     )

@@ -15,6 +15,7 @@ from chartfold.plans.core.answers import answer_ranking
 from chartfold.plans.core.consolidation import PERSON, Consolidation
 from chartfold.plans.core.document import entry_where
 from chartfold.plans.core.register import with_canonical
+from chartfold.sources.extracts import Extracts
 
 
 def _checks(table: str) -> list[tuple[str, str, Column]]:
@@ -62,12 +63,12 @@ def listed_faults(table: str, checked: DataFrame) -> DataFrame:
     )
 
 
-def orphans(run: Consolidation) -> DataFrame:
-    """The canonical numbers with rows in other extracts but no identity record."""
+def orphans(raw: Extracts, run: Consolidation) -> DataFrame:
+    """The canonical numbers without an identity record that have `raw` rows, usable or not."""
 
     def rows_per_person(table: str, count: str) -> DataFrame:
-        numbers = run.extracts[table].select(trimmed("ipp").alias("ipp"))
-        return with_canonical(numbers, run.redirects).groupBy(*PERSON).agg(F.count("*").alias(count))
+        numbers = with_canonical(raw[table].select(trimmed("ipp").alias("ipp")), run.redirects)
+        return numbers.groupBy(*PERSON).agg(F.count("*").alias(count))
 
     answers = run.answers.groupBy(*PERSON).agg(
         F.count("*").alias("answer_rows"),

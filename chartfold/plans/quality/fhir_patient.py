@@ -171,7 +171,8 @@ COMPLEX_TYPES = {
             *"""Address Age Annotation Attachment CodeableConcept Coding ContactPoint Count Distance
             Duration HumanName Identifier Money Period Quantity Range Ratio Reference SampledData
             Signature Timing ContactDetail Contributor DataRequirement Expression
-            ParameterDefinition RelatedArtifact TriggerDefinition UsageContext Dosage Meta""".split(),
+            ParameterDefinition RelatedArtifact TriggerDefinition UsageContext Dosage
+            Meta""".split(),
         ),
     },
     "Element": {},

@@ -11,7 +11,6 @@ from chartfold.plans.quality import conformance, faults, profiles, sketches
 from chartfold.settings import SNAPSHOT, Settings
 from chartfold.sinks.publication import JSON_LINES, write_json_lines
 from chartfold.sinks.tables import store_sorted_out, store_table
-from chartfold.sources.extracts import Extracts
 from chartfold.sources.tables import read_table, table_extracts
 from chartfold.workspace import checkpoint, new_folder, run_together
 
@@ -48,7 +47,8 @@ def run_row_counts(
     spark: SparkSession, tables_dir: str, settings: Settings = SNAPSHOT
 ) -> DataFrame:
     """Count the rows that go into a run, through its stages and out as documents."""
-    return profiles.stage_counts(Consolidation.of_tables(spark, tables_dir, settings))
+    raw = table_extracts(spark, tables_dir)
+    return profiles.stage_counts(raw, Consolidation.of_extracts(raw, settings))
 
 
 def quarantine_lost_values(
@@ -60,18 +60,19 @@ def quarantine_lost_values(
     """
     output_dir = output_dir or new_folder(spark, "screened")
 
-    def screen(table: str, rows: DataFrame) -> tuple[str, DataFrame]:
+    def screen(table: str, rows: DataFrame) -> DataFrame:
         checked = faults.with_faults(table, rows)
         _, quarantined = store_sorted_out(checked, F.size("faults") > 0, f"{output_dir}/{table}")
-        return table, quarantined
+        return quarantined
 
-    screenings = [partial(screen, *item) for item in table_extracts(spark, tables_dir).items()]
-    return Extracts(dict(run_together(spark, screenings)).get).union_of(faults.listed_faults)
+    quarantines = table_extracts(spark, tables_dir).map(screen).opened(spark)
+    return quarantines.union_of(faults.listed_faults)
 
 
 def orphan_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the numbers whose data reaches no document, and the objections lost with them."""
-    return faults.orphans(Consolidation.of_tables(spark, tables_dir))
+    raw = table_extracts(spark, tables_dir)
+    return faults.orphans(raw, Consolidation.of_extracts(raw, SNAPSHOT))
 
 
 def validate_patient_documents(

@@ -53,7 +53,8 @@ def all_columns(spark: SparkSession) -> DataFrame:
 
 
 def _value_counts(extracts: Extracts, columns: Mapping[str, Sequence[str]]) -> DataFrame:
-    return cells(extracts, columns).groupBy(*COLUMN, "raw_text").agg(F.count("*").alias("row_count"))
+    by_value = cells(extracts, columns).groupBy(*COLUMN, "raw_text")
+    return by_value.agg(F.count("*").alias("row_count"))
 
 
 def _readings(
@@ -123,9 +124,8 @@ def code_usage(extracts: Extracts) -> DataFrame:
     """Each folded code in use, what it is taken to mean, and whether only by default."""
     code_lists = [item for columns in _CODED_COLUMNS.values() for item in columns.items()]
     column = F.col("column_name")
-    listed = F.coalesce(
-        *(F.when(column == n, codes.listed_meaning("code").cast("string")) for n, codes in code_lists)
-    )
+    meanings = {name: codes.listed_meaning("code").cast("string") for name, codes in code_lists}
+    listed = F.coalesce(*(F.when(column == name, meaning) for name, meaning in meanings.items()))
     default = F.coalesce(*(F.when(column == name, codes.default) for name, codes in code_lists))
     return (
         _value_counts(extracts, _CODED_COLUMNS)
@@ -180,8 +180,8 @@ def _table_sizes(extracts: Extracts) -> DataFrame:
     return extracts.union_of(lambda table, rows: _counts(rows, **{table: F.count("*")}))
 
 
-def stage_counts(run: Consolidation) -> DataFrame:
-    """The number of rows at each stage of a run.
+def stage_counts(raw: Extracts, run: Consolidation) -> DataFrame:
+    """The number of rows in the `raw` extracts and at each stage of their run.
 
     A stage that keeps one row per key is counted by its keys, without ranking anything.
     """
@@ -190,7 +190,7 @@ def stage_counts(run: Consolidation) -> DataFrame:
     housed = run.stays.select(*PERSON, F.lit(True).alias("housed")).distinct()
     documents = run.best_records.join(housed, PERSON, "left").join(answered, PERSON, "left")
     parts = [
-        _table_sizes(run.extracts),
+        _table_sizes(raw),
         _counts(run.register_entries.select("ipp").distinct(), identity_map=every),
         _counts(
             run.stays.groupBy(*ADDRESS_KEY).count(),

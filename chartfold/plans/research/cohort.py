@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartfold.functions.codes import first_rule
 from chartfold.functions.dates import completed_years, valid_on
 from chartfold.operators.grouping import pick_first, with_totals
-from chartfold.operators.joins import lookup, measured
+from chartfold.operators.joins import lookup
 from chartfold.plans.addresses.homes import patients_at_home
 from chartfold.plans.core.answers import answer_ranking, clean_answers
 from chartfold.plans.core.consolidation import PERSON, Consolidation
+from chartfold.plans.core.register import with_canonical
 from chartfold.settings import Settings
+from chartfold.workspace import checkpoint
 
 COHORT_COLUMNS = ("pseudonym", "gender", "birth_year", "deceased", "area", "answered")
 
@@ -38,27 +41,33 @@ def members(run: Consolidation) -> DataFrame:
     return _candidates(run, run.latest_answers).where("NOT objects").select(*COHORT_COLUMNS)
 
 
-def membership_changes(cohort: DataFrame, run: Consolidation, new_answers: DataFrame) -> DataFrame:
+def cohort_changes(cohort: DataFrame, run: Consolidation, new_answers: DataFrame) -> DataFrame:
     """The patients whom raw `new_answers` have `withdrawn` from the cohort or `admitted` to it.
 
+    A member who had not answered before and now says that they do not object is `confirmed`.
     Only the persons who answered anew are looked at.
     """
-    arrived = clean_answers(new_answers, run.redirects)
-    concerned = run.narrowed_to(measured(arrived.select(*PERSON).distinct()))
+    arrived = checkpoint(with_canonical(clean_answers(new_answers), run.redirects).drop("ipp"))
+    concerned = run.narrowed_to(arrived.select(*PERSON).distinct())
     latest = pick_first(concerned.answers.unionByName(arrived), PERSON, answer_ranking())
-    enrolled = cohort.select("pseudonym", F.lit(True).alias("enrolled"))
+    stored = cohort.select("pseudonym", F.col("answered").alias("had_answered"))
+    enrolled, objects = F.isnotnull("had_answered"), F.col("objects")
+    kinds = {
+        "withdrawn": enrolled & objects,
+        "admitted": ~enrolled & ~objects,
+        "confirmed": F.col("answered") != F.col("had_answered"),
+    }
     return (
-        lookup(_candidates(concerned, latest), enrolled, ["pseudonym"])
-        .where(F.col("objects") == F.isnotnull("enrolled"))
-        .withColumn("change_kind", F.when(F.col("objects"), "withdrawn").otherwise("admitted"))
-        .select(*COHORT_COLUMNS, "change_kind", "collection_date")
+        lookup(_candidates(concerned, latest), stored, ["pseudonym"])
+        .select(*COHORT_COLUMNS, first_rule(kinds).alias("change_kind"), "collection_date")
+        .dropna(subset="change_kind")
     )
 
 
 def after_changes(cohort: DataFrame, changes: DataFrame) -> DataFrame:
-    """The cohort without the withdrawn patients and with the admitted ones."""
-    admitted = changes.where("change_kind = 'admitted'").select(*COHORT_COLUMNS)
-    return cohort.join(changes, "pseudonym", "anti").unionByName(admitted)
+    """The cohort without the withdrawn patients, and with the new rows of the other changes."""
+    staying = changes.where("change_kind <> 'withdrawn'").select(*COHORT_COLUMNS)
+    return cohort.join(changes, "pseudonym", "anti").unionByName(staying)
 
 
 def _age_band(settings: Settings) -> Column:

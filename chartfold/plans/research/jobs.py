@@ -10,7 +10,7 @@ from chartfold.plans.core.consolidation import PERSON, Consolidation
 from chartfold.plans.research import cohort, opposition
 from chartfold.settings import SNAPSHOT, Settings
 from chartfold.sinks.tables import store_table
-from chartfold.sources.delivered_files import delivered_extracts
+from chartfold.sources.delivered_files import delivered_rows
 from chartfold.sources.tables import read_table
 from chartfold.workspace import checkpoint, new_folder
 
@@ -54,12 +54,13 @@ def research_store_withdrawals(
     The table is rewritten rather than overlaid, so that a withdrawn patient's row is really gone.
     """
     path = f"{output_dir or new_folder(spark, 'research')}/cohort"
-    run = Consolidation.of_tables(spark, tables_dir, settings)
+    run = Consolidation.of_tables(spark, tables_dir, settings).with_measured_redirects()
     stored = store_table(cohort.members(run), path)
-    delivered = delivered_extracts(read_table(spark, tables_dir, "extract_files"))
-    changes = measured(cohort.membership_changes(stored, run, delivered[ANSWERS]))
+    delivered = delivered_rows(read_table(spark, tables_dir, "extract_files"), [ANSWERS])
+    changes = measured(cohort.cohort_changes(stored, run, delivered))
     store_table(checkpoint(cohort.after_changes(stored, changes)), path)
-    return changes.select("pseudonym", "change_kind", "collection_date")
+    moves = changes.where("change_kind IN ('withdrawn', 'admitted')")
+    return moves.select("pseudonym", "change_kind", "collection_date")
 
 
 def population_rollup(

@@ -24,12 +24,12 @@ class BatchLog:
     """A table to which each batch adds rows."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._columns = schema.fieldNames()
-        self._stored_schema = StructType(list(schema)).add("batch", "long")
+        self._columns = StructType.fromDDL(schema).fieldNames()
+        self._stored_schema = f"{schema}, batch bigint"
         self._partition_by = list(partition_by)
 
     def batch_ids(self, before: int | None = None) -> list[int]:
@@ -75,15 +75,14 @@ class KeyedTable:
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType,
+        schema: str,
         keys: Sequence[str],
         snapshot_every: int = 16,
     ):
         self._keys = keys
         self._snapshot_every = snapshot_every
         self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
-        change_schema = StructType(list(schema)).add(DELETED, "boolean")
-        self._changes = BatchLog(spark, f"{path}/changes", change_schema)
+        self._changes = BatchLog(spark, f"{path}/changes", f"{schema}, {DELETED} boolean")
 
     def merge(self, batch_id: int, changes: DataFrame) -> None:
         """Apply at most one change per key: the key's new row, or a row marked `DELETED`."""

@@ -6,6 +6,8 @@ JVM. Files are spread over tasks, and one file must fit one value (2 GB); bulk e
 `csv_extracts`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
@@ -59,35 +61,27 @@ def split_files(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_files(files: DataFrame, extract: str) -> DataFrame:
-    """One row per record in `csv_text`: the file's other columns, then the extract's own.
+def parse_files(files: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """One row per record in `csv_text`: the file's other columns, then the `wanted` ones.
 
-    Columns are found by exact header name. Missing columns and cells give null, and unknown
+    Columns are found by exact header name. Missing columns and cells give null, and other
     columns and surplus cells are dropped.
     """
     kept = [name for name in files.columns if name != "csv_text"]
-    wanted = EXTRACT_COLUMNS[extract]
-    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in wanted))
+    places = F.transform(F.lit(list(wanted)), lambda name: F.array_position("header", name) - 1)
     return (
         split_files(files)
-        .withColumn("places", places)
-        .select(*kept, "places", F.explode_outer("records").alias("record"))
-        .where(F.isnotnull("record"))
-        .withColumn("cells", split_cells("record"))
-        .select(
-            *kept,
-            *(F.get("cells", F.col("places")[i]).alias(name) for i, name in enumerate(wanted)),
-        )
+        .withColumn("places", places.cast("array<int>"))
+        .select(*kept, "places", F.explode(F.transform("records", split_cells)).alias("cells"))
+        .selectExpr(*kept, *(f"get(cells, places[{i}]) AS {name}" for i, name in enumerate(wanted)))
     )
 
 
-def delivered_extracts(files: DataFrame) -> Extracts:
-    """The records in a table of files (`extract_name`, `csv_text`), by extract."""
-    return Extracts(
-        lambda name: parse_files(
-            files.where(F.col("extract_name") == name).select("csv_text"), name
-        )
-    )
+def delivered_rows(files: DataFrame, extracts: Sequence[str] = tuple(EXTRACT_COLUMNS)) -> DataFrame:
+    """The records of some `extracts` in a table of files (`extract_name`, `csv_text`), stacked."""
+    columns = dict.fromkeys(name for extract in extracts for name in EXTRACT_COLUMNS[extract])
+    theirs = files.where(F.col("extract_name").isin(*extracts))
+    return parse_files(theirs.select("extract_name", "csv_text"), list(columns))
 
 
 def read_landed(
@@ -105,7 +99,7 @@ def read_landed(
         ).alias("received_at"),
         F.col("value").alias("csv_text"),
     )
-    return parse_files(files, extract)
+    return parse_files(files, EXTRACT_COLUMNS[extract])
 
 
 def landed_extracts(spark: SparkSession, landing_dir: str) -> Extracts:

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import cache, reduce
+from functools import cache, partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartfold.layouts import EXTRACT_COLUMNS
+from chartfold.workspace import run_together
+
+Step = Callable[[str, DataFrame], DataFrame]
 
 
 class Extracts:
-    """The raw, all-text rows of each extract, by name. An extract is opened when first used."""
+    """The rows of each extract, raw or cleaned, by name. An extract is opened when first used."""
 
     def __init__(self, load: Callable[[str], DataFrame]):
         self._load = cache(load)
@@ -24,14 +27,19 @@ class Extracts:
         """Each extract's name and rows."""
         return ((name, self[name]) for name in EXTRACT_COLUMNS)
 
-    def plus(self, other: Extracts) -> Extracts:
-        """These rows and the other's, extract by extract."""
-        return Extracts(lambda name: self[name].unionByName(other[name]))
+    def opened(self, spark: SparkSession) -> Extracts:
+        """Open all four now and side by side, for extracts whose opening runs a Spark job."""
+        run_together(spark, [partial(self._load, name) for name in EXTRACT_COLUMNS])
+        return self
+
+    def map(self, step: Step) -> Extracts:
+        """The result of `step` for each extract's name and rows."""
+        return Extracts(lambda name: step(name, self[name]))
 
-    def union_of(self, shape: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
-        """Apply `shape` to each extract's name and rows, and put the results in one table."""
-        parts = [shape(name, rows) for name, rows in self.items()]
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    def union_of(self, step: Step) -> DataFrame:
+        """The results of `step` in one table. A row leaves the columns that it lacks null."""
+        parts = (rows for _, rows in self.map(step).items())
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
     def stacked(self) -> DataFrame:
         """All rows in one wide table, told apart by `extract_name`."""
@@ -39,7 +47,5 @@ class Extracts:
 
     @classmethod
     def unstacked(cls, rows: DataFrame) -> Extracts:
-        """The inverse of `stacked`."""
-        return cls(
-            lambda name: rows.where(F.col("extract_name") == name).select(*EXTRACT_COLUMNS[name])
-        )
+        """The extracts in a `stacked` table."""
+        return cls(lambda name: rows.where(F.col("extract_name") == name))

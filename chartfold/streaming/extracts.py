@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from chartfold.functions.ranking import first_by
 from chartfold.layouts import EXTRACT_COLUMNS
 from chartfold.plans.core import answers, stays
-from chartfold.plans.core.consolidation import PERSON
+from chartfold.plans.core.consolidation import PERSON, cleaned
+from chartfold.plans.core.register import with_canonical
 from chartfold.plans.deliveries.incremental import DocumentStore
 from chartfold.plans.deliveries.messages import has_number
 from chartfold.settings import Settings
@@ -18,7 +19,7 @@ from chartfold.streaming.live import LiveTable, appending, batch_by_batch, upser
 def opposition_register(rows: DataFrame, redirects: DataFrame, folder: str) -> LiveTable:
     """The deciding answer and the count of answers per person, from a stream of raw answers."""
     state = (
-        answers.clean_answers(rows.where(has_number()), redirects)
+        with_canonical(answers.clean_answers(rows.where(has_number())), redirects)
         .groupBy(*PERSON)
         .agg(
             first_by(F.struct(*answers.ANSWER_FIELDS), answers.answer_ranking()).alias("best"),
@@ -32,7 +33,7 @@ def opposition_register(rows: DataFrame, redirects: DataFrame, folder: str) -> L
 def address_book(rows: DataFrame, redirects: DataFrame, folder: str) -> LiveTable:
     """Each distinct address and how often it was seen, from a stream of raw address rows."""
     state = (
-        stays.clean_stays(rows, redirects)
+        with_canonical(stays.clean_stays(rows), redirects)
         .groupBy(*stays.ADDRESS_KEY)
         .agg(
             first_by(F.struct(*stays.ADDRESS_DETAILS), stays.entry_ranking()).alias("best"),
@@ -47,7 +48,7 @@ def address_book(rows: DataFrame, redirects: DataFrame, folder: str) -> LiveTabl
 def documents(spark: SparkSession, streams: Extracts, settings: Settings, folder: str) -> LiveTable:
     """The documents of all rows so far, from one stream per extract."""
     store = DocumentStore(spark, f"{folder}/store", settings)
-    writer = batch_by_batch(streams.stacked(), folder, "store", store.apply)
+    writer = batch_by_batch(cleaned(streams).stacked(), folder, "store", store.apply)
     return LiveTable(spark, [writer], store.documents)
 
 

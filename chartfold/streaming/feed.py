@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chartfold.functions.dates import parsed_date
 from chartfold.functions.ranking import smallest
@@ -27,8 +26,10 @@ from chartfold.streaming.live import LiveTable, batch_by_batch, upserting
 from chartfold.workspace import checkpoint
 
 _DUPLICATE_ALERT = "update_id bigint, canonical_ipp string, match_count bigint, first_match string"
-_EDIT = "update_id bigint, ipp string, changed_at timestamp_ntz, family_name string"
-_OVERWRITE_ALERT = f"{_EDIT}, previous_update_id bigint, previous_family_name string"
+_OVERWRITE_ALERT = """
+    update_id bigint, ipp string, changed_at timestamp_ntz, family_name string,
+    previous_update_id bigint, previous_family_name string
+"""
 
 
 def record_states(messages: DataFrame, folder: str) -> LiveTable:
@@ -36,7 +37,8 @@ def record_states(messages: DataFrame, folder: str) -> LiveTable:
 
     A delete stays in the query's state, so an older upsert that comes later revives nothing.
     """
-    state = clean_records(last_messages(messages), "update_id", "changed_at", is_delete().alias(DELETED))
+    deleted = is_delete().alias(DELETED)
+    state = clean_records(last_messages(messages), "update_id", "changed_at", deleted)
     return upserting(state, ["ipp"], folder, "records", rejects=messages.where(~has_number()))
 
 
@@ -96,7 +98,7 @@ def duplicate_alerts(
 ) -> LiveTable:
     """One alert per message that gives a number the identity of another known patient."""
     spark = messages.sparkSession
-    alerts = BatchLog(spark, f"{folder}/alerts", StructType.fromDDL(_DUPLICATE_ALERT))
+    alerts = BatchLog(spark, f"{folder}/alerts", _DUPLICATE_ALERT)
 
     def apply(batch_id: int, batch: DataFrame) -> None:
         claims = measured(with_canonical(batch.distinct(), redirects))
@@ -142,15 +144,13 @@ def overwrite_alerts(messages: DataFrame, folder: str) -> LiveTable:
     rather than in per-key state, where a catch-all number's would pile up in one task.
     """
     spark = messages.sparkSession
-    edit_schema = StructType.fromDDL(f"{_EDIT}, birth_date date")
-    edits = BatchLog(spark, f"{folder}/edits", edit_schema)
-    alert_schema = StructType.fromDDL(_OVERWRITE_ALERT)
-    alerts = KeyedTable(spark, f"{folder}/alerts", alert_schema, ["update_id"])
+    upserts = _upserts(messages).select("ipp", *EDIT_ORDER, "family_name", "birth_date")
+    edits = BatchLog(spark, f"{folder}/edits", upserts.schema.toDDL())
+    alerts = KeyedTable(spark, f"{folder}/alerts", _OVERWRITE_ALERT, ["update_id"])
 
     def apply(batch_id: int, batch: DataFrame) -> None:
         arrived = measured(batch)
         edits.write(batch_id, arrived)
         alerts.merge(batch_id, overwrite_changes(edits.read(before=batch_id), arrived))
 
-    upserts = _upserts(messages).select(*edit_schema.fieldNames())
     return LiveTable(spark, [batch_by_batch(upserts, folder, "alerts", apply)], alerts.read)

@@ -52,7 +52,7 @@ def stream_latest_opposition(
 ) -> DataFrame:
     """Keep the register of objections current, so that a new one counts from the next batch."""
     replay = Replay(spark, tables_dir)
-    redirects = measured(Consolidation.of_tables(spark, tables_dir).redirects)
+    redirects = Consolidation.of_tables(spark, tables_dir).redirects
     folder = output_dir or new_folder(spark, "live")
     return replay.feed(extracts.opposition_register(replay.stream(ANSWERS), redirects, folder))
 
@@ -62,7 +62,7 @@ def stream_address_intake(
 ) -> DataFrame:
     """Keep a table of distinct clean addresses current, and quarantine the unusable rows."""
     replay = Replay(spark, tables_dir)
-    redirects = measured(Consolidation.of_tables(spark, tables_dir).redirects)
+    redirects = Consolidation.of_tables(spark, tables_dir).redirects
     folder = output_dir or new_folder(spark, "live")
     return replay.feed(extracts.address_book(replay.stream(ADDRESSES), redirects, folder))
 

@@ -16,6 +16,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Left alone, Spark spends one task on looking up each new file of a batch.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @contextmanager
 def _defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -49,13 +52,15 @@ class LiveTable:
 
     def catch_up(self) -> None:
         """Start the queries, process what has arrived, and stop."""
-        queries = self.start(availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with _defaulting(self.spark, {_LISTING_TASKS: cores}):
+            queries = self.start(availableNow=True)
+            try:
+                for query in queries:
+                    query.awaitTermination()
+            finally:
+                for query in queries:
+                    query.stop()
 
 
 def _writer(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:
@@ -79,7 +84,7 @@ def upserting(
 ) -> LiveTable:
     """Keep a streaming aggregate in the keyed table `name`, and the `rejects` in a quarantine."""
     spark = state.sparkSession
-    table = KeyedTable(spark, f"{folder}/{name}", state.drop(DELETED).schema, keys)
+    table = KeyedTable(spark, f"{folder}/{name}", state.drop(DELETED).schema.toDDL(), keys)
     writers = [batch_by_batch(state, folder, name, table.merge).outputMode("update")]
     if rejects is not None:
         writers.append(appending(rejects, folder, "quarantine"))

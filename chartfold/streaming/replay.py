@@ -49,8 +49,9 @@ class Replay:
         return live.read()
 
     def _split(self, table: str) -> None:
+        """Deal all rows out to the instalments in turn."""
         rows = read_table(self._spark, self._tables_dir, table)
-        instalment = F.pmod(F.xxhash64(*rows.columns), F.lit(self._instalments))
+        instalment = F.monotonically_increasing_id() % self._instalments
         rows.withColumn("instalment", instalment).write.parquet(
             f"{self._folder.uri}/waiting/{table}", partitionBy="instalment"
         )

@@ -48,6 +48,15 @@ def checkpoint_with_total(rows: DataFrame, amount: Column | None = None) -> tupl
     return saved, total.get.get("total") or 0
 
 
+def widened(saved: DataFrame, *keys: str) -> DataFrame:
+    """Partition checkpointed rows by `keys` over all cores, ahead of work that multiplies them.
+
+    Spark sizes partitions by their bytes, which says little about the work still to come.
+    """
+    cores = saved.sparkSession.sparkContext.defaultParallelism
+    return saved.repartition(max(cores, saved.rdd.getNumPartitions()), *keys)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Submit independent Spark actions at once, so that none waits for another's last task."""
     with ThreadPoolExecutor() as pool:

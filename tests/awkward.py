@@ -31,7 +31,7 @@ ANSWERS = [None, "", "O", " oui", "Opposée", "TRUE", "n", "Non", "0", "peut-êt
 FILES = [
     ("patients", ""),
     ("patients", "ipp,nom_naissance,"),
-    ("patients", '﻿nom_naissance,ipp,prenoms,\r\n"Véro, ""V""",101,"[""Élo""]",\r\n\r\nX,'),
+    ("patients", '\ufeffnom_usuel,ipp,prenoms,\r\n"Véro, ""V""",101,"[""Élo""]",\r\n\r\nX,'),
     ("identifiants_ipp", "ipp,statut,ipp_principal,date_modification\n102,DEPRECIE,7,2099-01-01\n"),
     ("identifiants_ipp", "\n\nipp,statut,ipp_principal,site\n103,DEPRECIE,990\n104,ACTIF,,a,b\n"),
     ("adresses", '"ipp","ligne_adresse","ipp"\n"105","1 rue\r\n\nHaute","106"\n106, 2 rue\\ ,""\n'),

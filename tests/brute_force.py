@@ -1,4 +1,13 @@
-"""Textbook measures of how alike two texts are."""
+"""Folding a text, and textbook measures of how alike two texts are, without Spark."""
+
+import re
+
+from chartfold.functions.text import ACCENTED, PLAIN
+
+
+def folded(text):
+    spaced = re.sub(r"\s+", " ", (text or "").strip(" "), flags=re.ASCII)
+    return spaced.upper().translate(str.maketrans(ACCENTED, PLAIN)) or None
 
 
 def edit_distance(a, b):

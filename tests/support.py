@@ -76,6 +76,12 @@ def sql_rows(name, tables_dir):
         return database.sql(plain_sql.statement(name)).to_arrow_table().to_pylist()
 
 
+def sql_documents(folder, extracts):
+    """The JSON text of each person's document, by DuckDB, for rows of the four extracts."""
+    rows = sql_rows("patient_documents", write_tables(folder, **extracts))
+    return {row["canonical_ipp"]: row["patient_json"] for row in rows}
+
+
 def stored_rows(folder):
     """The rows of the Parquet files in a folder."""
     files = sorted(Path(folder).glob("part-*"))
@@ -98,7 +104,7 @@ def final_plan(rows):
 
 def split_csv(text):
     """The header and the records of a file, by Python's own CSV reader."""
-    lines = io.StringIO(text.removeprefix("﻿"), newline="")
+    lines = io.StringIO(text.removeprefix("\ufeff"), newline="")
     header, *records = [record for record in csv.reader(lines) if record] or [[]]
     return header, records
 
