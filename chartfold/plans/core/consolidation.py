@@ -142,14 +142,14 @@ class Consolidation:
         nested = persons.select(*PERSON, document.patient(self.settings).alias("patient"))
         return document.with_json(nested)
 
-    def narrowed_to(self, persons: DataFrame) -> Consolidation:
-        """The same consolidation for some distinct `canonical_ipp` values only.
+    def narrowed_to(self, persons: DataFrame, raw: Extracts) -> Consolidation:
+        """The consolidation of those `raw` rows that belong to some distinct `canonical_ipp`.
 
-        Rows are picked by their own number, which Spark does before it cleans their other
-        fields, and as long as the persons are few, without shuffling the extracts.
+        Rows are picked by their own number before they are cleaned, and as long as the persons
+        are few, without a shuffle.
         """
         themselves = persons.select(F.col("canonical_ipp").alias("ipp"), *PERSON)
         own = lookup(themselves, self.redirects.select("ipp"), ["ipp"], "left_anti")
         numbers = measured(own.unionByName(lookup(self.redirects, persons, PERSON, "left_semi")))
-        theirs = self.clean.map(lambda _, rows: lookup(rows, numbers, ["ipp"], "left_semi"))
-        return Consolidation(theirs, self.settings, numbers)
+        theirs = raw.map(lambda _, rows: register.filed_under(numbers, rows))
+        return Consolidation(cleaned(theirs), self.settings, numbers)

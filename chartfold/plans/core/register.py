@@ -63,3 +63,8 @@ def with_canonical(rows: DataFrame, redirected: DataFrame) -> DataFrame:
     return join(rows, redirected, ["ipp"]).withColumn(
         "canonical_ipp", F.coalesce("canonical_ipp", "ipp")
     )
+
+
+def filed_under(numbers: DataFrame, rows: DataFrame) -> DataFrame:
+    """The raw or clean rows whose trimmed `ipp` is among the `numbers`."""
+    return lookup(rows.withColumn("ipp", trimmed("ipp")), numbers, ["ipp"], "left_semi")

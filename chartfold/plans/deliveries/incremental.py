@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from chartfold.layouts import DOCUMENT_SCHEMA
 from chartfold.plans.core.consolidation import PERSON, Consolidation, cleaned
 from chartfold.plans.core.document import with_json
+from chartfold.plans.core.register import filed_under
 from chartfold.plans.deliveries.rebuilding import (
     CLEAN_ROW,
     clean_stacked,
     contenders,
     rebuilt,
     scope_of,
-    within,
 )
 from chartfold.settings import Settings
 from chartfold.sinks.batches import DELETED, BatchLog, KeyedTable
@@ -46,10 +46,10 @@ def compare_documents(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def changes_from(snapshot: Extracts, files: DataFrame, settings: Settings) -> DataFrame:
     """How delivered files change the documents of raw extracts. No other document is built."""
-    known = cleaned(snapshot).stacked()
+    known = snapshot.stacked()
     arrivals = checkpoint(clean_stacked(delivered_rows(files)))
-    scope = scope_of(arrivals, known.unionByName(arrivals))
-    before = checkpoint(contenders(within(scope, known)))
+    scope = scope_of(arrivals, clean_stacked(known).unionByName(arrivals))
+    before = checkpoint(contenders(clean_stacked(filed_under(scope, known))))
     after = before.unionByName(arrivals)
     return compare_documents(rebuilt(scope, before, settings), rebuilt(scope, after, settings))
 
@@ -81,7 +81,7 @@ class DocumentStore:
         rows = self._rows.read(before=batch_id + 1)
         if self._rows.batch_ids(before=batch_id):
             scope = scope_of(self._rows.read_batches([batch_id]), rows)
-            changes = with_json(rebuilt(scope, within(scope, rows), self._settings))
+            changes = with_json(rebuilt(scope, filed_under(scope, rows), self._settings))
             self._documents.merge(batch_id, changes.withColumn(DELETED, F.isnull("patient")))
         else:
             everyone = Consolidation(Extracts.unstacked(rows), self._settings)

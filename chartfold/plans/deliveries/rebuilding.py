@@ -84,11 +84,6 @@ def scope_of(arrivals: DataFrame, rows: DataFrame) -> DataFrame:
     return measured(marked.groupBy("ipp").agg(F.bool_or("affected").alias("affected")))
 
 
-def within(scope: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of the numbers in a scope. While the scope is small, this shuffles nothing."""
-    return lookup(rows, scope, ["ipp"], "left_semi")
-
-
 @cache
 def _person_fields() -> tuple[Column, ...]:
     single = (*records.RECORD_FIELDS, "research_opposition", "affected")
@@ -103,10 +98,12 @@ def _person_fields() -> tuple[Column, ...]:
 def rebuilt(scope: DataFrame, rows: DataFrame, settings: Settings) -> DataFrame:
     """The `patient` of each affected `canonical_ipp`, null if it has no record.
 
-    The `rows` must be all those `within` the scope.
+    The `rows` must be all those that are filed under the numbers of the scope.
     """
     redirects = register.redirects(rows.where(_is_from(REGISTER)))
-    resolved = register.with_canonical(rows.where(~_is_from(REGISTER)), redirects)
+    # Records without a number get a document, but answers without one belong to nobody.
+    attachable = _is_from(PATIENTS) | (~_is_from(REGISTER) & F.isnotnull("ipp"))
+    resolved = register.with_canonical(rows.where(attachable), redirects)
     persons = scope.where("affected").withColumnRenamed("ipp", "canonical_ipp")
     return (
         contenders(resolved, "canonical_ipp")

@@ -1,8 +1,8 @@
 SELECT
     table_name,
     column_name,
-    count(*) AS row_count,
-    count(*) - count(raw_text) AS null_count,
+    count(cell) AS row_count,
+    count(cell) - count(raw_text) AS null_count,
     count(raw_text) - count(trimmed(raw_text)) AS blank_count,
     count(*) FILTER (raw_text <> trimmed(raw_text)) AS padded_count,
     count(DISTINCT trimmed(raw_text)) AS distinct_count,
@@ -13,5 +13,7 @@ SELECT
             CASE WHEN json_valid(raw_text) THEN json_type(raw_text) = 'ARRAY' END
         )
     END AS unreadable_count
-FROM extract_cells
+FROM information_schema.columns
+LEFT JOIN (SELECT *, true AS cell FROM extract_cells) USING (table_name, column_name)
+WHERE table_name IN ('patients', 'identifiants_ipp', 'adresses', 'opposition_recherche')
 GROUP BY table_name, column_name

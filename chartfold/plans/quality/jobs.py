@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartfold.plans.core.consolidation import Consolidation
-from chartfold.plans.quality import conformance, faults, profiles, sketches
+from chartfold.plans.quality import conformance, faults, profiles, repairs, sketches
 from chartfold.settings import SNAPSHOT, Settings
 from chartfold.sinks.publication import JSON_LINES, write_json_lines
 from chartfold.sinks.tables import store_sorted_out, store_table
@@ -75,6 +75,16 @@ def orphan_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return faults.orphans(raw, Consolidation.of_extracts(raw, SNAPSHOT))
 
 
+def repair_record_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Propose the registered number behind each one that lost zeros or gained stray characters."""
+    return repairs.number_repairs(table_extracts(spark, tables_dir))
+
+
+def recover_lost_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Propose a day for each unreadable date text that is only padded or laid out differently."""
+    return repairs.date_repairs(profiles.date_texts(table_extracts(spark, tables_dir)))
+
+
 def validate_patient_documents(
     spark: SparkSession,
     tables_dir: str,

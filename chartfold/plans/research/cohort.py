@@ -12,6 +12,7 @@ from chartfold.plans.core.answers import answer_ranking, clean_answers
 from chartfold.plans.core.consolidation import PERSON, Consolidation
 from chartfold.plans.core.register import with_canonical
 from chartfold.settings import Settings
+from chartfold.sources.extracts import Extracts
 from chartfold.workspace import checkpoint
 
 COHORT_COLUMNS = ("pseudonym", "gender", "birth_year", "deceased", "area", "answered")
@@ -41,14 +42,17 @@ def members(run: Consolidation) -> DataFrame:
     return _candidates(run, run.latest_answers).where("NOT objects").select(*COHORT_COLUMNS)
 
 
-def cohort_changes(cohort: DataFrame, run: Consolidation, new_answers: DataFrame) -> DataFrame:
+def cohort_changes(
+    cohort: DataFrame, raw: Extracts, new_answers: DataFrame, settings: Settings
+) -> DataFrame:
     """The patients whom raw `new_answers` have `withdrawn` from the cohort or `admitted` to it.
 
     A member who had not answered before and now says that they do not object is `confirmed`.
     Only the persons who answered anew are looked at.
     """
+    run = Consolidation.of_extracts(raw, settings).with_measured_redirects()
     arrived = checkpoint(with_canonical(clean_answers(new_answers), run.redirects).drop("ipp"))
-    concerned = run.narrowed_to(arrived.select(*PERSON).distinct())
+    concerned = run.narrowed_to(arrived.select(*PERSON).distinct(), raw)
     latest = pick_first(concerned.answers.unionByName(arrived), PERSON, answer_ranking())
     stored = cohort.select("pseudonym", F.col("answered").alias("had_answered"))
     enrolled, objects = F.isnotnull("had_answered"), F.col("objects")

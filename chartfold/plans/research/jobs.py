@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from chartfold.layouts import ANSWERS
 from chartfold.operators.joins import measured
 from chartfold.plans.core.consolidation import PERSON, Consolidation
+from chartfold.plans.identity.duplicates import number_clusters
 from chartfold.plans.research import cohort, opposition
 from chartfold.settings import SNAPSHOT, Settings
 from chartfold.sinks.tables import store_table
 from chartfold.sources.delivered_files import delivered_rows
-from chartfold.sources.tables import read_table
+from chartfold.sources.tables import read_table, table_extracts
 from chartfold.workspace import checkpoint, new_folder
 
 
@@ -32,6 +33,17 @@ def monthly_opposition_counts(
     return opposition.monthly_counts(of_patients, first_month, last_month)
 
 
+def objections_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the patients whom an export would include although they may have objected.
+
+    The objection lies under a number that a chain of retirements or an equal identity ties to
+    theirs, which one-level resolution does not follow. A large `cluster_size` points to a
+    catch-all number rather than to one person.
+    """
+    run = Consolidation.of_tables(spark, tables_dir).with_measured_redirects()
+    return opposition.overlooked(run, number_clusters(run))
+
+
 def research_cohort_export(
     spark: SparkSession,
     tables_dir: str,
@@ -54,10 +66,10 @@ def research_store_withdrawals(
     The table is rewritten rather than overlaid, so that a withdrawn patient's row is really gone.
     """
     path = f"{output_dir or new_folder(spark, 'research')}/cohort"
-    run = Consolidation.of_tables(spark, tables_dir, settings).with_measured_redirects()
-    stored = store_table(cohort.members(run), path)
+    raw = table_extracts(spark, tables_dir)
+    stored = store_table(cohort.members(Consolidation.of_extracts(raw, settings)), path)
     delivered = delivered_rows(read_table(spark, tables_dir, "extract_files"), [ANSWERS])
-    changes = measured(cohort.cohort_changes(stored, run, delivered))
+    changes = measured(cohort.cohort_changes(stored, raw, delivered, settings))
     store_table(checkpoint(cohort.after_changes(stored, changes)), path)
     moves = changes.where("change_kind IN ('withdrawn', 'admitted')")
     return moves.select("pseudonym", "change_kind", "collection_date")

@@ -1,11 +1,16 @@
-"""Objections to research over time."""
+"""Objections to research, over time and across the numbers of one person."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartfold.plans.core.consolidation import PERSON
+from chartfold.functions.ranking import smallest
+from chartfold.operators.grouping import pick_first
+from chartfold.operators.joins import lookup
+from chartfold.plans.core.answers import answer_ranking
+from chartfold.plans.core.consolidation import PERSON, Consolidation
+from chartfold.workspace import checkpoint
 
 
 def periods(answers: DataFrame) -> DataFrame:
@@ -69,3 +74,19 @@ def monthly_counts(stretches: DataFrame, first_month: date, last_month: date) ->
     so_far = Window.orderBy("month_end")
     totals = {name: F.sum(name).over(so_far) for name in ("opposed", "not_opposed")}
     return steps.withColumns(totals).where("reported").drop("reported")
+
+
+def overlooked(run: Consolidation, clusters: DataFrame) -> DataFrame:
+    """The patients who pass as not objecting, although their cluster's deciding answer objects."""
+    linked = clusters.where("cluster_size > 1").withColumnRenamed("ipp", "canonical_ipp")
+    members = checkpoint(linked.join(run.latest_answers, PERSON, "left"))
+    deciding = pick_first(members, ["cluster_id"], [*answer_ranking(), smallest("canonical_ipp")])
+    objections = deciding.where("research_opposition").select(
+        "cluster_id", F.col("canonical_ipp").alias("objecting_ipp"), "collection_date"
+    )
+    exposed = members.where("research_opposition IS NOT TRUE").drop("collection_date")
+    return (
+        lookup(exposed, objections, ["cluster_id"], "inner")
+        .join(run.patient_numbers, PERSON, "semi")
+        .select(*PERSON, "objecting_ipp", "collection_date", "cluster_size")
+    )

@@ -9,6 +9,8 @@ from chartfold.operators.joins import lookup, measured, stream_lookup
 from chartfold.plans.core.consolidation import Consolidation
 from chartfold.plans.core.jobs import patient_documents
 from chartfold.plans.identity.jobs import patient_identifier_lists
+from chartfold.settings import SNAPSHOT
+from chartfold.sources.tables import table_extracts
 from tests.support import assert_same_rows, final_plan, frame, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -37,7 +39,8 @@ def test_a_job_reads_only_the_columns_that_it_needs(spark, tables_dir):
 
 def test_a_narrowed_run_picks_rows_before_it_cleans_them(spark, tables_dir):
     persons = frame(spark, [("99999999999",), ("7",), ("150",)], "canonical_ipp string")
-    plan = final_plan(Consolidation.of_tables(spark, tables_dir).narrowed_to(persons).records)
+    raw = table_extracts(spark, tables_dir)
+    plan = final_plan(Consolidation.of_extracts(raw, SNAPSHOT).narrowed_to(persons, raw).records)
     above, below = plan.split("LeftSemi")
     assert "regexp_replace" in above and "regexp_replace" not in below
 

@@ -3,12 +3,13 @@
 from hashlib import sha256
 
 from chartfold.layouts import ANSWERS, EXTRACT_COLUMNS
-from chartfold.plans.core.consolidation import Consolidation
 from chartfold.plans.partners.jobs import read_partner_documents
 from chartfold.plans.quality.jobs import quarantine_lost_values, validate_patient_documents
 from chartfold.plans.research.cohort import cohort_changes
 from chartfold.plans.research.jobs import research_store_withdrawals
+from chartfold.settings import SNAPSHOT
 from chartfold.sinks.tables import ACCEPTED, QUARANTINE
+from chartfold.sources.tables import table_extracts
 from tests.support import (
     assert_same_rows,
     frame,
@@ -68,7 +69,8 @@ def test_withdrawals_bring_the_stored_cohort_up_to_date(spark, tables, tables_di
 
     again = cohort_changes(
         spark.read.parquet(f"{tmp_path}/cohort"),
-        Consolidation.of_tables(spark, tables_dir),
+        table_extracts(spark, tables_dir),
         frame(spark, with_deliveries({}, files)[ANSWERS], ANSWERS),
+        SNAPSHOT,
     )
     assert tuples(again) == []
