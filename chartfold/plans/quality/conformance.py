@@ -14,8 +14,9 @@ from chartfold.functions.codes import first_rule
 from chartfold.functions.json_text import is_json
 from chartfold.operators.columns import computed_once
 from chartfold.plans.quality import fhir_patient
+from chartfold.plans.quality.screening import plainly_valid
 from chartfold.sources.tables import constant_table
-from chartfold.workspace import checkpoint_with_total
+from chartfold.workspace import checkpoint, checkpoint_with_total
 
 # Ordinary documents are three objects deep, so one pass over the data finishes them.
 _LEVELS_PER_PASS = 3
@@ -23,6 +24,12 @@ _LEVELS_PER_PASS = 3
 _MEMBERS = "map<string,variant>"
 
 
+def doubtful(documents: DataFrame) -> DataFrame:
+    """The few documents whose `json_text` may hold a violation, set apart in a checkpoint."""
+    screened = computed_once(documents, _cleared=plainly_valid("json_text"))
+    return checkpoint(screened.where("NOT _cleared").drop("_cleared"))
+
+
 def violations(documents: DataFrame) -> DataFrame:
     """One row per violation in `json_text`, with the other columns, its `path` and its `rule`.
 

@@ -6,9 +6,9 @@ from typing import NamedTuple
 # An object whose inside the Patient definition leaves to another definition.
 OPAQUE = "Opaque"
 
-_YEAR = "(?!0000)[0-9]{4}"
-_MONTH = "(0[1-9]|1[0-2])"
-_DAY = "(0[1-9]|[12][0-9]|3[01])"
+YEAR = "(?!0000)[0-9]{4}"
+MONTH = "(0[1-9]|1[0-2])"
+DAY = "(0[1-9]|[12][0-9]|3[01])"
 _TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:([0-5][0-9]|60)(\.[0-9]+)?"
 _ZONE = "(Z|[+-]((0[0-9]|1[0-3]):[0-5][0-9]|14:00))"
 
@@ -16,9 +16,9 @@ _ZONE = "(Z|[+-]((0[0-9]|1[0-3]):[0-5][0-9]|14:00))"
 PRIMITIVES = {
     "string": ("string", r"(?s)\s*+\S.*"),
     "code": ("string", r"\S++(\s\S++)*+"),
-    "dateTime": ("string", f"{_YEAR}(-{_MONTH}(-{_DAY}(T{_TIME}{_ZONE})?)?)?"),
-    "date": ("string", f"{_YEAR}(-{_MONTH}(-{_DAY})?)?"),
-    "instant": ("string", f"{_YEAR}-{_MONTH}-{_DAY}T{_TIME}{_ZONE}"),
+    "dateTime": ("string", f"{YEAR}(-{MONTH}(-{DAY}(T{_TIME}{_ZONE})?)?)?"),
+    "date": ("string", f"{YEAR}(-{MONTH}(-{DAY})?)?"),
+    "instant": ("string", f"{YEAR}-{MONTH}-{DAY}T{_TIME}{_ZONE}"),
     "time": ("string", _TIME),
     "id": ("string", "[A-Za-z0-9.-]{1,64}"),
     "uri": ("string", r"\S+"),

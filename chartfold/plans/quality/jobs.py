@@ -122,7 +122,8 @@ def validate_fhir_conformance(
     received = read_table(spark, tables_dir, "partner_documents").select(
         "partner", F.col("line_id").cast("string"), "json_text"
     )
-    return conformance.violations(published.union(received).toDF("origin", "document", "json_text"))
+    documents = published.union(received).toDF("origin", "document", "json_text")
+    return conformance.violations(conformance.doubtful(documents))
 
 
 def approx_distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:

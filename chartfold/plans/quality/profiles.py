@@ -88,34 +88,33 @@ def date_texts(extracts: Extracts) -> DataFrame:
 
 def column_profile(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """Per column, how many values are null, blank, padded, distinct and unreadable."""
-    name, raw, value = F.col("column_name"), F.col("raw_text"), trimmed("raw_text")
-    is_date, is_list = name.startswith("date_"), name == "prenoms"
-    unread = (is_date & parsed_date(raw).isNull()) | (is_list & json_strings(raw).isNull())
-    conditions = {
-        "row_count": F.lit(True),
-        "null_count": raw.isNull(),
-        "blank_count": raw.isNotNull() & value.isNull(),
-        "padded_count": raw != value,
-        "unreadable_count": value.isNotNull() & unread,
+    raw, value, name = F.col("raw_text"), F.col("value"), F.col("column_name")
+    counts = {
+        "row_count": F.count("*"),
+        "null_count": F.count_if(raw.isNull()),
+        "blank_count": F.count_if(raw.isNotNull() & value.isNull()),
+        "padded_count": F.count_if(raw != value),
     }
     by_value = (
-        _value_counts(extracts, EXTRACT_COLUMNS)
-        .groupBy(*COLUMN, value.alias("value"))
-        .agg(
-            *(F.sum(F.when(test, F.col("row_count"))).alias(n) for n, test in conditions.items()),
-            F.max(F.length(raw)).alias("max_length"),
-        )
+        cells(extracts, EXTRACT_COLUMNS)
+        .withColumn("value", trimmed(raw))
+        .groupBy(*COLUMN, "value")
+        .agg(*(count.alias(n) for n, count in counts.items()), F.max(F.length(raw)).alias("length"))
+    )
+    # Padding spoils a date, but not a JSON array.
+    is_date, is_list = name.startswith("date_"), name == "prenoms"
+    lost = (is_date & parsed_date(value).isNull()) | (is_list & json_strings(value).isNull())
+    unreadable = F.when(value.isNotNull() & lost, F.col("row_count")).when(
+        is_date, F.col("padded_count")
     )
-    totals = {count: F.zeroifnull(F.sum(count)) for count in conditions}
-    unreadable = totals.pop("unreadable_count")
     return (
         by_value.unionByName(all_columns(spark), allowMissingColumns=True)
         .groupBy(*COLUMN)
         .agg(
-            *(total.alias(count) for count, total in totals.items()),
-            F.count("value").alias("distinct_count"),
-            F.max("max_length").alias("max_length"),
-            F.when(is_date | is_list, unreadable).alias("unreadable_count"),
+            *(F.zeroifnull(F.sum(count)).alias(count) for count in counts),
+            F.count(value).alias("distinct_count"),
+            F.max("length").alias("max_length"),
+            F.when(is_date | is_list, F.zeroifnull(F.sum(unreadable))).alias("unreadable_count"),
         )
     )
 

@@ -1,11 +1,12 @@
 """Validation against the FHIR definition. The faulty documents are made up for the tests."""
 
 import json
+import random
 from collections import defaultdict
 
 import pytest
 
-from chartfold.plans.quality.conformance import violations
+from chartfold.plans.quality.conformance import doubtful, violations
 from chartfold.plans.quality.jobs import validate_fhir_conformance
 from tests.support import dicts, frame, sql_rows, tuples
 
@@ -88,7 +89,7 @@ CASES = {
 def findings(spark):
     documents = frame(spark, [(text, text) for text in CASES], "label string, json_text string")
     found = defaultdict(list)
-    for text, path, rule in tuples(violations(documents)):
+    for text, path, rule in tuples(violations(doubtful(documents))):
         found[text].append((path.removeprefix("Patient"), rule))
     return found
 
@@ -98,6 +99,22 @@ def test_each_violation_is_found_once(findings, text):
     assert sorted(findings[text]) == sorted(CASES[text])
 
 
+def test_screening_clears_most_documents_but_none_with_a_violation(spark, data_dir):
+    chance = random.Random(11)
+    texts = [row["patient_json"] for row in sql_rows("patient_documents", data_dir / "sf0.001")]
+    assert doubtful(frame(spark, zip(texts), "json_text string")).count() < len(texts) / 4
+
+    def damaged(text):
+        at = chance.randrange(len(text))
+        inserted = chance.choice(["", *'039 ,:"\\{}[]x\t'])
+        return text[:at] + inserted + text[at + chance.choice([0, 1, 1, chance.randrange(40)]) :]
+
+    documents = frame(spark, zip(map(damaged, texts * 20)), "json_text string")
+    cleared = documents.subtract(doubtful(documents))
+    assert cleared.count() > len(texts)
+    assert tuples(violations(cleared.selectExpr("json_text", "json_text AS label"))) == []
+
+
 def test_findings_agree_with_the_simpler_checks(spark, tables_dir):
     found = dicts(validate_fhir_conformance(spark, tables_dir))
     issues = sql_rows("validate_patient_documents", tables_dir)
