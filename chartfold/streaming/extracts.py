@@ -13,7 +13,7 @@ from chartfold.plans.deliveries.messages import has_number
 from chartfold.settings import Settings
 from chartfold.sources.delivered_files import prepare_landing, read_landed
 from chartfold.sources.extracts import Extracts
-from chartfold.streaming.live import LiveTable, appending, batch_by_batch, upserting
+from chartfold.streaming.live import LiveTable, appending, batch_by_batch, upserting, watching
 
 
 def opposition_register(rows: DataFrame, redirects: DataFrame, folder: str) -> LiveTable:
@@ -55,7 +55,7 @@ def documents(spark: SparkSession, streams: Extracts, settings: Settings, folder
 def loaded_files(spark: SparkSession, landing_dir: str, folder: str) -> LiveTable:
     """One table per extract with the records of the files that land, read back stacked."""
     prepare_landing(spark, landing_dir)
-    streams = {name: read_landed(spark.readStream, landing_dir, name) for name in EXTRACT_COLUMNS}
+    streams = {name: read_landed(watching(spark), landing_dir, name) for name in EXTRACT_COLUMNS}
 
     def stored(name: str) -> DataFrame:
         return spark.read.schema(streams[name].schema).parquet(f"{folder}/{name}")

@@ -13,10 +13,11 @@ from chartfold.layouts import ADDRESSES, ANSWERS
 from chartfold.operators.joins import measured
 from chartfold.plans.core.consolidation import Consolidation
 from chartfold.settings import SNAPSHOT, Settings
+from chartfold.sources.extracts import Extracts
 from chartfold.sources.tables import read_table
 from chartfold.streaming import extracts, feed
-from chartfold.streaming.replay import Replay, replay_files
-from chartfold.workspace import checkpoint, new_folder
+from chartfold.streaming.replay import Replay
+from chartfold.workspace import checkpoint
 
 _MESSAGES = "patient_updates"
 
@@ -28,18 +29,16 @@ def stream_patient_documents(
     settings: Settings = SNAPSHOT,
 ) -> DataFrame:
     """Keep every document current while all four extracts arrive as streams."""
-    replay = Replay(spark, tables_dir)
-    folder = output_dir or new_folder(spark, "live")
-    return replay.feed(extracts.documents(spark, replay.extracts(), settings, folder))
+    replay = Replay(spark, tables_dir, output_dir)
+    return replay.feed(extracts.documents(spark, Extracts(replay.stream), settings, replay.folder))
 
 
 def stream_extract_files(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load each CSV file that lands exactly once, and report the load per extract and day."""
-    landing_dir = new_folder(spark, "landing")
-    live = extracts.loaded_files(spark, landing_dir, output_dir or new_folder(spark, "live"))
-    records = replay_files(read_table(spark, tables_dir, "extract_files"), landing_dir, live)
+    replay = Replay(spark, tables_dir, output_dir)
+    records = replay.feed_files(extracts.loaded_files(spark, replay.landing_dir, replay.folder))
     return records.groupBy("extract_name", F.to_date("received_at").alias("received_day")).agg(
         F.count_distinct("file_id").alias("file_count"),
         F.count("*").alias("record_count"),
@@ -51,38 +50,35 @@ def stream_latest_opposition(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the register of objections current, so that a new one counts from the next batch."""
-    replay = Replay(spark, tables_dir)
+    replay = Replay(spark, tables_dir, output_dir)
     redirects = Consolidation.of_tables(spark, tables_dir).redirects
-    folder = output_dir or new_folder(spark, "live")
-    return replay.feed(extracts.opposition_register(replay.stream(ANSWERS), redirects, folder))
+    live = extracts.opposition_register(replay.stream(ANSWERS), redirects, replay.folder)
+    return replay.feed(live)
 
 
 def stream_address_intake(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a table of distinct clean addresses current, and quarantine the unusable rows."""
-    replay = Replay(spark, tables_dir)
+    replay = Replay(spark, tables_dir, output_dir)
     redirects = Consolidation.of_tables(spark, tables_dir).redirects
-    folder = output_dir or new_folder(spark, "live")
-    return replay.feed(extracts.address_book(replay.stream(ADDRESSES), redirects, folder))
+    return replay.feed(extracts.address_book(replay.stream(ADDRESSES), redirects, replay.folder))
 
 
 def stream_patient_updates(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each number's latest record, although messages repeat and come out of order."""
-    replay = Replay(spark, tables_dir)
-    folder = output_dir or new_folder(spark, "live")
-    return replay.feed(feed.record_states(replay.stream(_MESSAGES), folder))
+    replay = Replay(spark, tables_dir, output_dir)
+    return replay.feed(feed.record_states(replay.stream(_MESSAGES), replay.folder))
 
 
 def stream_feed_quality(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep hourly counts per site of all, late, unnumbered and badly dated change messages."""
-    replay = Replay(spark, tables_dir)
-    folder = output_dir or new_folder(spark, "live")
-    return replay.feed(feed.hourly_quality(replay.stream(_MESSAGES), folder))
+    replay = Replay(spark, tables_dir, output_dir)
+    return replay.feed(feed.hourly_quality(replay.stream(_MESSAGES), replay.folder))
 
 
 def stream_duplicate_alerts(
@@ -92,14 +88,14 @@ def stream_duplicate_alerts(
     settings: Settings = SNAPSHOT,
 ) -> DataFrame:
     """Raise an alert when a message registers a known patient under another number."""
-    replay = Replay(spark, tables_dir)
+    replay = Replay(spark, tables_dir, output_dir)
     run = Consolidation.of_tables(spark, tables_dir, settings)
     live = feed.duplicate_alerts(
         replay.stream(_MESSAGES),
         checkpoint(run.keyed_patients),
         measured(run.redirects),
         settings,
-        output_dir or new_folder(spark, "live"),
+        replay.folder,
     )
     return replay.feed(live)
 
@@ -108,6 +104,5 @@ def stream_overwrite_alerts(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert when an edit seems to have typed another person over a record."""
-    replay = Replay(spark, tables_dir)
-    folder = output_dir or new_folder(spark, "live")
-    return replay.feed(feed.overwrite_alerts(replay.stream(_MESSAGES), folder))
+    replay = Replay(spark, tables_dir, output_dir)
+    return replay.feed(feed.overwrite_alerts(replay.stream(_MESSAGES), replay.folder))

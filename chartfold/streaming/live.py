@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from chartfold.sinks.batches import DELETED, KeyedTable
 
@@ -63,6 +63,11 @@ class LiveTable:
                     query.stop()
 
 
+def watching(spark: SparkSession) -> DataStreamReader:
+    """A reader of new files. Unlike Spark's default, it skips none for being over a week old."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def _writer(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", f"{folder}/checkpoints/{name}")
 

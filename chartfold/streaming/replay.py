@@ -7,65 +7,64 @@ from pyspark.sql import functions as F
 
 from chartfold.layouts import TABLE_SCHEMAS
 from chartfold.sources.delivered_files import land_files
-from chartfold.sources.extracts import Extracts
 from chartfold.sources.tables import read_table
-from chartfold.streaming.live import LiveTable
+from chartfold.streaming.live import LiveTable, watching
 from chartfold.workspace import Folder, new_folder, run_together
 
-INSTALMENTS = 3
-
 
 class Replay:
-    """Turns tables into streams that arrive in instalments, in no particular order of rows."""
+    """Turns tables into streams that arrive in instalments, in no particular order of rows.
+
+    The instalments are kept in the live table's `folder`. So a replay that is started again
+    goes on where it stopped, and sends no row twice.
+    """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, instalments: int = INSTALMENTS):
+    def __init__(
+        self, spark: SparkSession, tables_dir: str, folder: str | None = None, instalments: int = 3
+    ):
+        self.folder = folder or new_folder(spark, "live")
+        self.landing_dir = f"{self.folder}/replay/landing"
         self._spark = spark
         self._tables_dir = tables_dir
         self._instalments = instalments
-        self._folder = Folder(spark, new_folder(spark, "replay"))
+        self._files = Folder(spark, f"{self.folder}/replay")
         self._tables: list[str] = []
 
     def stream(self, table: str) -> DataFrame:
         """The table as a stream with its declared schema. Nothing arrives before `feed`."""
         self._tables.append(table)
-        self._folder.make(f"watched/{table}")
-        return self._spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(
-            f"{self._folder.uri}/watched/{table}", recursiveFileLookup=True
-        )
-
-    def extracts(self) -> Extracts:
-        """The four extracts as streams."""
-        return Extracts(self.stream)
+        self._files.make(f"watched/{table}")
+        reader = watching(self._spark).schema(TABLE_SCHEMAS[table])
+        return reader.parquet(f"{self._files.uri}/watched/{table}", recursiveFileLookup=True)
 
     def feed(self, live: LiveTable) -> DataFrame:
         """Release each instalment and restart the queries on it. Returns the final table."""
-        run_together(self._spark, [partial(self._split, table) for table in self._tables])
+        unsplit = [name for name in self._tables if not self._files.holds(f"held/{name}/_SPLIT")]
+        run_together(self._spark, [partial(self._split, table) for table in unsplit])
         for number in range(self._instalments):
             for table in self._tables:
-                waiting = f"waiting/{table}/instalment={number}"
-                if self._folder.holds(waiting):
-                    self._folder.move(waiting, f"watched/{table}/{number}")
+                held = f"held/{table}/instalment={number}"
+                if self._files.holds(held):
+                    self._files.move(held, f"watched/{table}/{number}")
             live.catch_up()
         return live.read()
 
+    def feed_files(self, live: LiveTable) -> DataFrame:
+        """Like `feed` for the delivered files, which reach `landing_dir` in order of receipt."""
+        files = waiting = read_table(self._spark, self._tables_dir, "extract_files")
+        second = (F.col("received_at") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long")
+        shares = [(number + 1) / self._instalments for number in range(self._instalments)]
+        for until in files.agg(F.percentile_approx(second, shares)).first()[0] or [0]:
+            land_files(waiting.where(second <= until), self.landing_dir)
+            live.catch_up()
+            waiting = files.where(second > until)
+        return live.read()
+
     def _split(self, table: str) -> None:
         """Deal all rows out to the instalments in turn."""
         rows = read_table(self._spark, self._tables_dir, table)
         instalment = F.monotonically_increasing_id() % self._instalments
         rows.withColumn("instalment", instalment).write.parquet(
-            f"{self._folder.uri}/waiting/{table}", partitionBy="instalment"
+            f"{self._files.uri}/held/{table}", mode="overwrite", partitionBy="instalment"
         )
-
-
-def replay_files(
-    files: DataFrame, landing_dir: str, live: LiveTable, instalments: int = INSTALMENTS
-) -> DataFrame:
-    """Land delivered files in the order of receipt, restarting the queries on each instalment."""
-    second = (F.col("received_at") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long")
-    shares = [(number + 1) / instalments for number in range(instalments)]
-    waiting = files
-    for limit in files.agg(F.percentile_approx(second, shares)).first()[0] or [0]:
-        land_files(waiting.where(second <= limit), landing_dir)
-        live.catch_up()
-        waiting = files.where(second > limit)
-    return live.read()
+        self._files.touch(f"held/{table}/_SPLIT")

@@ -1,5 +1,6 @@
 """Live tables under late rows, repeats and failures. All persons are made up for the tests."""
 
+import os
 import uuid
 from collections import defaultdict
 from datetime import date, datetime, timedelta
@@ -19,6 +20,7 @@ from tests.support import (
     sql_documents,
     tuples,
     write_rows,
+    write_tables,
 )
 
 REDIRECT = "ipp string, canonical_ipp string"
@@ -165,6 +167,23 @@ def test_documents_are_right_after_every_batch(spark, inbox, tmp_path):
         assert_same_rows(tuples(live.read()), sql_documents(tmp_path / "plain", so_far).items())
 
 
+def test_a_replay_that_runs_again_counts_nothing_twice(spark, tmp_path):
+    folder = write_tables(tmp_path, opposition_recherche=[("1", "O")] * 4)
+    for _ in range(2):
+        register = jobs.stream_latest_opposition(spark, folder, f"{tmp_path}/live")
+        assert tuples(register) == [("1", True, None, 4)]
+
+
+def test_a_file_written_long_ago_is_loaded_when_it_lands(spark, tmp_path):
+    live = extracts.loaded_files(spark, f"{tmp_path}/landing", f"{tmp_path}/live")
+    for number, written in enumerate([NOON, NOON - timedelta(400)]):
+        file = tmp_path / "landing" / "patients" / f"{number}.csv"
+        file.write_text(f"ipp\n{number}\n")
+        os.utime(file, (written.timestamp(),) * 2)
+        live.catch_up()
+    assert_same_rows(tuples(live.read().select("ipp")), [("0",), ("1",)])
+
+
 def test_landed_files_are_loaded_exactly_once(spark, tables, tables_dir, tmp_path):
     days = {file_id: received.date() for file_id, _, received, _ in tables["extract_files"]}
     records = list(delivered_records(tables["extract_files"]))
