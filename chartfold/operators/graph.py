@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.operators.joins import lookup
-from chartfold.workspace import checkpoint_with_total
+from chartfold.workspace import as_table, checkpoint_with_total
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     )
     open_before = None
     while True:
-        paths, open_now = checkpoint_with_total(_doubled(paths), F.col("open"))
+        paths, open_now = checkpoint_with_total(_doubled(paths), F.col("open"), save=as_table)
         ended = paths.where("NOT open").select(
             "node", F.col("target").alias("root"), "hops", F.lit(False).alias("on_cycle")
         )
@@ -97,7 +97,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     Each pass hangs every node on its smallest neighbour and shrinks the resulting trees to their
     roots. The graph at least halves in two passes, and no task ever holds a neighbourhood.
     """
-    edges, remaining = checkpoint_with_total(_distinct_edges(pairs))
+    edges, remaining = checkpoint_with_total(_distinct_edges(pairs), save=as_table)
     labels = edges.toDF("node", "root").limit(0)
     contractions = []
     while remaining:
@@ -105,7 +105,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         roots = follow_links(hooks).select("node", "root")
         contractions.append(roots)
         shrunk = _relabelled(_relabelled(edges, "node", roots), "target", roots)
-        edges, remaining = checkpoint_with_total(_distinct_edges(shrunk))
+        edges, remaining = checkpoint_with_total(_distinct_edges(shrunk), save=as_table)
     for roots in contractions:
         labels = _relabelled(labels, "root", roots).unionByName(roots)
     return labels

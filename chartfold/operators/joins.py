@@ -47,7 +47,7 @@ def _checkpoint_with_size(table: DataFrame) -> tuple[DataFrame, int]:
 
 
 def measured(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Checkpoint a flat table, and mark it for broadcast only if its measured size allows.
+    """Checkpoint a table, and mark it for broadcast only if its measured size allows.
 
     Knowing the size before a join is planned saves the other side its shuffle altogether. A
     larger table is left to an ordinary shuffled join.

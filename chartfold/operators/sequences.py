@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartfold.functions.ranking import Ranking, sort_key, sort_order
-from chartfold.operators.joins import lookup
-from chartfold.workspace import checkpoint, checkpoint_with_total
+from chartfold.operators.joins import lookup, measured
+from chartfold.workspace import checkpoint
 
 # A group with more rows than this is not left to one task.
 HOT_ROWS = 20_000
 
-# At most this many groups are sliced. Any other holds under a ten-thousandth of the rows.
-_MOST_HOT_GROUPS = 10_000
-
 
 def in_sequence(
     rows: DataFrame,
@@ -32,13 +29,11 @@ def in_sequence(
     ranking, which are numbered apart and then stitched together.
     """
     rows = checkpoint(rows).withColumn("_carried", F.struct(*(carry or keys)))
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > hot_rows)
-    largest = sizes.orderBy(F.desc("count")).limit(_MOST_HOT_GROUPS).drop("count")
-    hot_keys, hot_count = checkpoint_with_total(largest)
-    if not hot_count:
+    hot_keys = measured(rows.groupBy(*keys).count().where(F.col("count") > hot_rows).drop("count"))
+    if hot_keys.isEmpty():
         return _numbered(rows, keys, ranking)
-    ordinary = lookup(rows, F.broadcast(hot_keys), keys, "left_anti")
-    hot = lookup(rows, F.broadcast(hot_keys), keys, "left_semi")
+    ordinary = lookup(rows, hot_keys, keys, "left_anti")
+    hot = lookup(rows, hot_keys, keys, "left_semi")
     return _numbered(ordinary, keys, ranking).unionByName(_numbered_in_slices(hot, keys, ranking))
 
 
@@ -79,8 +74,7 @@ def _numbered_in_slices(rows: DataFrame, keys: Sequence[str], ranking: Ranking)
             ).alias("_seam"),
         )
     )
-    # There is at most one seam per hot group plus one per partition.
-    stitched = lookup(_numbered(sliced, piece, ranking), F.broadcast(seams), piece)
+    stitched = lookup(_numbered(sliced, piece, ranking), measured(seams), piece)
     return stitched.withColumns(
         {
             "position": F.col("position") + F.col("_seam.rows_before"),

@@ -41,7 +41,9 @@ def read_extract_files(
     landing_dir = _land(spark, tables_dir)
 
     def load(name: str) -> DataFrame:
-        return store_table(read_landed(spark.read, landing_dir, name), f"{output_dir}/{name}")
+        # Deliveries come in all sizes, but the table's files should not.
+        records = read_landed(spark.read, landing_dir, name).hint("rebalance")
+        return store_table(records, f"{output_dir}/{name}")
 
     tables = Extracts(load).opened(spark)
     return tables.union_of(

@@ -9,6 +9,7 @@ from chartfold.operators.joins import lookup
 from chartfold.operators.sequences import in_sequence
 from chartfold.plans.core.consolidation import PERSON
 from chartfold.plans.core.records import record_ranking, survivorship_rules
+from chartfold.workspace import checkpoint
 
 
 def conflicts(records: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def contest_results(records: DataFrame) -> DataFrame:
     """Rank the different records of each person who has several, and say why each one lost."""
     rules = survivorship_rules()
     standing = F.struct(*(rule.value.alias(name) for name, rule in rules.items()))
-    contenders = (
+    contenders = checkpoint(
         records.dropna(subset=PERSON).groupBy(*records.columns).agg(F.count("*").alias("copies"))
     )
     contests = (

@@ -14,7 +14,6 @@ from chartfold.operators.joins import measured
 from chartfold.plans.core.consolidation import Consolidation
 from chartfold.settings import SNAPSHOT, Settings
 from chartfold.sources.extracts import Extracts
-from chartfold.sources.tables import read_table
 from chartfold.streaming import extracts, feed
 from chartfold.streaming.replay import Replay
 from chartfold.workspace import checkpoint

@@ -40,11 +40,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_with_total(rows: DataFrame, amount: Column | None = None) -> tuple[DataFrame, int]:
-    """Checkpoint `rows` and add up `amount` (by default, one per row) in the same pass."""
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, through a Parquet table, for the state of a loop.
+
+    A checkpoint inherits the size estimate of its plan, which a self-join squares. Twenty passes
+    on, planning spends minutes multiplying such numbers. A table starts from its true size.
+    """
+    path = new_folder(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint_with_total(
+    rows: DataFrame,
+    amount: Column | None = None,
+    save: Callable[[DataFrame], DataFrame] = checkpoint,
+) -> tuple[DataFrame, int]:
+    """Save `rows` and add up `amount` (by default, one per row) in the same pass."""
     total = Observation()
     summed = F.sum(F.lit(1) if amount is None else amount.cast("long"))
-    saved = checkpoint(rows.observe(total, summed.alias("total")))
+    saved = save(rows.observe(total, summed.alias("total")))
     return saved, total.get.get("total") or 0
 
 

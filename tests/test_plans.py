@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from chartfold.operators.graph import follow_links
 from chartfold.operators.joins import lookup, measured, stream_lookup
 from chartfold.plans.core.consolidation import Consolidation
 from chartfold.plans.core.jobs import patient_documents
@@ -45,6 +46,12 @@ def test_a_narrowed_run_picks_rows_before_it_cleans_them(spark, tables_dir):
     assert "regexp_replace" in above and "regexp_replace" not in below
 
 
+def test_size_estimates_do_not_grow_from_pass_to_pass(spark, capsys):
+    follow_links(spark.range(40).selectExpr("id AS node", "id + 1 AS target")).explain("cost")
+    sizes = re.findall(r"sizeInBytes=(\S+ \w+)", capsys.readouterr().out)
+    assert sizes and all(re.fullmatch(r"[0-9.]+ (B|KiB)", size) for size in sizes)
+
+
 def test_the_hot_key_of_a_lookup_is_split_even_beside_aggregations(skewed, configure):
     configure(NO_BROADCAST)
     configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1"})

@@ -11,10 +11,15 @@ from tests.brute_force import folded
 from tests.support import assert_same_rows, sql_rows, table_rows, tuples
 
 
-def test_distinct_values_are_within_five_percent(spark, data_dir):
-    tables_dir = str(data_dir / "sf0.1")
-    found = {row[:2]: row[2:] for row in tuples(jobs.approx_distinct_values(spark, tables_dir))}
-    exact = sql_rows("column_quality_report", tables_dir)
+@pytest.fixture(params=["awkward", "large"])
+def folder(request, tables_dir, data_dir):
+    """Small tables with awkward rows, and tables with more values than a sketch has room for."""
+    return tables_dir if request.param == "awkward" else str(data_dir / "sf0.1")
+
+
+def test_distinct_values_are_within_five_percent(spark, folder):
+    found = {row[:2]: row[2:] for row in tuples(jobs.approx_distinct_values(spark, folder))}
+    exact = sql_rows("column_quality_report", folder)
     assert len(found) == len(exact) == 23
     for column in exact:
         values, estimate = found[column["table_name"], column["column_name"]]
@@ -22,10 +27,9 @@ def test_distinct_values_are_within_five_percent(spark, data_dir):
         assert estimate == pytest.approx(column["distinct_count"], rel=0.05, abs=2)
 
 
-def test_frequent_values_are_found_and_rare_ones_are_not(spark, data_dir):
-    tables_dir = str(data_dir / "sf0.1")
-    found = tuples(jobs.approx_frequent_values(spark, tables_dir))
-    addresses, patients = (table_rows(tables_dir, name) for name in ("adresses", "patients"))
+def test_frequent_values_are_found_and_rare_ones_are_not(spark, folder):
+    found = tuples(jobs.approx_frequent_values(spark, folder))
+    addresses, patients = (table_rows(folder, name) for name in ("adresses", "patients"))
     for column, rows, index in [
         ("ipp", addresses, 0),
         ("code_postal", addresses, 2),
