@@ -5,26 +5,18 @@ from pyspark.sql import functions as F
 
 from chartfold.layouts import EXTRACT_COLUMNS
 from chartfold.operators.joins import lookup
-from chartfold.sources.delivered_files import known_files, split_cells, split_files
+from chartfold.sources.delivered_files import each_record, known_files, split_files
 
 
 def ragged_records(files: DataFrame) -> DataFrame:
     """The records with fewer (`short`) or more (`long`) cells than their file's header."""
-    records = split_files(known_files(files)).select(
+    sized = split_files(known_files(files)).select(
         "file_id", "extract_name", F.size("header").alias("header_cells"), "records"
     )
-    cell_count = F.size(split_cells("record"))
-    return (
-        records.select("*", F.posexplode_outer("records").alias("index", "record"))
-        .where(F.isnotnull("record") & (cell_count != F.col("header_cells")))
-        .select(
-            "file_id",
-            "extract_name",
-            (F.col("index") + 1).alias("record_no"),
-            F.when(cell_count < F.col("header_cells"), "short").otherwise("long").alias("fault"),
-            "record",
-        )
-    )
+    surplus = F.size("cells") - F.col("header_cells")
+    fault = F.when(surplus < 0, "short").otherwise("long").alias("fault")
+    ragged = each_record(sized).where(surplus != 0)
+    return ragged.select("file_id", "extract_name", "record_no", fault, "record")
 
 
 def audit_files(files: DataFrame, ragged: DataFrame) -> DataFrame:

@@ -2,8 +2,7 @@
 
 Spark's CSV reader applies the first file's header to all files. Delivered files each have their
 own columns and line ends, so each is read as one text and split by its own header, inside the
-JVM. Files are spread over tasks, and one file must fit one value (2 GB); bulk extracts belong in
-`csv_extracts`.
+JVM. One file must therefore fit one value (2 GB); bulk extracts belong in `csv_extracts`.
 """
 
 from collections.abc import Sequence
@@ -14,6 +13,7 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from chartfold.layouts import EXTRACT_COLUMNS
+from chartfold.operators.columns import computed_once
 from chartfold.sources.extracts import Extracts
 from chartfold.workspace import Folder
 
@@ -61,6 +61,21 @@ def split_files(files: DataFrame) -> DataFrame:
     )
 
 
+def each_record(files: DataFrame) -> DataFrame:
+    """Replace the `records` of split files by one row each: `record_no`, `record` and `cells`.
+
+    The records are shared out evenly before their cells are read. So one huge file does not keep
+    the costly work in one task, and many tiny files do not become many tiny outputs.
+    """
+    records = (
+        files.select("*", F.posexplode_outer("records").alias("record_no", "record"))
+        .drop("records")
+        .where(F.isnotnull("record"))
+        .withColumn("record_no", F.col("record_no") + 1)
+    )
+    return computed_once(records.hint("rebalance"), cells=split_cells("record"))
+
+
 def parse_files(files: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """One row per record in `csv_text`: the file's other columns, then the `wanted` ones.
 
@@ -69,12 +84,9 @@ def parse_files(files: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """
     kept = [name for name in files.columns if name != "csv_text"]
     places = F.transform(F.lit(list(wanted)), lambda name: F.array_position("header", name) - 1)
-    return (
-        split_files(files)
-        .withColumn("places", places.cast("array<int>"))
-        .select(*kept, "places", F.explode(F.transform("records", split_cells)).alias("cells"))
-        .selectExpr(*kept, *(f"get(cells, places[{i}]) AS {name}" for i, name in enumerate(wanted)))
-    )
+    placed = split_files(files).select(*kept, places.cast("array<int>").alias("places"), "records")
+    cells = (f"get(cells, places[{index}]) AS {name}" for index, name in enumerate(wanted))
+    return each_record(placed).selectExpr(*kept, *cells)
 
 
 def delivered_rows(files: DataFrame, extracts: Sequence[str] = tuple(EXTRACT_COLUMNS)) -> DataFrame:
