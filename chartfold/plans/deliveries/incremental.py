@@ -15,7 +15,7 @@ from chartfold.plans.deliveries.rebuilding import (
     scope_of,
 )
 from chartfold.settings import Settings
-from chartfold.sinks.batches import DELETED, BatchLog, KeyedTable
+from chartfold.sinks.batches import DELETED, GrowingTable, KeyedTable
 from chartfold.sources.delivered_files import delivered_rows
 from chartfold.sources.extracts import Extracts
 from chartfold.workspace import checkpoint, checkpoint_with_total
@@ -58,13 +58,14 @@ class DocumentStore:
     """Stored documents that equal, after every batch, a full build over all rows so far.
 
     The store keeps each batch's `contenders` too, since a retirement can move a row of any age.
-    So every row is cleaned once, when it arrives.
+    So every row is cleaned once, when it arrives. Untouched documents are not looked at again,
+    so a store must always be opened with the same settings.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings):
         self._settings = settings
-        self._rows = BatchLog(spark, f"{path}/rows", CLEAN_ROW, partition_by=["extract_name"])
-        self._files = BatchLog(spark, f"{path}/applied_files", "file_id bigint")
+        self._rows = GrowingTable(spark, f"{path}/rows", CLEAN_ROW, ["extract_name"], contenders)
+        self._files = GrowingTable(spark, f"{path}/applied_files", "file_id bigint")
         self._documents = KeyedTable(spark, f"{path}/documents", _DOCUMENT, PERSON)
 
     def documents(self) -> DataFrame:
@@ -77,10 +78,10 @@ class DocumentStore:
 
     def apply(self, batch_id: int, stacked_rows: DataFrame) -> None:
         """Add a batch of clean rows, then insert, replace and delete the documents they affect."""
-        self._rows.write(batch_id, contenders(stacked_rows))
+        arrivals = self._rows.append(batch_id, contenders(stacked_rows))
         rows = self._rows.read(before=batch_id + 1)
-        if self._rows.batch_ids(before=batch_id):
-            scope = scope_of(self._rows.read_batches([batch_id]), rows)
+        if self._documents.last_batch(before=batch_id) is not None:
+            scope = scope_of(arrivals, rows)
             changes = with_json(rebuilt(scope, filed_under(scope, rows), self._settings))
             self._documents.merge(batch_id, changes.withColumn(DELETED, F.isnull("patient")))
         else:
@@ -89,9 +90,9 @@ class DocumentStore:
 
     def start(self, snapshot: Extracts) -> None:
         """Fill a new store from raw extracts. A store that has been started is left as it is."""
-        if not self._files.batch_ids():
+        if self._files.last_batch() is None:
             self.apply(0, cleaned(snapshot).stacked())
-            self._files.write(0, self.applied_files())
+            self._files.append(0, self.applied_files())
 
     def deliver(self, files: DataFrame) -> int:
         """Merge those of the files that the store lacks as one batch, and return their number.
@@ -100,7 +101,8 @@ class DocumentStore:
         """
         pending, count = checkpoint_with_total(files.join(self.applied_files(), "file_id", "anti"))
         if count:
-            batch_id = max(self._files.batch_ids(), default=-1) + 1
+            last = self._files.last_batch()
+            batch_id = 0 if last is None else last + 1
             self.apply(batch_id, clean_stacked(delivered_rows(pending)))
-            self._files.write(batch_id, pending)
+            self._files.append(batch_id, pending)
         return count

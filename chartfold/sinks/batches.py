@@ -3,9 +3,13 @@
 A batch is one folder, named for its id, and counts only once Spark has marked it complete. Writing
 a batch again replaces it, so a job that repeats its last batch after a stop neither loses nor
 doubles rows. A table takes one writer at a time.
+
+Every so many batches a table writes a snapshot of itself, so that a reader opens only a few
+folders however long a stream has run. Once a later batch is complete, the folders older than a
+snapshot may be archived.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +25,7 @@ DELETED = "_deleted"
 
 
 class BatchLog:
-    """A table to which each batch adds rows."""
+    """A folder of batches, with a schema given as DDL."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
@@ -47,11 +51,7 @@ class BatchLog:
             .parquet(self._path(batch_id), mode="overwrite", partitionBy=self._partition_by)
         )
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all complete batches, optionally only of those before an id."""
-        return self.read_batches(self.batch_ids(before)).drop("batch")
-
-    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
+    def read(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows of some batches, with their id in the column `batch`."""
         reader = self._spark.read.schema(self._stored_schema)
         paths = [self._path(batch_id) for batch_id in batch_ids]
@@ -63,12 +63,71 @@ class BatchLog:
         return f"{self._folder.uri}/batch={batch_id}"
 
 
-class KeyedTable:
+class _SnapshottedTable:
+    """A snapshot, and the batches that came after it."""
+
+    def __init__(self, snapshots: BatchLog, changes: BatchLog, snapshot_every: int):
+        self._snapshots = snapshots
+        self._changes = changes
+        self._snapshot_every = snapshot_every
+
+    def last_batch(self, before: int | None = None) -> int | None:
+        """The id of the newest complete batch, optionally before an id. None if there is none."""
+        snapshot, later = self._layers(before)
+        return max(snapshot + later, default=None)
+
+    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The last snapshot's id, in a list that is empty if there is none, and later batches."""
+        snapshot = self._snapshots.batch_ids(before)[-1:]
+        covered = max(snapshot, default=-1)
+        return snapshot, [number for number in self._changes.batch_ids(before) if number > covered]
+
+    def _snapshot_due(self, batch_id: int) -> bool:
+        _, later = self._layers(before=batch_id)
+        return len(later) + 1 >= self._snapshot_every
+
+
+class GrowingTable(_SnapshottedTable):
+    """A table to which each batch adds rows. A snapshot keeps what `condense` leaves of them."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        snapshot_every: int = 64,
+    ):
+        super().__init__(
+            BatchLog(spark, f"{path}/snapshots", schema, partition_by),
+            BatchLog(spark, f"{path}/changes", schema, partition_by),
+            snapshot_every,
+        )
+        self._condense = condense
+
+    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Add the rows of a batch, and return them as stored."""
+        self._changes.write(batch_id, rows)
+        added = self._changes.read([batch_id]).drop("batch")
+        if self._snapshot_due(batch_id):
+            everything = self.read(before=batch_id).unionByName(added)
+            self._snapshots.write(batch_id, self._condense(everything))
+        return added
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a batch."""
+        snapshot, later = self._layers(before)
+        rows = self._changes.read(later)
+        if snapshot:
+            rows = rows.unionByName(self._snapshots.read(snapshot))
+        return rows.drop("batch")
+
+
+class KeyedTable(_SnapshottedTable):
     """A table with one row per key, in which each batch inserts, replaces and deletes rows.
 
-    A batch writes only its changes, and readers lay them over the last snapshot. The first batch
-    and every `snapshot_every`-th write a whole snapshot instead, which keeps reading cheap. Once
-    a later batch is complete, folders older than that snapshot may be archived.
+    Between snapshots a batch writes only its changes, which readers lay over the last snapshot.
     """
 
     def __init__(
@@ -79,19 +138,20 @@ class KeyedTable:
         keys: Sequence[str],
         snapshot_every: int = 16,
     ):
+        super().__init__(
+            BatchLog(spark, f"{path}/snapshots", schema),
+            BatchLog(spark, f"{path}/changes", f"{schema}, {DELETED} boolean"),
+            snapshot_every,
+        )
         self._keys = keys
-        self._snapshot_every = snapshot_every
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
-        self._changes = BatchLog(spark, f"{path}/changes", f"{schema}, {DELETED} boolean")
 
     def merge(self, batch_id: int, changes: DataFrame) -> None:
         """Apply at most one change per key: the key's new row, or a row marked `DELETED`."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        snapshot, later = self._layers(before=batch_id)
-        if not snapshot:
+        if self.last_batch(before=batch_id) is None:
             self._snapshots.write(batch_id, changes.where(~F.col(DELETED)))
-        elif len(later) + 1 >= self._snapshot_every:
+        elif self._snapshot_due(batch_id):
             rows = self._overlaid(self.read(before=batch_id), checkpoint(changes))
             self._snapshots.write(batch_id, rows)
         else:
@@ -100,21 +160,14 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch."""
         snapshot, later = self._layers(before)
-        rows = self._snapshots.read_batches(snapshot).drop("batch")
+        rows = self._snapshots.read(snapshot).drop("batch")
         if not later:
             return rows
-        changes = self._changes.read_batches(later)
+        changes = self._changes.read(later)
         if len(later) > 1:
             changes = pick_first(changes, self._keys, [greatest("batch")])
         return self._overlaid(rows, changes)
 
-    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The last snapshot's id, in a list that is empty if there is none, and later batches."""
-        snapshot = self._snapshots.batch_ids(before)[-1:]
-        if not snapshot:
-            return [], []
-        return snapshot, [n for n in self._changes.batch_ids(before) if n > snapshot[0]]
-
     def _overlaid(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = lookup(rows, changes.select(*self._keys), self._keys, "left_anti")
         return untouched.unionByName(changes.where(~F.col(DELETED)).select(*rows.columns))

@@ -1,0 +1,69 @@
+"""Reading a large CSV file in parallel although its quoted cells may hold line breaks.
+
+Spark gives such a file to one task, since a task that starts in the middle cannot know whether it
+stands inside quotes. But that depends only on whether an odd number of quotes came before, which
+is a running sum over the file's lines.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from chartfold.functions.ranking import ordered_list, smallest
+from chartfold.operators.joins import lookup, measured
+from chartfold.workspace import checkpoint, checkpoint_with_total
+
+_CELL = r'(?:"(?:[^"]++|"")*+"|[^",\r]*+)'
+_WELL_QUOTED = rf"\A{_CELL}(?:,{_CELL})*+\r?\z"
+
+_SPLIT = ["file", "offset"]
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line, with the `flips` between inside and outside quotes up to its end."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = checkpoint(
+        spark.read.text(path, lineSep="\n").select(
+            "value",
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("offset"),
+            F.monotonically_increasing_id().alias("line_no"),
+            (quotes % 2).alias("flip"),
+        )
+    )
+    over_splits = F.sum("own").over(Window.partitionBy("file").orderBy("offset"))
+    splits = (
+        lines.groupBy(*_SPLIT)
+        .agg(F.sum("flip").alias("own"), F.min("line_no").alias("first_line"))
+        .withColumn("earlier", over_splits - F.col("own"))
+    )
+    in_split = F.sum("flip").over(Window.partitionBy(*_SPLIT).orderBy("line_no"))
+    return lookup(lines, measured(splits), _SPLIT).withColumn("flips", F.col("earlier") + in_split)
+
+
+def whole_records(spark: SparkSession, path: str) -> DataFrame | None:
+    """The text of each `record` after the header of the files in `path`.
+
+    None if a stray quote or carriage return would mislead the count, or the files do not begin
+    with the same one-line header. Only a reader that starts at the beginning can tell then.
+    """
+    starts_inside, ends_inside = F.expr("(flips - flip) % 2 = 1"), F.expr("flips % 2 = 1")
+    closed = F.concat_ws("", F.when(starts_inside, '"'), "value", F.when(ends_inside, '"'))
+    is_header = F.expr("offset = 0 AND line_no = first_line")
+    is_empty = F.col("value").isin("", "\r")
+    misleading = ~closed.rlike(_WELL_QUOTED) | (is_header & (ends_inside | is_empty))
+    lines, faults = checkpoint_with_total(_lines(spark, path), misleading)
+    headers = lines.where(is_header).select("value").distinct().take(2)
+    if faults or len(headers) != 1:
+        return None
+
+    # As in Spark's reader, the file's own line end counts as a plain line break inside a cell.
+    if headers[0].value.endswith("\r"):
+        lines = lines.withColumn("value", F.regexp_replace("value", r"\r\z", ""))
+    pieces = ordered_list(F.col("value"), [smallest("offset"), smallest("line_no")])
+    rejoined = (
+        lines.where(starts_inside | ends_inside)
+        .groupBy("file", F.expr("(flips + 1) DIV 2"))
+        .agg(F.array_join(pieces, "\n").alias("record"))
+    )
+    unbroken = lines.where(~(starts_inside | ends_inside | is_header | is_empty))
+    return rejoined.select("record").union(unbroken.select("value"))

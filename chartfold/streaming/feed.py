@@ -21,7 +21,7 @@ from chartfold.plans.deliveries.messages import (
     oldest_first,
 )
 from chartfold.settings import Settings
-from chartfold.sinks.batches import DELETED, BatchLog, KeyedTable
+from chartfold.sinks.batches import DELETED, GrowingTable, KeyedTable
 from chartfold.streaming.live import LiveTable, batch_by_batch, upserting
 from chartfold.workspace import checkpoint
 
@@ -98,12 +98,12 @@ def duplicate_alerts(
 ) -> LiveTable:
     """One alert per message that gives a number the identity of another known patient."""
     spark = messages.sparkSession
-    alerts = BatchLog(spark, f"{folder}/alerts", _DUPLICATE_ALERT)
+    alerts = GrowingTable(spark, f"{folder}/alerts", _DUPLICATE_ALERT)
 
     def apply(batch_id: int, batch: DataFrame) -> None:
         claims = measured(with_canonical(batch.distinct(), redirects))
         found = matches_elsewhere(claims, keyed_patients)
-        alerts.write(batch_id, found.join(alerts.read(before=batch_id), "update_id", "anti"))
+        alerts.append(batch_id, found.join(alerts.read(before=batch_id), "update_id", "anti"))
 
     keyed = with_match_key(_upserts(messages), settings.unknown_birth_date)
     writer = batch_by_batch(keyed.select("update_id", "ipp", *MATCH_KEY), folder, "alerts", apply)
@@ -145,12 +145,12 @@ def overwrite_alerts(messages: DataFrame, folder: str) -> LiveTable:
     """
     spark = messages.sparkSession
     upserts = _upserts(messages).select("ipp", *EDIT_ORDER, "family_name", "birth_date")
-    edits = BatchLog(spark, f"{folder}/edits", upserts.schema.toDDL())
+    edits = GrowingTable(spark, f"{folder}/edits", upserts.schema.toDDL())
     alerts = KeyedTable(spark, f"{folder}/alerts", _OVERWRITE_ALERT, ["update_id"])
 
     def apply(batch_id: int, batch: DataFrame) -> None:
         arrived = measured(batch)
-        edits.write(batch_id, arrived)
+        edits.append(batch_id, arrived)
         alerts.merge(batch_id, overwrite_changes(edits.read(before=batch_id), arrived))
 
     return LiveTable(spark, [batch_by_batch(upserts, folder, "alerts", apply)], alerts.read)

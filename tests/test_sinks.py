@@ -3,9 +3,10 @@
 import random
 from pathlib import Path
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartfold.sinks.batches import DELETED, BatchLog, KeyedTable
+from chartfold.sinks.batches import DELETED, GrowingTable, KeyedTable
 from chartfold.sinks.tables import store_sorted_out
 from tests.support import assert_same_rows, frame, tuples
 
@@ -13,14 +14,23 @@ ROW = "key string, value int"
 
 
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path), ROW)
-    assert tuples(log.read()) == []
+    table = GrowingTable(spark, str(tmp_path), ROW)
+    assert tuples(table.read()) == []
     for batch_id, value in [(0, 1), (10, 2), (10, 3), (11, 4)]:
-        log.write(batch_id, frame(spark, [("a", value)], ROW))
-    Path(tmp_path, "batch=11", "_SUCCESS").unlink()
-    assert log.batch_ids() == [0, 10]
-    assert_same_rows(tuples(log.read()), [("a", 1), ("a", 3)])
-    assert tuples(log.read(before=10)) == [("a", 1)]
+        table.append(batch_id, frame(spark, [("a", value)], ROW))
+    Path(tmp_path, "changes", "batch=11", "_SUCCESS").unlink()
+    assert table.last_batch() == 10
+    assert_same_rows(tuples(table.read()), [("a", 1), ("a", 3)])
+    assert tuples(table.read(before=10)) == [("a", 1)]
+
+
+def test_a_growing_table_is_read_from_its_condensed_snapshot(spark, tmp_path):
+    table = GrowingTable(spark, str(tmp_path), ROW, ["key"], DataFrame.distinct, snapshot_every=2)
+    for batch_id, value in [(0, 1), (1, 1), (2, 1), (3, 9), (3, 2), (4, 3)]:
+        table.append(batch_id, frame(spark, [("a", value)], ROW))
+    assert_same_rows(tuples(table.read().select("key", "value")), [("a", 1), ("a", 2), ("a", 3)])
+    assert_same_rows(tuples(table.read(before=4).select("key", "value")), [("a", 1), ("a", 2)])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
 def test_a_keyed_table_follows_its_changes_across_snapshots(spark, tmp_path):

@@ -13,11 +13,16 @@ from chartfold.layouts import EXTRACT_COLUMNS
 from chartfold.sources.csv_extracts import csv_extracts, scan_csv, write_csv_extracts
 from chartfold.sources.delivered_files import land_files, parse_files, read_landed
 from chartfold.sources.tables import read_table, table_extracts
-from tests.support import assert_same_rows, frame, table_rows, tuples
+from tests.support import assert_same_rows, dicts, final_plan, frame, table_rows, tuples
 
 RECEIVED = datetime(2026, 1, 2, 3, 4, 5)
 
 
+def awkward_cell(chance):
+    pieces = ["a", "é", " ", ",", '"', '""', "\\", "\n", "\r\n", "\t", "#", "\U0001f600"]
+    return "".join(chance.choices(pieces, k=chance.randrange(4)))
+
+
 def test_every_value_survives_the_way_through_csv(spark, tables, tables_dir, tmp_path):
     write_csv_extracts(spark, table_extracts(spark, tables_dir), str(tmp_path))
     for name, rows in csv_extracts(spark, str(tmp_path)).items():
@@ -39,6 +44,26 @@ def test_parts_with_different_headers_are_refused(spark, tmp_path):
         tuples(scan_csv(spark, str(tmp_path)))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_reads_the_same_in_many_tasks_as_in_one(spark, tmp_path, configure, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    chance = random.Random(9)
+    records = [[awkward_cell(chance) for _ in range(chance.randrange(6))] for _ in range(400)]
+    records.insert(200, ["a cell across several splits" + " and\n" * 300])
+    for part in "12":
+        with open(tmp_path / f"{part}.csv", "w", encoding="utf-8-sig", newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows([["x", "y z", "é", ""], *records])
+    split = scan_csv(spark, str(tmp_path), large_bytes=1000)
+    assert "from_csv" in final_plan(split)
+    assert_same_rows(dicts(split), dicts(scan_csv(spark, str(tmp_path))))
+
+
+def test_a_large_file_with_a_stray_quote_is_read_from_its_start(spark, tmp_path):
+    (tmp_path / "1.csv").write_text('x,y\n5" disc,1\nb,2\n7" disc,3\n')
+    rows = scan_csv(spark, str(tmp_path), large_bytes=0)
+    assert tuples(rows) == [('5" disc', "1"), ("b", "2"), ('7" disc', "3")]
+
+
 def test_a_table_in_one_file_is_shared_out_whole(spark, data_dir):
     answers = read_table(spark, str(data_dir / "sf0.1"), "opposition_recherche")
     assert answers.rdd.getNumPartitions() > 1
@@ -65,14 +90,11 @@ def test_a_landed_file_tells_its_id_and_time_if_its_name_does(spark, tmp_path):
 
 def test_whatever_a_csv_writer_writes_is_read_back(spark):
     chance = random.Random(5)
-    pieces = ["a", "é", " ", ",", '"', '""', "\\", "\n", "\r\n", "\t", "\U0001f600"]
     files, expected = [], []
     for number in range(150):
         header = chance.sample("xyz", 3)
-        records = [
-            {name: "".join(chance.choices(pieces, k=chance.randrange(4))) for name in header}
-            for _ in range(chance.randrange(5))
-        ]
+        count = chance.randrange(5)
+        records = [{name: awkward_cell(chance) for name in header} for _ in range(count)]
         text = io.StringIO()
         quoting = chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         line_end = chance.choice(["\n", "\r\n"])

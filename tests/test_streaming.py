@@ -40,7 +40,9 @@ class Inbox:
         return self._spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(str(watched))
 
     def send(self, table, *rows):
-        write_rows(self._folder / table / f"{uuid.uuid4()}.parquet", table, rows)
+        unfinished = self._folder / f"{uuid.uuid4()}.parquet"
+        write_rows(unfinished, table, rows)
+        unfinished.rename(self._folder / table / unfinished.name)
 
 
 @pytest.fixture
@@ -167,6 +169,22 @@ def test_documents_are_right_after_every_batch(spark, inbox, tmp_path):
         assert_same_rows(tuples(live.read()), sql_documents(tmp_path / "plain", so_far).items())
 
 
+def test_a_long_running_stream_stays_right_across_a_snapshot(spark, inbox, tmp_path):
+    table = "opposition_recherche"
+    redirects = frame(spark, [], REDIRECT)
+    live = extracts.opposition_register(inbox.stream(table), redirects, str(tmp_path))
+    register, quarantine = live.start(processingTime="0 seconds")
+    quarantine.stop()
+    try:
+        for number in range(18):
+            inbox.send(table, (str(number % 2), "O"))
+            register.processAllAvailable()
+    finally:
+        register.stop()
+    assert_same_rows(tuples(live.read()), [("0", True, None, 9), ("1", True, None, 9)])
+    assert len(list(tmp_path.glob("register/snapshots/batch=*"))) == 2
+
+
 def test_a_replay_that_runs_again_counts_nothing_twice(spark, tmp_path):
     folder = write_tables(tmp_path, opposition_recherche=[("1", "O")] * 4)
     for _ in range(2):
