@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date
 
@@ -17,6 +17,8 @@ from chartfold.sinks.publication import SAMPLE
 from chartfold.sinks.tables import store_table
 from chartfold.sources.published import read_document_lines
 
+_COMMON_PARAMETERS = ("output_dir", "settings")
+
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
@@ -40,6 +42,13 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[shared], help="run a job on Parquet tables")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--tables", required=True, help="folder of the Parquet tables")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the job, as `list` shows them; commas separate several values",
+    )
     commands.add_parser("list", help="describe the jobs")
     return parser
 
@@ -59,11 +68,28 @@ def _consolidate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"{count} documents in {arguments.output}")
 
 
+def _parameters(job: Callable) -> dict[str, object]:
+    """A job's own parameters with their defaults."""
+    _, _, *optional = inspect.signature(job).parameters.values()
+    return {each.name: each.default for each in optional if each.name not in _COMMON_PARAMETERS}
+
+
+def _like(default: object, text: str) -> object:
+    """The text as a value of the same type as the default."""
+    if isinstance(default, tuple):
+        return tuple(_like(default[0], part) for part in text.split(","))
+    return date.fromisoformat(text) if isinstance(default, date) else type(default)(text)
+
+
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.job]
-    offered = {"output_dir": arguments.output, "settings": _settings(arguments, SNAPSHOT)}
-    accepted = inspect.signature(job).parameters
-    options = {name: value for name, value in offered.items() if name in accepted}
+    offered = zip(_COMMON_PARAMETERS, (arguments.output, _settings(arguments, SNAPSHOT)))
+    options = {name: value for name, value in offered if name in inspect.signature(job).parameters}
+    defaults = _parameters(job)
+    for name, _, text in (assignment.partition("=") for assignment in arguments.set):
+        if name not in defaults:
+            raise SystemExit(f"{arguments.job} has no parameter {name}.")
+        options[name] = _like(defaults[name], text)
     path = f"{arguments.output}/result"
     result = store_table(job(spark, arguments.tables, **options), path)
     print(f"{result.count()} rows in {path}")
@@ -75,6 +101,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.command == "list":
         for name, job in all_jobs().items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+            for parameter, default in _parameters(job).items():
+                values = default if isinstance(default, tuple) else [default]
+                print(f"    --set {parameter}={','.join(map(str, values))}")
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("chartfold").setLevel(logging.INFO)

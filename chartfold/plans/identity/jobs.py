@@ -50,27 +50,34 @@ def patient_identifier_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chains.former_numbers(Consolidation.of_tables(spark, tables_dir))
 
 
-def identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def identity_clusters(
+    spark: SparkSession, tables_dir: str, settings: Settings = SNAPSHOT
+) -> DataFrame:
     """Group the numbers that retirements or equal identities connect, as cases for clerks."""
-    return duplicates.number_clusters(Consolidation.of_tables(spark, tables_dir))
+    return duplicates.number_clusters(Consolidation.of_tables(spark, tables_dir, settings))
 
 
-def duplicate_patient_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+def duplicate_patient_groups(
+    spark: SparkSession, tables_dir: str, settings: Settings = SNAPSHOT
+) -> DataFrame:
     """Find the patients who share family name, first given name and birth date."""
-    return duplicates.equal_identities(Consolidation.of_tables(spark, tables_dir).keyed_patients)
+    patients = Consolidation.of_tables(spark, tables_dir, settings).keyed_patients
+    return duplicates.equal_identities(patients)
 
 
-def fuzzy_duplicate_pairs(spark: SparkSession, tables_dir: str, max_edits: int = 2) -> DataFrame:
+def fuzzy_duplicate_pairs(
+    spark: SparkSession, tables_dir: str, settings: Settings = SNAPSHOT, max_edits: int = 2
+) -> DataFrame:
     """Find all pairs of patients with one birth date whose names differ by a few typing slips."""
-    patients = Consolidation.of_tables(spark, tables_dir).keyed_patients
+    patients = Consolidation.of_tables(spark, tables_dir, settings).keyed_patients
     return duplicates.close_names(patients, max_edits)
 
 
 def approx_similar_patients(
-    spark: SparkSession, tables_dir: str, threshold: float = 0.8
+    spark: SparkSession, tables_dir: str, settings: Settings = SNAPSHOT, threshold: float = 0.8
 ) -> DataFrame:
     """Find pairs of nearly equal identities, even where the slip is in the birth date."""
-    patients = Consolidation.of_tables(spark, tables_dir).keyed_patients
+    patients = Consolidation.of_tables(spark, tables_dir, settings).keyed_patients
     return duplicates.similar_identities(patients, threshold)
 
 

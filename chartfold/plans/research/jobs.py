@@ -33,14 +33,16 @@ def monthly_opposition_counts(
     return opposition.monthly_counts(of_patients, first_month, last_month)
 
 
-def objections_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+def objections_at_risk(
+    spark: SparkSession, tables_dir: str, settings: Settings = SNAPSHOT
+) -> DataFrame:
     """Find the patients whom an export would include although they may have objected.
 
     The objection lies under a number that a chain of retirements or an equal identity ties to
     theirs, which one-level resolution does not follow. A large `cluster_size` points to a
     catch-all number rather than to one person.
     """
-    run = Consolidation.of_tables(spark, tables_dir).with_measured_redirects()
+    run = Consolidation.of_tables(spark, tables_dir, settings).with_measured_redirects()
     return opposition.overlooked(run, number_clusters(run))
 
 

@@ -183,14 +183,14 @@ def test_no_close_pair_is_missed(spark, chance, max_edits):
     )
 
 
-@pytest.mark.parametrize("crowd", [2, 1000])
-def test_similar_pairs_are_exact_and_nearly_complete(spark, chance, crowd):
+@pytest.mark.parametrize("threshold, crowd", [(0.8, 2), (0.8, 1000), (0.6, 3)])
+def test_similar_pairs_are_exact_and_nearly_complete(spark, chance, threshold, crowd):
     stems = ["".join(chance.choices("abcdefghij", k=28)) for _ in range(25)]
     texts = {stem[:at] + "é" + stem[at + 1 :] for stem in stems for at in (0, 1, 9, 26, 27, 28)}
     pairs = [(a, b, trigram_similarity(a, b)) for a, b in combinations(sorted(texts), 2)]
-    expected = {pair for pair in pairs if pair[2] >= 0.8}
+    expected = {pair for pair in pairs if pair[2] >= threshold}
     rows = frame(spark, [(text,) for text in [*texts, "", "ab", None]], "text string")
-    found = tuples(similar_texts(rows, 0.8, crowd=crowd))
+    found = tuples(similar_texts(rows, threshold, crowd=crowd))
     assert set(found) <= expected
     assert len(found) == len(set(found)) >= 0.95 * len(expected) > 100
 
