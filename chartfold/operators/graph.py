@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.operators.joins import lookup
-from chartfold.workspace import as_table, checkpoint_with_total
+from chartfold.workspace import as_table, checkpoint, checkpoint_with_total
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -13,44 +13,46 @@ def follow_links(links: DataFrame) -> DataFrame:
     Returns `node`, `root`, `hops` and `on_cycle` for every linked node. Where the path never
     ends, `hops` is null and the root is the smallest node of the cycle that it reaches.
 
-    Each pass joins every open path to the path that starts at its tip, which doubles its length.
+    Each pass extends every open path by the path that starts at its tip. The first pass, in which
+    most paths end, does so once; the others three times, which quadruples the length. A path that
+    has ended is not written again.
     """
-    paths = links.select(
+    unfinished = known = checkpoint(links).select(
         "node",
         "target",
         F.lit(1).cast("long").alias("hops"),
         F.col("target").alias("lowest"),
         F.lit(True).alias("open"),
     )
-    open_before = None
+    finished, open_before = known.limit(0), None
     while True:
-        paths, open_now = checkpoint_with_total(_doubled(paths), F.col("open"), save=as_table)
-        ended = paths.where("NOT open").select(
-            "node", F.col("target").alias("root"), "hops", F.lit(False).alias("on_cycle")
-        )
+        for _ in range(3 if open_before else 1):
+            unfinished = _extended(unfinished, known)
+        paths, open_now = checkpoint_with_total(unfinished, F.col("open"), save=as_table)
+        unfinished, known = paths.where("open"), finished.union(paths)
+        finished = finished.union(paths.where("NOT open"))
+        ends = finished.selectExpr("node", "target AS root", "hops", "false AS on_cycle")
         if not open_now:
-            return ended
+            return ends
         # A finite chain ends some path in every pass, so a standstill leaves only endless ones.
         if open_now == open_before:
-            endless = _cycle_roots(paths.where("open"))
-            endless, unsettled = checkpoint_with_total(endless, F.isnull("root"))
+            endless, unsettled = checkpoint_with_total(_cycle_roots(unfinished), F.isnull("root"))
             if not unsettled:
-                return ended.unionByName(endless)
+                return ends.unionByName(endless)
         open_before = open_now
 
 
-def _doubled(paths: DataFrame) -> DataFrame:
-    onward = paths.select(
+def _extended(paths: DataFrame, known: DataFrame) -> DataFrame:
+    onward = known.select(
         F.col("node").alias("target"), F.struct("target", "hops", "lowest", "open").alias("onward")
     )
-    longer = lookup(paths.where("open"), onward, ["target"]).select(
+    return lookup(paths, onward, ["target"]).select(
         "node",
         F.coalesce("onward.target", "target").alias("target"),
         (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
         F.least("lowest", "onward.lowest").alias("lowest"),
         F.coalesce("onward.open", F.lit(False)).alias("open"),
     )
-    return longer.unionByName(paths.where("NOT open")).hint("rebalance")
 
 
 def _cycle_roots(endless: DataFrame) -> DataFrame:

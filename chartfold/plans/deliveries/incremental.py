@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartfold.layouts import DOCUMENT_SCHEMA
+from chartfold.layouts import DOCUMENT_SCHEMA, REGISTER
 from chartfold.plans.core.consolidation import PERSON, Consolidation, cleaned
 from chartfold.plans.core.document import with_json
-from chartfold.plans.core.register import filed_under
+from chartfold.plans.core.register import clean_entries, filed_under
 from chartfold.plans.deliveries.rebuilding import (
     CLEAN_ROW,
     clean_stacked,
@@ -46,10 +46,10 @@ def compare_documents(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def changes_from(snapshot: Extracts, files: DataFrame, settings: Settings) -> DataFrame:
     """How delivered files change the documents of raw extracts. No other document is built."""
-    known = snapshot.stacked()
     arrivals = checkpoint(clean_stacked(delivered_rows(files)))
-    scope = scope_of(arrivals, clean_stacked(known).unionByName(arrivals))
-    before = checkpoint(contenders(clean_stacked(filed_under(scope, known))))
+    entries = clean_entries(snapshot[REGISTER])
+    scope = scope_of(arrivals, entries.union(arrivals.select(*entries.columns)))
+    before = checkpoint(contenders(clean_stacked(filed_under(scope, snapshot.stacked()))))
     after = before.unionByName(arrivals)
     return compare_documents(rebuilt(scope, before, settings), rebuilt(scope, after, settings))
 
@@ -62,11 +62,15 @@ class DocumentStore:
     so a store must always be opened with the same settings.
     """
 
-    def __init__(self, spark: SparkSession, path: str, settings: Settings):
+    def __init__(
+        self, spark: SparkSession, path: str, settings: Settings, snapshot_every: int = 32
+    ):
         self._settings = settings
-        self._rows = GrowingTable(spark, f"{path}/rows", CLEAN_ROW, ["extract_name"], contenders)
+        self._rows = GrowingTable(
+            spark, f"{path}/rows", CLEAN_ROW, ["extract_name"], contenders, snapshot_every
+        )
         self._files = GrowingTable(spark, f"{path}/applied_files", "file_id bigint")
-        self._documents = KeyedTable(spark, f"{path}/documents", _DOCUMENT, PERSON)
+        self._documents = KeyedTable(spark, f"{path}/documents", _DOCUMENT, PERSON, snapshot_every)
 
     def documents(self) -> DataFrame:
         """The current `canonical_ipp` and `patient_json` of every person."""
@@ -80,13 +84,13 @@ class DocumentStore:
         """Add a batch of clean rows, then insert, replace and delete the documents they affect."""
         arrivals = self._rows.append(batch_id, contenders(stacked_rows))
         rows = self._rows.read(before=batch_id + 1)
+        by_extract = Extracts.unstacked(rows)
         if self._documents.last_batch(before=batch_id) is not None:
-            scope = scope_of(arrivals, rows)
+            scope = scope_of(arrivals, by_extract[REGISTER])
             changes = with_json(rebuilt(scope, filed_under(scope, rows), self._settings))
             self._documents.merge(batch_id, changes.withColumn(DELETED, F.isnull("patient")))
         else:
-            everyone = Consolidation(Extracts.unstacked(rows), self._settings)
-            self._documents.merge(batch_id, everyone.documents)
+            self._documents.merge(batch_id, Consolidation(by_extract, self._settings).documents)
 
     def start(self, snapshot: Extracts) -> None:
         """Fill a new store from raw extracts. A store that has been started is left as it is."""

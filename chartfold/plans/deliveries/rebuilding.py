@@ -67,13 +67,13 @@ def contenders(rows: DataFrame, owner: str = "ipp") -> DataFrame:
     return pick_first(counting, [owner, "extract_name", *stays.PLACE], _any_ranking())
 
 
-def scope_of(arrivals: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each `ipp` whose rows are needed to catch up with the arrivals, which `rows` include.
+def scope_of(arrivals: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each `ipp` whose rows the arrivals call for, given all register entries, old and new.
 
     A number's rows lie, or lay until now, under the number itself or one of its principals. Those
     are marked `affected`; the others are the numbers that were ever retired into them.
     """
-    links = register.retirements(rows.where(_is_from(REGISTER)))
+    links = register.retirements(entries)
     numbers = arrivals.select("ipp").distinct()
     principals = lookup(links, numbers, ["ipp"], "left_semi").select("successor")
     persons = principals.union(numbers).distinct()
