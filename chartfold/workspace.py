@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -108,6 +109,11 @@ class Folder:
         """Create the folder, or one inside it, unless it exists."""
         self._files.mkdirs(self._child(name))
 
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file."""
+        with closing(self._files.create(self._child(name))) as file:
+            file.write(content)
+
     def touch(self, name: str) -> None:
         """Create an empty marker file."""
         self._files.create(self._child(name)).close()
