@@ -120,9 +120,10 @@ def _read_level(spark: SparkSession, folder: Folder, length: int, is_highest: bo
 
 
 def _summary(counts: np.ndarray) -> list[int]:
-    sums = [counts[:, _COUNT].sum(), counts[:, _OCCURRENCES].sum()]
-    with_count = [np.count_nonzero(counts[:, _COUNT] == count) for count in (1, 2, 3, 4)]
-    return [int(number) for number in (len(counts), *sums, *with_count)]
+    """The figures of a `Level` for one shard. The start marks are a context but no n-gram."""
+    own = counts[:, _COUNT]
+    sums = np.count_nonzero(own), own.sum(), counts[:, _OCCURRENCES].sum()
+    return [int(number) for number in (*sums, *((own == count).sum() for count in (1, 2, 3, 4)))]
 
 
 class _Stream:
