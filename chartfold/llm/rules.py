@@ -82,9 +82,10 @@ def fit_rule_ensemble(
     if not len(labels):
         return RuleEnsemble(0.0, {})
 
-    # Of rules that hold for the same examples, the shortest stands for all.
+    # Of rules that hold for the same examples, the shortest and then clearest stands for all.
     by_coverage: dict[bytes, Rule] = {}
-    for rule in sorted(_boosted_rules(statistics, labels, trees, depth), key=len):
+    proposed = dict.fromkeys(_boosted_rules(statistics, labels, trees, depth))
+    for rule in sorted(proposed, key=lambda rule: (len(rule), -_clearance(rule, statistics))):
         by_coverage.setdefault(np.packbits(holds(rule, statistics)).tobytes(), rule)
     rules = list(by_coverage.values())
 
@@ -98,6 +99,14 @@ def fit_rule_ensemble(
     return RuleEnsemble(bias, {rule: float(w) for rule, w in zip(rules, weights) if w})
 
 
+def _clearance(rule: Rule, statistics: Statistics) -> float:
+    """How near any example comes to one of a rule's thresholds, in standard deviations."""
+    return min(
+        np.abs(statistics[name] - threshold).min() / statistics[name].std()
+        for name, _, threshold in rule
+    )
+
+
 def _boosted_rules(
     statistics: Statistics, labels: np.ndarray, trees: int, depth: int
 ) -> Iterator[Rule]:
