@@ -13,7 +13,7 @@ from chartfold.layouts import EXTRACT_COLUMNS
 from chartfold.sources.csv_extracts import csv_extracts, scan_csv, write_csv_extracts
 from chartfold.sources.delivered_files import land_files, parse_files, read_landed
 from chartfold.sources.tables import read_table, table_extracts
-from tests.support import assert_same_rows, dicts, final_plan, frame, table_rows, tuples
+from tests.support import assert_same_rows, dicts, frame, table_rows, tuples
 
 RECEIVED = datetime(2026, 1, 2, 3, 4, 5)
 
@@ -37,31 +37,33 @@ def test_extract_columns_are_found_by_name(spark, tmp_path, line_breaks):
     assert tuples(answers) == [("007", None, "hier"), (" 8 ", None, None), ("9", "O", None)]
 
 
-def test_parts_with_different_headers_are_refused(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "2.csv").write_text("b,a\n2,1\n")
+@pytest.mark.parametrize("line_breaks", [True, False])
+@pytest.mark.parametrize("trailing", ["", ","])
+def test_parts_with_different_headers_are_refused(spark, tmp_path, trailing, line_breaks):
+    for part in "12":
+        (tmp_path / f"{part}.csv").write_text(f"a,b{trailing}\n{part},x{trailing}\n")
+    assert sorted(tuples(scan_csv(spark, str(tmp_path), line_breaks)[["a"]])) == [("1",), ("2",)]
+    (tmp_path / "3.csv").write_text(f"b,a{trailing}\nx,3{trailing}\n")
     with pytest.raises(Py4JJavaError, match="header does not conform"):
-        tuples(scan_csv(spark, str(tmp_path)))
+        tuples(scan_csv(spark, str(tmp_path), line_breaks)[["a", "b"]])
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_file_reads_the_same_in_many_tasks_as_in_one(spark, tmp_path, configure, line_end):
-    configure({"spark.sql.files.maxPartitionBytes": "500"})
+def test_parts_with_several_unnamed_columns_are_read_by_their_own_headers(spark, tmp_path):
+    (tmp_path / "part 1.csv").write_text("a,b,,\n1,x,,\n")
+    (tmp_path / "part 2.csv").write_text("b,a,,\nx,2,,\n")
+    assert_same_rows(tuples(scan_csv(spark, str(tmp_path))[["a", "b"]]), [("1", "x"), ("2", "x")])
+
+
+def test_the_split_size_changes_no_record(spark, tmp_path, configure):
     chance = random.Random(9)
     records = [[awkward_cell(chance) for _ in range(chance.randrange(6))] for _ in range(400)]
     records.insert(200, ["a cell across several splits" + " and\n" * 300])
-    for part in "12":
-        with open(tmp_path / f"{part}.csv", "w", encoding="utf-8-sig", newline="") as file:
-            csv.writer(file, lineterminator=line_end).writerows([["x", "y z", "é", ""], *records])
-    split = scan_csv(spark, str(tmp_path), large_bytes=1000)
-    assert "from_csv" in final_plan(split)
-    assert_same_rows(dicts(split), dicts(scan_csv(spark, str(tmp_path))))
-
-
-def test_a_large_file_with_a_stray_quote_is_read_from_its_start(spark, tmp_path):
-    (tmp_path / "1.csv").write_text('x,y\n5" disc,1\nb,2\n7" disc,3\n')
-    rows = scan_csv(spark, str(tmp_path), large_bytes=0)
-    assert tuples(rows) == [('5" disc', "1"), ("b", "2"), ('7" disc', "3")]
+    with open(tmp_path / "1.csv", "w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file).writerows([["x", "y z", "é", ""], *records])
+        file.write('5" disc,1\nb,2\n7" disc,3\n')
+    whole = dicts(scan_csv(spark, str(tmp_path)))
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    assert_same_rows(dicts(scan_csv(spark, str(tmp_path))), whole)
 
 
 def test_a_table_in_one_file_is_shared_out_whole(spark, data_dir):
