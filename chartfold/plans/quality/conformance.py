@@ -1,19 +1,30 @@
 """Validating JSON documents against the FHIR Patient definition.
 
-Documents are taken apart one level at a time. A row holds an `object` still to be opened, with its
-`owner` type and `path`, or `findings`, or both; rows with neither are dropped at once. Every step
-is a projection, a generator or a join with the fixed definition, so nothing is shuffled.
+Documents are taken apart one level at a time. A row holds the `members` of an object still to be
+opened, with its `owner` type and `path`, or `findings`, or both; rows with neither are dropped at
+once. Every step is a projection, a generator or a join with the fixed definition, so nothing is
+shuffled.
 """
 
+import json
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.functions.codes import first_rule
+from chartfold.functions.json_members import (
+    distinct_members,
+    members_of,
+    parsed_variant,
+    plain_key,
+    repeated_keys,
+)
 from chartfold.functions.json_text import is_json
 from chartfold.operators.columns import computed_once
 from chartfold.plans.quality import fhir_patient
+from chartfold.plans.quality.invariants import broken_invariants, choices_made, has
 from chartfold.plans.quality.screening import plainly_valid
 from chartfold.sources.tables import constant_table
 from chartfold.workspace import checkpoint, checkpoint_with_total
@@ -21,8 +32,6 @@ from chartfold.workspace import checkpoint, checkpoint_with_total
 # Ordinary documents are three objects deep, so one pass over the data finishes them.
 _LEVELS_PER_PASS = 3
 
-_MEMBERS = "map<string,variant>"
-
 
 def doubtful(documents: DataFrame) -> DataFrame:
     """The few documents whose `json_text` may hold a violation, set apart in a checkpoint."""
@@ -33,70 +42,79 @@ def doubtful(documents: DataFrame) -> DataFrame:
 def violations(documents: DataFrame) -> DataFrame:
     """One row per violation in `json_text`, with the other columns, its `path` and its `rule`.
 
-    The rules are `not_an_object`, `unknown_element`, `missing_element`, `several_choices`,
-    `cardinality`, `empty_element`, `wrong_type`, `bad_format` and `bad_code`, and the invariants
-    `ext-1`, `per-1`, `cpt-2`, `att-1` and `pat-1` under their FHIR names.
+    The rules are `not_an_object`, `repeated_key`, `unknown_element`, `missing_element`,
+    `several_choices`, `cardinality`, `empty_element`, `wrong_type`, `bad_format` and `bad_code`,
+    and the invariants under their FHIR names. A contained resource of a type that a Patient cannot
+    refer to is reported as `unexpected_resource`, and checked in what all resources share.
     """
     labels = [name for name in documents.columns if name != "json_text"]
     definition = constant_table(
         documents.sparkSession, fhir_patient.properties(), fhir_patient.PROPERTY_SCHEMA
     )
-    root = F.when(is_json("json_text"), F.try_parse_json("json_text").try_cast(_MEMBERS))
-    nodes = (
-        computed_once(documents, object=root)
-        .select(*labels, F.lit("Patient").alias("owner"), F.lit("Patient").alias("path"), "object")
-        .withColumn("findings", F.array(_finding(F.when(F.isnull("object"), "not_an_object"))))
-    )
-    unopened = True
+    nodes, unopened = _roots(documents, labels), True
     while unopened:
         for _ in range(_LEVELS_PER_PASS):
-            nodes = _worth_keeping(_values(nodes, definition), labels)
-        nodes, unopened = checkpoint_with_total(nodes, F.isnotnull("object"))
+            nodes = _worth_keeping(_values(nodes, definition), [*labels, "local"])
+        nodes, unopened = checkpoint_with_total(nodes, F.isnotnull("members"))
     return nodes.select(*labels, F.inline(F.array_compact("findings")))
 
 
-def _finding(rule: Column, suffix: str = "") -> Column:
-    """A finding at the row's path, null if `rule` is."""
-    path = F.concat("path", F.lit(suffix)) if suffix else F.col("path")
+def _roots(documents: DataFrame, labels: list[str]) -> DataFrame:
+    """Each document as a row to open, with what its `local` references are checked against."""
+    root = F.when(is_json("json_text"), members_of(parsed_variant("json_text")))
+    contained = distinct_members(F.col("members"))["contained"].try_cast("array<variant>")
+    local = F.struct(
+        F.transform(contained, lambda resource: _text_in(members_of(resource), "id")).alias("ids"),
+        F.regexp_extract_all("json_text", F.lit('"#([^"]++)"')).alias("cited"),
+    )
+    return (
+        computed_once(documents, members=root)
+        .select(*labels, local.alias("local"), F.lit("Patient").alias("owner"), "members")
+        .withColumn("path", F.col("owner"))
+        .withColumn("findings", F.array(_finding(F.when(F.isnull("members"), "not_an_object"))))
+    )
+
+
+def _text_in(members: Column, key: str) -> Column:
+    return distinct_members(members)[key].try_cast("string")
+
+
+def _finding(rule: Column, element: Column | None = None) -> Column:
+    """A finding at the row's path or at an element there, null if `rule` is."""
+    path = F.col("path") if element is None else F.concat_ws(".", "path", element)
     return F.when(rule.isNotNull(), F.struct(path.alias("path"), rule.alias("rule")))
 
 
+def _of_owner(names: Mapping[str, Sequence[str]]) -> Column:
+    table = F.from_json(F.lit(json.dumps(names)), "map<string,array<string>>")
+    return F.coalesce(table[F.col("owner")], F.array())
+
+
 @cache
 def _with_object_findings() -> Column:
-    """A row's findings so far, and what is wrong with its object as a whole."""
-    members, owner = F.col("object"), F.col("owner")
-
-    def has(*keys: str) -> Column:
-        return F.arrays_overlap(F.map_keys(members), F.lit(list(keys)))
-
-    def count_of(choice: str) -> Column:
-        return F.size(F.filter(F.map_keys(members), lambda key: key.startswith(choice)))
-
-    start, end = (members[key].try_cast("string") for key in ("start", "end"))
-    precision = F.least(F.length(start), F.length(end))
-    reversed_period = F.when(
-        precision > len("yyyy-MM-dd"), start.try_cast("timestamp") > end.try_cast("timestamp")
-    ).otherwise((start > end) & ~start.startswith(end))
-    invariants = {
-        "empty_element": F.size(members) == 0,
-        "ext-1": (owner == "Extension") & (has("extension") == (count_of("value") > 0)),
-        "per-1": (owner == "Period") & reversed_period,
-        "cpt-2": (owner == "ContactPoint") & has("value") & ~has("system"),
-        "att-1": (owner == "Attachment") & has("data") & ~has("contentType"),
-        "pat-1": (owner == "PatientContact") & ~has("name", "telecom", "address", "organization"),
-    }
-    checks = [(broken, rule, "") for rule, broken in invariants.items()]
-    checks += [
-        ((owner == kind) & ~has(key, f"_{key}"), "missing_element", f".{key}")
-        for kind, keys in fhir_patient.REQUIRED.items()
-        for key in keys
-    ]
-    checks += [
-        ((owner == kind) & (count_of(name) > 1), "several_choices", f".{name}[x]")
-        for kind, name in fhir_patient.choices()
-    ]
-    found = [F.when(broken, _finding(F.lit(rule), suffix)) for broken, rule, suffix in checks]
-    return F.array_compact(F.concat("findings", F.array(*found)))
+    """A row's findings so far, and what is wrong with its `object` as a whole."""
+
+    def absent(name: Column) -> Column:
+        present = F.arrays_overlap(F.map_keys("object"), F.array(name, F.concat(F.lit("_"), name)))
+        chosen = choices_made(F.substring_index(name, "[", 1)) > 0
+        return ~F.when(name.endswith("[x]"), chosen).otherwise(present)
+
+    def at_each(elements: Column, rule: str) -> Column:
+        return F.transform(elements, lambda element: _finding(F.lit(rule), element))
+
+    contested = F.filter(_of_owner(fhir_patient.choices()), lambda name: choices_made(name) > 1)
+    of_the_whole = F.array(
+        F.when(F.size("object") == 0, "empty_element"),
+        F.when((F.col("owner") == "Resource") & has("resourceType"), "unexpected_resource"),
+    )
+    found = F.concat(
+        "findings",
+        F.transform(F.concat(of_the_whole, broken_invariants()), lambda rule: _finding(rule)),
+        at_each(F.filter(_of_owner(fhir_patient.REQUIRED), absent), "missing_element"),
+        at_each(F.transform(contested, lambda n: F.concat(n, F.lit("[x]"))), "several_choices"),
+        at_each(repeated_keys(F.col("members")), "repeated_key"),
+    )
+    return F.array_compact(F.when(F.isnull("members"), F.col("findings")).otherwise(found))
 
 
 def _values(nodes: DataFrame, definition: DataFrame) -> DataFrame:
@@ -106,9 +124,20 @@ def _values(nodes: DataFrame, definition: DataFrame) -> DataFrame:
     """
     listed = F.col("items").isNotNull()
     values = F.when(F.col("repeats") == listed, F.coalesce("items", F.array("member")))
+
+    def entry(member: Column) -> Column:
+        """A member and its `twin`: a primitive and its extensions lie under twin keys."""
+        key = plain_key(member["key"])
+        bare, marked = F.substr(key, F.lit(2)), F.concat(F.lit("_"), key)
+        twin = F.col("object")[F.when(key.startswith("_"), bare).otherwise(marked)]
+        return F.struct(key.alias("key"), member["value"].alias("member"), twin.alias("twin"))
+
+    entries = F.transform(F.map_entries("members"), entry)
     return (
-        nodes.withColumns({"findings": _with_object_findings(), "keys": F.map_keys("object")})
-        .select("*", F.posexplode_outer("object").alias("key_no", "key", "member"))
+        nodes.withColumn("object", distinct_members(F.col("members")))
+        .withColumn("findings", _with_object_findings())
+        .select("*", F.posexplode_outer(entries).alias("key_no", "entry"))
+        .select("*", "entry.*")
         .join(F.broadcast(definition), ["owner", "key"], "left")
         .withColumn("items", F.col("member").try_cast("array<variant>"))
         .select("*", listed.alias("listed"), F.size("items").alias("item_count"))
@@ -116,6 +145,13 @@ def _values(nodes: DataFrame, definition: DataFrame) -> DataFrame:
     )
 
 
+def _has_twin() -> Column:
+    """Whether the twin key holds something in the place of this row's value."""
+    item = F.get(F.col("twin").try_cast("array<variant>"), "index")
+    twin = F.when(F.col("repeats"), item).otherwise(F.col("twin"))
+    return twin.isNotNull() & ~F.is_variant_null(twin)
+
+
 @cache
 def _fault() -> Column:
     """The first rule that a row's key or value breaks, given the value's `kind` and `text`."""
@@ -132,16 +168,18 @@ def _fault() -> Column:
     for name, (_, pattern) in fhir_patient.PRIMITIVES.items():
         fits_pattern = fits_pattern.when(fhir_type == name, text.rlike(rf"\A(?:{pattern})\z"))
     no_such_day = fhir_type.isin("date", "dateTime", "instant") & text.try_cast("date").isNull()
+    fits_32_bits = (kind == "BIGINT") & text.try_cast("int").isNotNull()
+    no_such_integer = fhir_type.isin(*fhir_patient.INTEGERS) & ~fits_32_bits
     # A list of primitives and the list of their extensions fill each other's gaps with nulls.
-    paired = F.array_contains("keys", F.concat(F.lit("_"), key)) | key.startswith("_")
+    paired = _has_twin() | key.startswith("_")
     return (
         F.when(key.isNull() | F.isnotnull("inner"), None)
-        .when(fhir_type.isNull(), "unknown_element")
+        .when(fhir_type.isNull(), F.when(F.col("owner") != "Resource", "unknown_element"))
         .when(F.col("repeats") != F.col("listed"), "cardinality")
         .when(F.col("item_count") == 0, "empty_element")
         .when(kind == "VOID", F.when(~(F.col("repeats") & paired), "empty_element"))
         .when(json_kind != F.col("json_kind"), "wrong_type")
-        .when(~fits_pattern | no_such_day, "bad_format")
+        .when(~fits_pattern | no_such_day | no_such_integer, "bad_format")
         .when(~F.array_contains("codes", text), "bad_code")
     )
 
@@ -150,7 +188,7 @@ def _worth_keeping(values: DataFrame, labels: list[str]) -> DataFrame:
     """Check each value against its type, and keep the findings and the objects to open next."""
     value, plain = F.col("value"), F.isnull("inner")
     read = values.withColumn(
-        "inner", F.when(F.col("json_kind") == "object", value.try_cast(_MEMBERS))
+        "inner", F.when(F.col("json_kind") == "object", members_of(value))
     ).withColumns(
         {
             "kind": F.when(plain, F.schema_of_variant(value)),
@@ -161,15 +199,21 @@ def _worth_keeping(values: DataFrame, labels: list[str]) -> DataFrame:
     inherits = F.expr("ifnull(key_no, 0) + ifnull(index, 0) = 0 AND size(findings) > 0")
     step = F.expr("IF(repeats AND index IS NOT NULL, key || '[' || index || ']', key)")
     inherited = F.when(inherits, F.col("findings")).otherwise(F.array())
+    declared, stated = F.col("fhir_type"), _text_in(F.col("inner"), "resourceType")
+    owner = (
+        F.when((declared == "Resource") & stated.isin(*fhir_patient.RESOURCES), stated)
+        .when((declared == "Element") & ~_has_twin(), "BareElement")
+        .otherwise(declared)
+    )
     return (
         computed_once(read, fault=_fault())
         .where(~plain | F.isnotnull("fault") | inherits)
         .withColumn("path", F.concat_ws(".", "path", step))
         .select(
             *labels,
-            F.col("fhir_type").alias("owner"),
+            owner.alias("owner"),
             "path",
-            F.when(F.col("fhir_type") != fhir_patient.OPAQUE, F.col("inner")).alias("object"),
+            F.col("inner").alias("members"),
             F.concat(inherited, F.array(_finding(F.col("fault")))).alias("findings"),
         )
     )

@@ -1,11 +1,8 @@
-"""The FHIR R4 Patient resource and the data types that it uses, as HL7 publishes them."""
+"""FHIR R4 as HL7 publishes it: Patient, the resources it can refer to, and every data type."""
 
 from collections.abc import Iterator
 from typing import NamedTuple
 
-# An object whose inside the Patient definition leaves to another definition.
-OPAQUE = "Opaque"
-
 YEAR = "(?!0000)[0-9]{4}"
 MONTH = "(0[1-9]|1[0-2])"
 DAY = "(0[1-9]|[12][0-9]|3[01])"
@@ -36,6 +33,9 @@ PRIMITIVES = {
     "decimal": ("number", ".+"),
 }
 
+# These must also fit 32 bits with a sign.
+INTEGERS = ("integer", "unsignedInt", "positiveInt")
+
 # The value sets that a code is required to come from.
 VALUE_SETS = {
     "patient-resource": ("Patient",),
@@ -48,30 +48,69 @@ VALUE_SETS = {
     "address-type": ("postal", "physical", "both"),
     "link-type": ("replaced-by", "replaces", "refer", "seealso"),
     "narrative-status": ("generated", "extensions", "additional", "empty"),
+    "quantity-comparator": ("<", "<=", ">=", ">"),
+    "units-of-time": ("s", "min", "h", "d", "wk", "mo", "a"),
+    "days-of-week": ("mon", "tue", "wed", "thu", "fri", "sat", "sun"),
+    "event-timing": tuple(
+        """MORN MORN.early MORN.late NOON AFT AFT.early AFT.late EVE EVE.early EVE.late NIGHT PHS
+        HS WAKE C CM CD CV AC ACM ACD ACV PC PCM PCD PCV""".split()
+    ),
+    "contributor-type": ("author", "editor", "reviewer", "endorser"),
+    "sort-direction": ("ascending", "descending"),
+    "operation-parameter-use": ("in", "out"),
+    "related-artifact-type": tuple(
+        """documentation justification citation predecessor successor derived-from depends-on
+        composed-of""".split()
+    ),
+    "trigger-type": tuple(
+        """named-event periodic data-changed data-added data-modified data-removed data-accessed
+        data-access-ended""".split()
+    ),
 }
 
+_IN_EVERY_RESOURCE = {
+    "resourceType": "code",
+    "id": "id",
+    "meta": "Meta",
+    "implicitRules": "uri",
+    "language": "code",
+    "text": "Narrative",
+    "contained": ["Resource"],
+    "modifierExtension": ["Extension"],
+}
+
+_IN_EVERY_PERSON = {
+    **_IN_EVERY_RESOURCE,
+    "identifier": ["Identifier"],
+    "active": "boolean",
+    "name": ["HumanName"],
+    "telecom": ["ContactPoint"],
+    "gender": "administrative-gender",
+    "birthDate": "date",
+    "address": ["Address"],
+    "photo": ["Attachment"],
+}
+
+# `Resource` stands for a contained resource of any other type.
+RESOURCES = (
+    "Patient",
+    "Organization",
+    "Practitioner",
+    "PractitionerRole",
+    "RelatedPerson",
+    "Resource",
+)
+QUANTITIES = ("Quantity", "SimpleQuantity", "Age", "Count", "Distance", "Duration")
+
 # The elements of each complex type. A list marks one that repeats, and a tuple a choice of types.
 COMPLEX_TYPES = {
+    "Resource": _IN_EVERY_RESOURCE,
     "Patient": {
+        **_IN_EVERY_PERSON,
         "resourceType": "patient-resource",
-        "id": "id",
-        "meta": "Meta",
-        "implicitRules": "uri",
-        "language": "code",
-        "text": "Narrative",
-        "contained": ["Resource"],
-        "modifierExtension": ["Extension"],
-        "identifier": ["Identifier"],
-        "active": "boolean",
-        "name": ["HumanName"],
-        "telecom": ["ContactPoint"],
-        "gender": "administrative-gender",
-        "birthDate": "date",
         "deceased": ("boolean", "dateTime"),
-        "address": ["Address"],
         "maritalStatus": "CodeableConcept",
         "multipleBirth": ("boolean", "integer"),
-        "photo": ["Attachment"],
         "contact": ["PatientContact"],
         "communication": ["PatientCommunication"],
         "generalPractitioner": ["Reference"],
@@ -94,6 +133,74 @@ COMPLEX_TYPES = {
         "preferred": "boolean",
     },
     "PatientLink": {"modifierExtension": ["Extension"], "other": "Reference", "type": "link-type"},
+    "Organization": {
+        **_IN_EVERY_RESOURCE,
+        "identifier": ["Identifier"],
+        "active": "boolean",
+        "type": ["CodeableConcept"],
+        "name": "string",
+        "alias": ["string"],
+        "telecom": ["ContactPoint"],
+        "address": ["Address"],
+        "partOf": "Reference",
+        "contact": ["OrganizationContact"],
+        "endpoint": ["Reference"],
+    },
+    "OrganizationContact": {
+        "modifierExtension": ["Extension"],
+        "purpose": "CodeableConcept",
+        "name": "HumanName",
+        "telecom": ["ContactPoint"],
+        "address": "Address",
+    },
+    "Practitioner": {
+        **_IN_EVERY_PERSON,
+        "qualification": ["Qualification"],
+        "communication": ["CodeableConcept"],
+    },
+    "Qualification": {
+        "modifierExtension": ["Extension"],
+        "identifier": ["Identifier"],
+        "code": "CodeableConcept",
+        "period": "Period",
+        "issuer": "Reference",
+    },
+    "PractitionerRole": {
+        **_IN_EVERY_RESOURCE,
+        "identifier": ["Identifier"],
+        "active": "boolean",
+        "period": "Period",
+        "practitioner": "Reference",
+        "organization": "Reference",
+        "code": ["CodeableConcept"],
+        "specialty": ["CodeableConcept"],
+        "location": ["Reference"],
+        "healthcareService": ["Reference"],
+        "telecom": ["ContactPoint"],
+        "availableTime": ["AvailableTime"],
+        "notAvailable": ["NotAvailable"],
+        "availabilityExceptions": "string",
+        "endpoint": ["Reference"],
+    },
+    "AvailableTime": {
+        "modifierExtension": ["Extension"],
+        "daysOfWeek": ["days-of-week"],
+        "allDay": "boolean",
+        "availableStartTime": "time",
+        "availableEndTime": "time",
+    },
+    "NotAvailable": {
+        "modifierExtension": ["Extension"],
+        "description": "string",
+        "during": "Period",
+    },
+    "RelatedPerson": {
+        **_IN_EVERY_PERSON,
+        "patient": "Reference",
+        "relationship": ["CodeableConcept"],
+        "period": "Period",
+        "communication": ["PatientCommunication"],
+    },
     "Identifier": {
         "use": "identifier-use",
         "type": "CodeableConcept",
@@ -164,6 +271,142 @@ COMPLEX_TYPES = {
         "tag": ["Coding"],
     },
     "Narrative": {"status": "narrative-status", "div": "xhtml"},
+    **dict.fromkeys(
+        QUANTITIES,
+        {
+            "value": "decimal",
+            "comparator": "quantity-comparator",
+            "unit": "string",
+            "system": "uri",
+            "code": "code",
+        },
+    ),
+    "Money": {"value": "decimal", "currency": "code"},
+    "Range": {"low": "SimpleQuantity", "high": "SimpleQuantity"},
+    "Ratio": {"numerator": "Quantity", "denominator": "Quantity"},
+    "Annotation": {"author": ("Reference", "string"), "time": "dateTime", "text": "markdown"},
+    "SampledData": {
+        "origin": "SimpleQuantity",
+        "period": "decimal",
+        "factor": "decimal",
+        "lowerLimit": "decimal",
+        "upperLimit": "decimal",
+        "dimensions": "positiveInt",
+        "data": "string",
+    },
+    "Signature": {
+        "type": ["Coding"],
+        "when": "instant",
+        "who": "Reference",
+        "onBehalfOf": "Reference",
+        "targetFormat": "code",
+        "sigFormat": "code",
+        "data": "base64Binary",
+    },
+    "Timing": {
+        "modifierExtension": ["Extension"],
+        "event": ["dateTime"],
+        "repeat": "TimingRepeat",
+        "code": "CodeableConcept",
+    },
+    "TimingRepeat": {
+        "bounds": ("Duration", "Range", "Period"),
+        "count": "positiveInt",
+        "countMax": "positiveInt",
+        "duration": "decimal",
+        "durationMax": "decimal",
+        "durationUnit": "units-of-time",
+        "frequency": "positiveInt",
+        "frequencyMax": "positiveInt",
+        "period": "decimal",
+        "periodMax": "decimal",
+        "periodUnit": "units-of-time",
+        "dayOfWeek": ["days-of-week"],
+        "timeOfDay": ["time"],
+        "when": ["event-timing"],
+        "offset": "unsignedInt",
+    },
+    "ContactDetail": {"name": "string", "telecom": ["ContactPoint"]},
+    "Contributor": {"type": "contributor-type", "name": "string", "contact": ["ContactDetail"]},
+    "DataRequirement": {
+        "type": "code",
+        "profile": ["canonical"],
+        "subject": ("CodeableConcept", "Reference"),
+        "mustSupport": ["string"],
+        "codeFilter": ["CodeFilter"],
+        "dateFilter": ["DateFilter"],
+        "limit": "positiveInt",
+        "sort": ["Sort"],
+    },
+    "CodeFilter": {
+        "path": "string",
+        "searchParam": "string",
+        "valueSet": "canonical",
+        "code": ["Coding"],
+    },
+    "DateFilter": {
+        "path": "string",
+        "searchParam": "string",
+        "value": ("dateTime", "Period", "Duration"),
+    },
+    "Sort": {"path": "string", "direction": "sort-direction"},
+    "Expression": {
+        "description": "string",
+        "name": "id",
+        "language": "code",
+        "expression": "string",
+        "reference": "uri",
+    },
+    "ParameterDefinition": {
+        "name": "code",
+        "use": "operation-parameter-use",
+        "min": "integer",
+        "max": "string",
+        "documentation": "string",
+        "type": "code",
+        "profile": "canonical",
+    },
+    "RelatedArtifact": {
+        "type": "related-artifact-type",
+        "label": "string",
+        "display": "string",
+        "citation": "markdown",
+        "url": "url",
+        "document": "Attachment",
+        "resource": "canonical",
+    },
+    "TriggerDefinition": {
+        "type": "trigger-type",
+        "name": "string",
+        "timing": ("Timing", "Reference", "date", "dateTime"),
+        "data": ["DataRequirement"],
+        "condition": "Expression",
+    },
+    "UsageContext": {
+        "code": "Coding",
+        "value": ("CodeableConcept", "Quantity", "Range", "Reference"),
+    },
+    "Dosage": {
+        "modifierExtension": ["Extension"],
+        "sequence": "integer",
+        "text": "string",
+        "additionalInstruction": ["CodeableConcept"],
+        "patientInstruction": "string",
+        "timing": "Timing",
+        "asNeeded": ("boolean", "CodeableConcept"),
+        "site": "CodeableConcept",
+        "route": "CodeableConcept",
+        "method": "CodeableConcept",
+        "doseAndRate": ["DoseAndRate"],
+        "maxDosePerPeriod": "Ratio",
+        "maxDosePerAdministration": "SimpleQuantity",
+        "maxDosePerLifetime": "SimpleQuantity",
+    },
+    "DoseAndRate": {
+        "type": "CodeableConcept",
+        "dose": ("Range", "SimpleQuantity"),
+        "rate": ("Ratio", "Range", "SimpleQuantity"),
+    },
     "Extension": {
         "url": "uri",
         "value": (
@@ -175,16 +418,33 @@ COMPLEX_TYPES = {
             Meta""".split(),
         ),
     },
+    # The id and extensions of a primitive that has a value, and of one that has none.
     "Element": {},
+    "BareElement": {},
 }
 
 _IN_EVERY_TYPE = {"id": "string", "extension": ["Extension"]}
 
 REQUIRED = {
+    "Resource": ("resourceType",),
     "Patient": ("resourceType",),
     "PatientCommunication": ("language",),
     "PatientLink": ("other", "type"),
+    "Qualification": ("code",),
+    "NotAvailable": ("description",),
+    "RelatedPerson": ("patient",),
     "Narrative": ("status", "div"),
+    "Annotation": ("text",),
+    "SampledData": ("origin", "period", "dimensions"),
+    "Signature": ("type", "when", "who"),
+    "Contributor": ("type", "name"),
+    "DataRequirement": ("type",),
+    "Sort": ("path", "direction"),
+    "Expression": ("language",),
+    "ParameterDefinition": ("use", "type"),
+    "RelatedArtifact": ("type",),
+    "TriggerDefinition": ("type",),
+    "UsageContext": ("code", "value[x]"),
     "Extension": ("url",),
 }
 
@@ -212,10 +472,16 @@ def _properties_of(owner: str, key: str, fhir_type: str, repeats: bool) -> Itera
     if fhir_type in PRIMITIVES:
         yield Property(owner, key, repeats, PRIMITIVES[fhir_type][0], fhir_type, codes)
         # The id and extensions of a primitive travel beside it, under its key with an underscore.
-        yield Property(owner, f"_{key}", repeats, "object", "Element")
+        if _takes_extensions(owner, key):
+            yield Property(owner, f"_{key}", repeats, "object", "Element")
     else:
-        known_type = fhir_type if fhir_type in COMPLEX_TYPES else OPAQUE
-        yield Property(owner, key, repeats, "object", known_type)
+        yield Property(owner, key, repeats, "object", fhir_type)
+
+
+def _takes_extensions(owner: str, key: str) -> bool:
+    if key == "id":
+        return owner in RESOURCES
+    return key not in ("resourceType", "div") and (owner, key) != ("Extension", "url")
 
 
 def properties() -> Iterator[Property]:
@@ -224,7 +490,7 @@ def properties() -> Iterator[Property]:
         for name, types in (_IN_EVERY_TYPE | elements).items():
             if isinstance(types, tuple):
                 for choice in types:
-                    key = name + choice[0].upper() + choice[1:]
+                    key = name + (choice[0].upper() + choice[1:]).removeprefix("Simple")
                     yield from _properties_of(owner, key, choice, repeats=False)
             elif isinstance(types, list):
                 yield from _properties_of(owner, name, types[0], repeats=True)
@@ -232,7 +498,10 @@ def properties() -> Iterator[Property]:
                 yield from _properties_of(owner, name, types, repeats=False)
 
 
-def choices() -> Iterator[tuple[str, str]]:
-    """The type and name of every element that may take only one of several types."""
-    for owner, elements in COMPLEX_TYPES.items():
-        yield from ((owner, name) for name, types in elements.items() if isinstance(types, tuple))
+def choices() -> dict[str, list[str]]:
+    """For the types that have any, the elements that may take only one of several types."""
+    names = {
+        owner: [name for name, types in elements.items() if isinstance(types, tuple)]
+        for owner, elements in COMPLEX_TYPES.items()
+    }
+    return {owner: elements for owner, elements in names.items() if elements}

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from chartfold.plans.quality import fhir_patient
 from chartfold.plans.quality.conformance import doubtful, violations
 from chartfold.plans.quality.jobs import validate_fhir_conformance
 from tests.support import dicts, frame, sql_rows, tuples
@@ -24,13 +25,30 @@ def stay(start, end):
     return patient(address=[{"period": {"start": start, "end": end}}])
 
 
+def containing(**resource):
+    return patient(contained=[{"id": "c", **resource}], generalPractitioner=[{"reference": "#c"}])
+
+
+def extended(**value):
+    return patient(extension=[{"url": "urn:x", **value}])
+
+
 FULL = patient(
     id="a-1.B",
     meta={"lastUpdated": "2026-01-01T10:00:00.5+01:00", "tag": [{"code": "a b"}]},
     text={"status": "generated", "div": "<div>Ana</div>"},
-    contained=[{"resourceType": "Organization", "anything": [1]}],
+    contained=[
+        {"resourceType": "Organization", "id": "o", "name": "Nord"},
+        {"resourceType": "RelatedPerson", "patient": {"reference": "#"}},
+    ],
+    managingOrganization={"reference": "#o"},
     identifier=[{"use": "old", "value": "1", "assigner": {"identifier": {"value": "2"}}}],
-    name=[{"given": ["Ana", None], "_given": [None, {"id": "g"}]}],
+    name=[
+        {
+            "given": ["Ana", "Lo", None],
+            "_given": [None, {"id": "g"}, {"extension": [{"url": "urn:x", "valueCode": "masked"}]}],
+        }
+    ],
     telecom=[{"system": "phone", "value": "0", "rank": 1}],
     birthDate="1980-02",
     _birthDate={"extension": [{"url": "urn:x", "valueDecimal": 1.5}]},
@@ -82,6 +100,65 @@ CASES = {
         (".gender", "bad_code"),
         (".extension[0]" * 5 + ".valueDate", "bad_format"),
     ],
+    containing(resourceType="Patient", gender="x", contained=[{"resourceType": "Patient"}]): [
+        (".contained[0]", "dom-2"),
+        (".contained[0].gender", "bad_code"),
+        (".contained[0].contained[0]", "dom-3"),
+    ],
+    containing(resourceType="Practitioner", meta={"versionId": "1", "security": [{"code": "R"}]}): [
+        (".contained[0]", "dom-4"),
+        (".contained[0]", "dom-5"),
+    ],
+    containing(resourceType="Organization", anything=[1], address=[{"use": "home"}]): [
+        (".contained[0]", "org-1"),
+        (".contained[0]", "org-2"),
+        (".contained[0].anything", "unknown_element"),
+    ],
+    containing(resourceType="Device", serialNumber="1", language=1): [
+        (".contained[0]", "unexpected_resource"),
+        (".contained[0].language", "wrong_type"),
+    ],
+    patient(contained=[{}]): [
+        (".contained[0]", "empty_element"),
+        (".contained[0]", "dom-3"),
+        (".contained[0].resourceType", "missing_element"),
+    ],
+    extended(valueQuantity={"value": "abc", "bogus": 1}): [
+        (".extension[0].valueQuantity.value", "wrong_type"),
+        (".extension[0].valueQuantity.bogus", "unknown_element"),
+    ],
+    extended(valueAge={"value": -1, "code": "a"}): [
+        (".extension[0].valueAge", "age-1"),
+        (".extension[0].valueAge", "qty-3"),
+    ],
+    extended(valueRange={"low": {"value": 10, "comparator": "<"}, "high": {"value": 9.5}}): [
+        (".extension[0].valueRange", "rng-2"),
+        (".extension[0].valueRange.low", "sqty-1"),
+    ],
+    extended(valueDosage={"timing": {"repeat": {"period": 1, "offset": 5, "when": ["CM"]}}}): [
+        (".extension[0].valueDosage.timing.repeat", "tim-2"),
+        (".extension[0].valueDosage.timing.repeat", "tim-9"),
+    ],
+    extended(valueUsageContext={"code": {"code": "age"}}): [
+        (".extension[0].valueUsageContext.value[x]", "missing_element")
+    ],
+    patient(text={"status": "empty", "div": "<div> <p/></div>"}): [(".text", "txt-2")],
+    patient(text={"status": "empty", "div": "<div><script>a</script></div>"}): [(".text", "txt-1")],
+    patient(name=[{"id": "x"}]): [(".name[0]", "ele-1")],
+    patient(name=[{"given": [None], "_given": [{"id": "x"}]}]): [(".name[0]._given[0]", "ele-1")],
+    patient(_gender={"id": "x"}): [("._gender", "ele-1")],
+    patient(managingOrganization={"reference": "#nope"}): [(".managingOrganization", "ref-1")],
+    patient(multipleBirthInteger=99999999999): [(".multipleBirthInteger", "bad_format")],
+    patient(multipleBirthInteger=2.0): [(".multipleBirthInteger", "bad_format")],
+    patient(_resourceType={"id": "x"}): [("._resourceType", "unknown_element")],
+    patient(gender="x", id="1 2")[:-1] + ', "gender" : "male"}': [
+        (".gender", "repeated_key"),
+        (".gender", "bad_code"),
+        (".id", "bad_format"),
+    ],
+    FULL.replace('"name":"Nord"', r'"name":"a\":","name":"Nord"'): [
+        (".contained[0].name", "repeated_key")
+    ],
 }
 
 
@@ -99,6 +176,11 @@ def test_each_violation_is_found_once(findings, text):
     assert sorted(findings[text]) == sorted(CASES[text])
 
 
+def test_every_type_that_the_definition_names_is_defined():
+    named = {entry.fhir_type for entry in fhir_patient.properties()}
+    assert named <= fhir_patient.PRIMITIVES.keys() | fhir_patient.COMPLEX_TYPES.keys()
+
+
 def test_screening_clears_most_documents_but_none_with_a_violation(spark, data_dir):
     chance = random.Random(11)
     texts = [row["patient_json"] for row in sql_rows("patient_documents", data_dir / "sf0.001")]
