@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartfold.functions.codes import GENDER, first_rule, known_gender
 from chartfold.functions.ranking import first_by, sort_key
-from chartfold.operators.joins import lookup
+from chartfold.operators.joins import lookup, measured
 from chartfold.operators.sequences import in_sequence
 from chartfold.plans.core.consolidation import PERSON
 from chartfold.plans.core.records import record_ranking, survivorship_rules
@@ -13,22 +13,29 @@ from chartfold.workspace import checkpoint
 
 
 def conflicts(records: DataFrame) -> DataFrame:
-    """The persons whose records hold several family names, birth dates, genders or deaths."""
+    """The persons whose records hold several family names, birth dates, genders or deaths.
+
+    Counting distinct values multiplies the rows, so only these few persons' records are counted.
+    They are found first, by a least value that differs from the greatest.
+    """
     traits = {
         "family_names": F.col("family_name"),
         "birth_dates": F.col("birth_date"),
         "genders": known_gender("gender"),
         "death_dates": F.col("deceased_date"),
     }
+    numbered = records.dropna(subset=PERSON)
+    values = checkpoint(numbered.withColumns(traits).select(*PERSON, "ipp", *traits))
+    disagree = F.greatest(*(F.min(name) != F.max(name) for name in traits))
+    torn = values.groupBy(*PERSON).agg(disagree.alias("disagree")).where("disagree")
     return (
-        records.dropna(subset=PERSON)
+        lookup(values, measured(torn), PERSON, "left_semi")
         .groupBy(*PERSON)
         .agg(
             F.count("*").alias("record_count"),
             F.count_distinct("ipp").alias("number_count"),
-            *(F.count_distinct(value).alias(name) for name, value in traits.items()),
+            *(F.count_distinct(name).alias(name) for name in traits),
         )
-        .where(F.greatest(*traits) > 1)
     )
 
 

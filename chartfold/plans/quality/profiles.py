@@ -20,6 +20,7 @@ from chartfold.layouts import (
     date_columns,
 )
 from chartfold.operators.grouping import top_rows
+from chartfold.operators.joins import lookup, measured
 from chartfold.plans.core.consolidation import PERSON, Consolidation
 from chartfold.plans.core.stays import ADDRESS_KEY
 from chartfold.sources.extracts import Extracts
@@ -142,27 +143,33 @@ def code_usage(extracts: Extracts) -> DataFrame:
 
 
 def heaviest_numbers(extracts: Extracts, top: int) -> DataFrame:
-    """The `top` repeated numbers of each extract by row count, with their share of its rows."""
-
-    def rows_per_number(table: str, rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(*rows.columns)
-            .count()
-            .groupBy(trimmed("ipp").alias("ipp"))
-            .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
-            .withColumn("table_name", F.lit(table))
+    """The `top` repeated numbers of each extract by row count, with their share of its rows.
+
+    They are found from the numbers alone. Only their own rows are then compared in full.
+    """
+    key = ["table_name", "number"]
+
+    def keyed(table: str, rows: DataFrame) -> DataFrame:
+        return rows.select(
+            F.lit(table).alias("table_name"),
+            trimmed("ipp").alias("number"),
+            F.array(*rows.columns).alias("cells"),
         )
 
-    repeated = extracts.union_of(rows_per_number).where("row_count > 1")
-    ranking = [greatest("row_count"), smallest("ipp")]
+    rows = extracts.union_of(keyed)
+    repeated = rows.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
+    ranking = [greatest("row_count"), smallest("number")]
+    heaviest = measured(top_rows(repeated, ["table_name"], ranking, top, "key_rank"))
     sizes = _table_sizes(extracts).toDF("table_name", "table_rows")
     return (
-        top_rows(repeated, ["table_name"], ranking, top, "key_rank")
+        lookup(rows, heaviest, key, "inner")
+        .groupBy(*heaviest.columns)
+        .agg(F.count_distinct("cells").alias("distinct_rows"))
         .join(sizes, "table_name")
         .select(
             "table_name",
             "key_rank",
-            "ipp",
+            F.col("number").alias("ipp"),
             "row_count",
             "distinct_rows",
             (F.col("row_count") / F.col("table_rows")).alias("row_share"),

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartfold.operators.graph import follow_links
-from chartfold.operators.joins import lookup, measured, stream_lookup
+from chartfold.operators.joins import lookup, measured
 from chartfold.plans.core.consolidation import Consolidation
 from chartfold.plans.core.jobs import patient_documents
-from chartfold.plans.identity.jobs import patient_identifier_lists
+from chartfold.plans.identity.jobs import patient_identifier_lists, record_conflicts
+from chartfold.plans.quality.jobs import repeated_keys_report
 from chartfold.settings import SNAPSHOT
 from chartfold.sources.tables import table_extracts
 from tests.support import assert_same_rows, final_plan, frame, tuples
@@ -67,8 +68,19 @@ def test_the_hot_key_of_a_lookup_is_split_even_beside_aggregations(skewed, confi
 def test_only_a_table_measured_to_be_small_is_broadcast(skewed, configure, max_bytes, broadcast):
     configure(NO_BROADCAST)
     rows, table = skewed
-    plain = lookup(rows, measured(table, max_bytes), ["key"])
-    salted = stream_lookup(rows, table, ["key"], max_bytes)
-    for joined in (plain, salted):
-        assert ("BroadcastHashJoin" in final_plan(joined)) == broadcast
-    assert_same_rows(tuples(salted), tuples(rows.join(table, "key", "left")))
+    joined = lookup(rows, measured(table, max_bytes), ["key"])
+    assert ("BroadcastHashJoin" in final_plan(joined)) == broadcast
+    assert_same_rows(tuples(joined), tuples(rows.join(table, "key", "left")))
+
+
+def test_only_the_heaviest_numbers_have_their_rows_shuffled(spark, tables_dir, configure):
+    configure(NO_BROADCAST)
+    above, below = final_plan(repeated_keys_report(spark, tables_dir)).split("BroadcastHashJoin")
+    assert re.search("Exchange hashpartitioning.*cells", above)
+    assert not re.search("Exchange hashpartitioning.*cells", below)
+
+
+def test_only_persons_in_conflict_have_their_records_expanded(spark, tables_dir, configure):
+    configure(NO_BROADCAST)
+    above, below = final_plan(record_conflicts(spark, tables_dir)).split("LeftSemi")
+    assert "Expand" in above and "Expand" not in below
