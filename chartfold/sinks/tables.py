@@ -1,6 +1,8 @@
 """Tables that a job writes whole."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartfold.workspace import Folder
@@ -33,3 +35,44 @@ def store_sorted_out(rows: DataFrame, faulty: Column, path: str) -> tuple[DataFr
         return spark.read.schema(rows.schema).parquet(f"{path}/{part}")
 
     return stored(ACCEPTED), stored(QUARANTINE)
+
+
+class RewrittenTable:
+    """The table `name` in a folder, for rows that must really be gone once they are removed.
+
+    New content is staged in full and then copied over the table, so no older version is kept. If
+    a stop interrupts the copy, whoever opens the table next completes it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        self._spark = spark
+        self._folder = Folder(spark, folder)
+        self._name = name
+        self._stage = f"_staged/{name}"
+        if self._folder.holds(f"{self._stage}/_PENDING"):
+            self._copy_staged()
+
+    def read(self) -> DataFrame:
+        """The stored rows. They can be read until the table is next replaced."""
+        return self._spark.read.parquet(f"{self._folder.uri}/{self._name}")
+
+    def started_with(self, first_rows: Callable[[], DataFrame]) -> DataFrame:
+        """The stored rows, which are those given only if there is no table yet."""
+        if not self._folder.holds(f"{self._name}/_WHOLE"):
+            self._write(first_rows())
+        return self.read()
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store rows, which may derive from the stored ones, in their place and return them."""
+        rows.write.parquet(f"{self._folder.uri}/{self._stage}", mode="overwrite")
+        self._folder.touch(f"{self._stage}/_PENDING")
+        self._copy_staged()
+        return self.read()
+
+    def _copy_staged(self) -> None:
+        self._write(self._spark.read.parquet(f"{self._folder.uri}/{self._stage}"))
+        self._folder.move(f"{self._stage}/_PENDING", f"{self._stage}/_COPIED")
+
+    def _write(self, rows: DataFrame) -> None:
+        rows.write.parquet(f"{self._folder.uri}/{self._name}", mode="overwrite")
+        self._folder.touch(f"{self._name}/_WHOLE")

@@ -6,9 +6,10 @@ intermediate result is lost with a machine.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_passing_tables: ContextVar[list[str] | None] = ContextVar("passing_tables", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared folder. Only a one-machine session may go without naming one."""
@@ -38,7 +41,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage."""
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    return rows.checkpoint() if _passing_tables.get() is None else as_table(rows)
 
 
 def as_table(rows: DataFrame) -> DataFrame:
@@ -48,10 +51,25 @@ def as_table(rows: DataFrame) -> DataFrame:
     on, planning spends minutes multiplying such numbers. A table starts from its true size.
     """
     path = new_folder(rows.sparkSession, "pass")
+    if (passing := _passing_tables.get()) is not None:
+        passing.append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def leaving_no_trace(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end the intermediate results that this thread saves meanwhile."""
+    made: list[str] = []
+    outer = _passing_tables.set(made)
+    try:
+        yield
+    finally:
+        _passing_tables.reset(outer)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def checkpoint_with_total(
     rows: DataFrame,
     amount: Column | None = None,

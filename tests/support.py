@@ -88,6 +88,12 @@ def stored_rows(folder):
     return [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
 
 
+def rows_anywhere(folder):
+    """The rows of all Parquet files at any depth, hidden ones too."""
+    files = Path(folder).rglob("part-*.parquet")
+    return [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+
+
 def stored_lines(folder):
     """The lines of the text files in a folder."""
     files = sorted(Path(folder).glob("part-*"))
