@@ -40,7 +40,8 @@ def fan_out(rows: DataFrame, members: DataFrame, keys: Sequence[str], ways: int
     return lookup(addressed, salted, [*keys, "_salt"], "inner").drop("_salt")
 
 
-def _checkpoint_with_size(table: DataFrame) -> tuple[DataFrame, int]:
+def checkpoint_with_size(table: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint a table, and measure in the same pass how many bytes a broadcast of it takes."""
     sizes = [F.octet_length(F.col(name).cast("string")) for name in table.columns]
     row_bytes = reduce(add, (F.coalesce(size, F.lit(0)) + _BYTES_PER_FIELD for size in sizes))
     return checkpoint_with_total(table, row_bytes)
@@ -52,28 +53,10 @@ def measured(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     Knowing the size before a join is planned saves the other side its shuffle altogether. A
     larger table is left to an ordinary shuffled join.
     """
-    saved, size = _checkpoint_with_size(table)
+    saved, size = checkpoint_with_size(table)
     return F.broadcast(saved) if size <= max_bytes else saved
 
 
-def stream_lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    max_bytes: int = BROADCAST_BYTES,
-    ways: int = 16,
-) -> DataFrame:
-    """A left `lookup` for a stateful stream, whose hot partitions Spark does not split.
-
-    The table is broadcast if its measured size allows. Otherwise each key is salted `ways` wide.
-    """
-    saved, size = _checkpoint_with_size(table)
-    if size <= max_bytes:
-        return lookup(rows, F.broadcast(saved), keys)
-    copies = saved.withColumn("_salt", F.explode(F.lit(list(range(ways)))))
-    return lookup(_salted(rows, ways), copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
-
-
 def suffixed(rows: DataFrame, suffix: str) -> DataFrame:
     """The rows with every column renamed to end in `suffix`, as one side of a pair."""
     return rows.toDF(*(name + suffix for name in rows.columns))

@@ -10,7 +10,7 @@ from chartfold.functions.dates import parsed_date
 from chartfold.functions.ranking import Ranking, latest, prefer, smallest
 from chartfold.functions.text import trimmed
 from chartfold.operators.grouping import pick_first
-from chartfold.operators.joins import lookup, stream_lookup
+from chartfold.operators.joins import lookup
 
 
 @cache
@@ -58,9 +58,8 @@ def redirects(entries: DataFrame) -> DataFrame:
 
 
 def with_canonical(rows: DataFrame, redirected: DataFrame) -> DataFrame:
-    """Add `canonical_ipp` to a table or a stream. An `ipp` without a redirect stays itself."""
-    join = stream_lookup if rows.isStreaming else lookup
-    return join(rows, redirected, ["ipp"]).withColumn(
+    """Add `canonical_ipp` to the rows. An `ipp` without a redirect stays itself."""
+    return lookup(rows, redirected, ["ipp"]).withColumn(
         "canonical_ipp", F.coalesce("canonical_ipp", "ipp")
     )
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartfold.layouts import DOCUMENT_SCHEMA, REGISTER
+from chartfold.operators.joins import lookup
 from chartfold.plans.core.consolidation import PERSON, Consolidation, cleaned
 from chartfold.plans.core.document import with_json
-from chartfold.plans.core.register import clean_entries, filed_under
+from chartfold.plans.core.register import clean_entries, filed_under, retirements
 from chartfold.plans.deliveries.rebuilding import (
     CLEAN_ROW,
     clean_stacked,
@@ -21,6 +22,7 @@ from chartfold.sources.extracts import Extracts
 from chartfold.workspace import checkpoint, checkpoint_with_total
 
 _DOCUMENT = "canonical_ipp string, patient_json string"
+_RETIREMENT = "ipp string, successor string"
 
 
 def compare_documents(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -48,7 +50,8 @@ def changes_from(snapshot: Extracts, files: DataFrame, settings: Settings) -> Da
     """How delivered files change the documents of raw extracts. No other document is built."""
     arrivals = checkpoint(clean_stacked(delivered_rows(files)))
     entries = clean_entries(snapshot[REGISTER])
-    scope = scope_of(arrivals, entries.union(arrivals.select(*entries.columns)))
+    links = retirements(entries.union(arrivals.select(*entries.columns)))
+    scope = scope_of(arrivals, lambda wanted: lookup(links, wanted, wanted.columns, "left_semi"))
     before = checkpoint(contenders(clean_stacked(filed_under(scope, snapshot.stacked()))))
     after = before.unionByName(arrivals)
     return compare_documents(rebuilt(scope, before, settings), rebuilt(scope, after, settings))
@@ -58,8 +61,10 @@ class DocumentStore:
     """Stored documents that equal, after every batch, a full build over all rows so far.
 
     The store keeps each batch's `contenders` too, since a retirement can move a row of any age.
-    So every row is cleaned once, when it arrives. Untouched documents are not looked at again,
-    so a store must always be opened with the same settings.
+    So every row is cleaned once, when it arrives. Rows are bucketed by their number, and
+    retirements once more by their principal, so a batch opens only the buckets that concern it.
+    Untouched documents are not looked at again, so a store must always be opened with the same
+    settings.
     """
 
     def __init__(
@@ -67,9 +72,10 @@ class DocumentStore:
     ):
         self._settings = settings
         self._rows = GrowingTable(
-            spark, f"{path}/rows", CLEAN_ROW, ["extract_name"], contenders, snapshot_every
+            spark, f"{path}/rows", CLEAN_ROW, ["ipp"], contenders, snapshot_every
         )
-        self._files = GrowingTable(spark, f"{path}/applied_files", "file_id bigint")
+        self._feeders = GrowingTable(spark, f"{path}/feeders", _RETIREMENT, ["successor"])
+        self._files = GrowingTable(spark, f"{path}/applied_files", "file_id bigint", ["file_id"])
         self._documents = KeyedTable(spark, f"{path}/documents", _DOCUMENT, PERSON, snapshot_every)
 
     def documents(self) -> DataFrame:
@@ -83,14 +89,20 @@ class DocumentStore:
     def apply(self, batch_id: int, stacked_rows: DataFrame) -> None:
         """Add a batch of clean rows, then insert, replace and delete the documents they affect."""
         arrivals = self._rows.append(batch_id, contenders(stacked_rows))
-        rows = self._rows.read(before=batch_id + 1)
-        by_extract = Extracts.unstacked(rows)
-        if self._documents.last_batch(before=batch_id) is not None:
-            scope = scope_of(arrivals, by_extract[REGISTER])
-            changes = with_json(rebuilt(scope, filed_under(scope, rows), self._settings))
-            self._documents.merge(batch_id, changes.withColumn(DELETED, F.isnull("patient")))
-        else:
-            self._documents.merge(batch_id, Consolidation(by_extract, self._settings).documents)
+        self._feeders.append(batch_id, retirements(arrivals))
+        if self._documents.last_batch(before=batch_id) is None:
+            everyone = Consolidation(Extracts.unstacked(arrivals), self._settings)
+            self._documents.merge(batch_id, everyone.documents)
+            return
+
+        def stored_retirements(wanted: DataFrame) -> DataFrame:
+            table = self._rows if "ipp" in wanted.columns else self._feeders
+            return retirements(table.matching(wanted, before=batch_id + 1))
+
+        scope = scope_of(arrivals, stored_retirements)
+        rows = self._rows.matching(scope, before=batch_id + 1)
+        changes = with_json(rebuilt(scope, rows, self._settings))
+        self._documents.merge(batch_id, changes.withColumn(DELETED, F.isnull("patient")))
 
     def start(self, snapshot: Extracts) -> None:
         """Fill a new store from raw extracts. A store that has been started is left as it is."""

@@ -4,6 +4,7 @@ A batch mixes rows of all four extracts, so everything here works on them stacke
 table. That takes one scan, one join and two shuffles for all extracts together.
 """
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from chartfold.functions.ranking import Ranking, ordered_list
 from chartfold.functions.text import trimmed
 from chartfold.layouts import ADDRESSES, ANSWERS, PATIENTS, REGISTER
 from chartfold.operators.grouping import pick_first
-from chartfold.operators.joins import lookup, measured
+from chartfold.operators.joins import measured
 from chartfold.plans.core import answers, document, records, register, stays
 from chartfold.plans.core.consolidation import PERSON
 from chartfold.settings import Settings
@@ -67,17 +68,16 @@ def contenders(rows: DataFrame, owner: str = "ipp") -> DataFrame:
     return pick_first(counting, [owner, "extract_name", *stays.PLACE], _any_ranking())
 
 
-def scope_of(arrivals: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each `ipp` whose rows the arrivals call for, given all register entries, old and new.
+def scope_of(arrivals: DataFrame, retirements: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each `ipp` whose rows the arrivals call for.
 
     A number's rows lie, or lay until now, under the number itself or one of its principals. Those
     are marked `affected`; the others are the numbers that were ever retired into them.
+    `retirements` finds all those, old and new, that agree with a column of `ipp` or `successor`.
     """
-    links = register.retirements(entries)
-    numbers = arrivals.select("ipp").distinct()
-    principals = lookup(links, numbers, ["ipp"], "left_semi").select("successor")
-    persons = principals.union(numbers).distinct()
-    feeders = lookup(links, persons, ["successor"], "left_semi")
+    numbers = measured(arrivals.select("ipp").distinct())
+    persons = measured(retirements(numbers).select("successor").union(numbers).distinct())
+    feeders = retirements(persons)
     marked = feeders.select("ipp", F.lit(False).alias("affected")).union(
         persons.withColumn("affected", F.lit(True))
     )

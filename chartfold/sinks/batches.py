@@ -1,93 +1,162 @@
-"""Parquet tables that change batch by batch.
+"""Parquet tables that change batch by batch, at a cost that follows the batch.
 
-A batch is one folder, named for its id, and counts only once Spark has marked it complete. Writing
-a batch again replaces it, so a job that repeats its last batch after a stop neither loses nor
-doubles rows. A table takes one writer at a time.
+A batch is one folder, named for its id, and counts only once it is marked complete. Writing a
+batch again replaces it, so a job that repeats its last batch after a stop neither loses nor doubles
+rows. A table takes one writer at a time.
 
-Every so many batches a table writes a snapshot of itself, so that a reader opens only a few
-folders however long a stream has run. Once a later batch is complete, the folders older than a
-snapshot may be archived.
+Inside a batch, rows are partitioned by a hash bucket of their key and sorted by it, so looking up
+keys opens only their buckets. A bucket that has gathered many batches is compacted into a snapshot
+by the next batch that touches it. Its older folders may be archived once a later batch is complete.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartfold.functions.ranking import greatest
 from chartfold.operators.grouping import pick_first
-from chartfold.operators.joins import lookup
-from chartfold.workspace import Folder, checkpoint
+from chartfold.operators.joins import BROADCAST_BYTES, checkpoint_with_size, lookup, measured
+from chartfold.workspace import Folder, new_folder
 
 # In the changes to a keyed table, true in this column deletes the row's key.
 DELETED = "_deleted"
 
+# The number of buckets of a new table, by default that of the cores. A table keeps it for good.
+BUCKETS_SETTING = "spark.chartfold.buckets"
+
+
+class Part(NamedTuple):
+    """One bucket of one batch."""
+
+    batch: int
+    bucket: int
+
+
+def _numbers_in(name: str) -> list[int]:
+    return [int(step.partition("=")[2]) for step in name.split("/") if "=" in step]
+
 
 class BatchLog:
     """A folder of batches, with a schema given as DDL."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], bucket: Column
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._columns = StructType.fromDDL(schema).fieldNames()
-        self._stored_schema = f"{schema}, batch bigint"
-        self._partition_by = list(partition_by)
+        self._stored_schema = f"{schema}, batch bigint, bucket int"
+        self._keys = keys
+        self._bucket = bucket
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The complete batches in ascending order, optionally only those before an id."""
-        markers = self._folder.find("batch=*/_SUCCESS")
-        ids = (int(marker.removeprefix("batch=").partition("/")[0]) for marker in markers)
+        ids = (_numbers_in(marker)[0] for marker in self._folder.find("batch=*/_SUCCESS"))
         return sorted(batch_id for batch_id in ids if before is None or batch_id < before)
 
-    def write(self, batch_id: int, rows: DataFrame) -> None:
-        """Store the rows of a batch, in place of any earlier attempt at it."""
+    def parts(self, before: int | None, buckets: Collection[int] | None) -> list[Part]:
+        """The parts of those batches, oldest first, optionally only those of some buckets."""
+        complete = set(self.batch_ids(before))
+        if not complete or (buckets is not None and not buckets):
+            return []
+        wanted = "*" if buckets is None else "{" + ",".join(map(str, buckets)) + "}"
+        found = (Part(*_numbers_in(name)) for name in self._folder.find(f"batch=*/bucket={wanted}"))
+        return sorted(part for part in found if part.batch in complete)
+
+    def write(self, batch_id: int, rows: DataFrame, covering: Iterable[int] = ()) -> None:
+        """Store a batch in place of any earlier attempt. It covers those buckets even if empty."""
         (
-            rows.select(*self._columns)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            rows.select(*self._columns, self._bucket.alias("bucket"))
+            .hint("rebalance", "bucket")
+            .sortWithinPartitions("bucket", *self._keys)
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
             .option("partitionOverwriteMode", "static")
-            .parquet(self._path(batch_id), mode="overwrite", partitionBy=self._partition_by)
+            .parquet(f"{self._folder.uri}/batch={batch_id}", "overwrite", partitionBy="bucket")
         )
+        for bucket in covering:
+            self._folder.make(f"batch={batch_id}/bucket={bucket}")
+        self._folder.touch(f"batch={batch_id}/_SUCCESS")
 
-    def read(self, batch_ids: Iterable[int]) -> DataFrame:
-        """The rows of some batches, with their id in the column `batch`."""
+    def read(self, parts: Iterable[Part]) -> DataFrame:
+        """The rows of some parts, with their batch's id in the column `batch`."""
         reader = self._spark.read.schema(self._stored_schema)
-        paths = [self._path(batch_id) for batch_id in batch_ids]
+        paths = [f"{self._folder.uri}/batch={batch}/bucket={bucket}" for batch, bucket in parts]
         if paths:
             reader = reader.option("basePath", self._folder.uri)
-        return reader.parquet(*paths)
+        return reader.parquet(*paths).drop("bucket")
 
-    def _path(self, batch_id: int) -> str:
-        return f"{self._folder.uri}/batch={batch_id}"
 
+class _BucketedTable:
+    """For each bucket a snapshot, and the batches that came after it."""
 
-class _SnapshottedTable:
-    """A snapshot, and the batches that came after it."""
-
-    def __init__(self, snapshots: BatchLog, changes: BatchLog, snapshot_every: int):
-        self._snapshots = snapshots
-        self._changes = changes
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        change_schema: str,
+        keys: Sequence[str],
+        snapshot_every: int,
+    ):
+        folder = Folder(spark, path)
+        if not folder.find("_buckets=*"):
+            cores = spark.sparkContext.defaultParallelism
+            folder.touch(f"_buckets={int(spark.conf.get(BUCKETS_SETTING, None) or cores)}")
+        (count,) = _numbers_in(folder.find("_buckets=*")[0])
+        self._keys = keys
+        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(count))
+        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema, keys, self._bucket)
+        self._changes = BatchLog(spark, f"{path}/changes", change_schema, keys, self._bucket)
         self._snapshot_every = snapshot_every
 
     def last_batch(self, before: int | None = None) -> int | None:
         """The id of the newest complete batch, optionally before an id. None if there is none."""
-        snapshot, later = self._layers(before)
-        return max(snapshot + later, default=None)
-
-    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The last snapshot's id, in a list that is empty if there is none, and later batches."""
-        snapshot = self._snapshots.batch_ids(before)[-1:]
-        covered = max(snapshot, default=-1)
-        return snapshot, [number for number in self._changes.batch_ids(before) if number > covered]
-
-    def _snapshot_due(self, batch_id: int) -> bool:
-        _, later = self._layers(before=batch_id)
-        return len(later) + 1 >= self._snapshot_every
+        ids = self._snapshots.batch_ids(before) + self._changes.batch_ids(before)
+        return max(ids, default=None)
 
-
-class GrowingTable(_SnapshottedTable):
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a batch."""
+        return self._rows(*self._layers(before, None))
+
+    def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows whose key is in `wanted`, which is read twice. Only their buckets are opened."""
+        keys = wanted.select(*self._keys)
+        buckets = keys.agg(F.collect_set(self._bucket)).first()[0]
+        return lookup(self._rows(*self._layers(before, buckets)), keys, self._keys, "left_semi")
+
+    def _rows(self, snapshots: list[Part], later: list[Part]) -> DataFrame:
+        raise NotImplementedError
+
+    def _layers(
+        self, before: int | None, buckets: Collection[int] | None
+    ) -> tuple[list[Part], list[Part]]:
+        """The last snapshot of each bucket that has one, and the changes since."""
+        newest = {part.bucket: part for part in self._snapshots.parts(before, buckets)}
+        changes = self._changes.parts(before, buckets)
+        later = [part for part in changes if part > newest.get(part.bucket, Part(-1, -1))]
+        return list(newest.values()), later
+
+    def _write(
+        self, batch_id: int, rows: DataFrame, condense: Callable[[DataFrame], DataFrame]
+    ) -> list[Part]:
+        """Store a batch, compact those of its buckets that are due, and list its parts."""
+        self._changes.write(batch_id, rows)
+        written = [part for part in self._changes.parts(None, None) if part.batch == batch_id]
+        _, earlier = self._layers(batch_id, [part.bucket for part in written])
+        depths = Counter(part.bucket for part in earlier + written)
+        due = {bucket for bucket, depth in depths.items() if depth >= self._snapshot_every}
+        if due or batch_id in self._snapshots.batch_ids():
+            snapshots, later = self._layers(batch_id, due)
+            later += [part for part in written if part.bucket in due]
+            self._snapshots.write(batch_id, condense(self._rows(snapshots, later)), due)
+        return written
+
+
+class GrowingTable(_BucketedTable):
     """A table to which each batch adds rows. A snapshot keeps what `condense` leaves of them."""
 
     def __init__(
@@ -95,36 +164,25 @@ class GrowingTable(_SnapshottedTable):
         spark: SparkSession,
         path: str,
         schema: str,
-        partition_by: Sequence[str] = (),
+        keys: Sequence[str],
         condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         snapshot_every: int = 64,
     ):
-        super().__init__(
-            BatchLog(spark, f"{path}/snapshots", schema, partition_by),
-            BatchLog(spark, f"{path}/changes", schema, partition_by),
-            snapshot_every,
-        )
+        super().__init__(spark, path, schema, schema, keys, snapshot_every)
         self._condense = condense
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Add the rows of a batch, and return them as stored."""
-        self._changes.write(batch_id, rows)
-        added = self._changes.read([batch_id]).drop("batch")
-        if self._snapshot_due(batch_id):
-            everything = self.read(before=batch_id).unionByName(added)
-            self._snapshots.write(batch_id, self._condense(everything))
-        return added
+        return self._rows([], self._write(batch_id, rows, self._condense))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch."""
-        snapshot, later = self._layers(before)
+    def _rows(self, snapshots: list[Part], later: list[Part]) -> DataFrame:
         rows = self._changes.read(later)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read(snapshot))
+        if snapshots:
+            rows = rows.unionByName(self._snapshots.read(snapshots))
         return rows.drop("batch")
 
 
-class KeyedTable(_SnapshottedTable):
+class KeyedTable(_BucketedTable):
     """A table with one row per key, in which each batch inserts, replaces and deletes rows.
 
     Between snapshots a batch writes only its changes, which readers lay over the last snapshot.
@@ -138,12 +196,7 @@ class KeyedTable(_SnapshottedTable):
         keys: Sequence[str],
         snapshot_every: int = 16,
     ):
-        super().__init__(
-            BatchLog(spark, f"{path}/snapshots", schema),
-            BatchLog(spark, f"{path}/changes", f"{schema}, {DELETED} boolean"),
-            snapshot_every,
-        )
-        self._keys = keys
+        super().__init__(spark, path, schema, f"{schema}, {DELETED} boolean", keys, snapshot_every)
 
     def merge(self, batch_id: int, changes: DataFrame) -> None:
         """Apply at most one change per key: the key's new row, or a row marked `DELETED`."""
@@ -151,23 +204,32 @@ class KeyedTable(_SnapshottedTable):
             changes = changes.withColumn(DELETED, F.lit(False))
         if self.last_batch(before=batch_id) is None:
             self._snapshots.write(batch_id, changes.where(~F.col(DELETED)))
-        elif self._snapshot_due(batch_id):
-            rows = self._overlaid(self.read(before=batch_id), checkpoint(changes))
-            self._snapshots.write(batch_id, rows)
         else:
-            self._changes.write(batch_id, changes)
+            self._write(batch_id, changes, lambda rows: rows)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch."""
-        snapshot, later = self._layers(before)
-        rows = self._snapshots.read(snapshot).drop("batch")
+    def _rows(self, snapshots: list[Part], later: list[Part]) -> DataFrame:
+        rows = self._snapshots.read(snapshots).drop("batch")
         if not later:
             return rows
         changes = self._changes.read(later)
-        if len(later) > 1:
+        if len({part.batch for part in later}) > 1:
             changes = pick_first(changes, self._keys, [greatest("batch")])
-        return self._overlaid(rows, changes)
-
-    def _overlaid(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = lookup(rows, changes.select(*self._keys), self._keys, "left_anti")
         return untouched.unionByName(changes.where(~F.col(DELETED)).select(*rows.columns))
+
+
+def fixed_table(
+    rows: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES
+) -> Callable[[DataFrame], DataFrame]:
+    """Prepare a table for joins with many batches: a function from a batch to the rows it needs.
+
+    The table is broadcast whole if its measured size allows. Otherwise it is stored in buckets,
+    and each batch gets only the rows of its own keys.
+    """
+    saved, size = checkpoint_with_size(rows)
+    if size <= max_bytes:
+        return lambda batch: F.broadcast(saved)
+    spark = rows.sparkSession
+    table = GrowingTable(spark, new_folder(spark, "fixed"), saved.schema.toDDL(), keys)
+    table.append(0, saved)
+    return lambda batch: measured(table.matching(measured(batch.select(*keys).distinct())))

@@ -1,48 +1,68 @@
 """Live tables fed by the rows and files of the four extracts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartfold.functions.ranking import first_by
+from chartfold.functions.ranking import Ranking, first_by
 from chartfold.layouts import EXTRACT_COLUMNS
+from chartfold.operators.joins import measured
 from chartfold.plans.core import answers, stays
 from chartfold.plans.core.consolidation import PERSON, cleaned
 from chartfold.plans.core.register import with_canonical
 from chartfold.plans.deliveries.incremental import DocumentStore
 from chartfold.plans.deliveries.messages import has_number
 from chartfold.settings import Settings
+from chartfold.sinks.batches import KeyedTable, fixed_table
 from chartfold.sources.delivered_files import prepare_landing, read_landed
 from chartfold.sources.extracts import Extracts
-from chartfold.streaming.live import LiveTable, appending, batch_by_batch, upserting, watching
+from chartfold.streaming.live import LiveTable, appending, batch_by_batch, watching
+
+
+def _best_per_key(
+    rows: DataFrame,
+    redirects: DataFrame,
+    keys: Sequence[str],
+    ranking: Ranking,
+    count: str,
+    folder: str,
+    name: str,
+) -> LiveTable:
+    """Keep each key's best row and its `count` of rows, from a stream of clean rows with an `ipp`.
+
+    The stored table is the only state. A batch reads just its own numbers' redirects and its own
+    keys' rows.
+    """
+    spark, fields = rows.sparkSession, rows.drop("ipp", *keys).columns
+    redirects_of = fixed_table(redirects, ["ipp"])
+    schema = f"canonical_ipp string, {rows.drop('ipp').schema.toDDL()}, {count} bigint"
+    table = KeyedTable(spark, f"{folder}/{name}", schema, keys)
+
+    def best(contenders: DataFrame) -> DataFrame:
+        summary = first_by(F.struct(*fields), ranking).alias("best"), F.sum(count).alias(count)
+        return contenders.groupBy(*keys).agg(*summary).select(*keys, "best.*", count)
+
+    def apply(batch_id: int, batch: DataFrame) -> None:
+        resolved = with_canonical(batch, redirects_of(batch))
+        arrived = measured(best(resolved.withColumn(count, F.lit(1))))
+        table.merge(batch_id, best(table.matching(arrived, before=batch_id).unionByName(arrived)))
+
+    return LiveTable(spark, [batch_by_batch(rows, folder, name, apply)], table.read)
 
 
 def opposition_register(rows: DataFrame, redirects: DataFrame, folder: str) -> LiveTable:
     """The deciding answer and the count of answers per person, from a stream of raw answers."""
-    state = (
-        with_canonical(answers.clean_answers(rows.where(has_number())), redirects)
-        .groupBy(*PERSON)
-        .agg(
-            first_by(F.struct(*answers.ANSWER_FIELDS), answers.answer_ranking()).alias("best"),
-            F.count("*").alias("answer_count"),
-        )
-        .select(*PERSON, "best.*", "answer_count")
-    )
-    return upserting(state, PERSON, folder, "register", rejects=rows.where(~has_number()))
+    clean, ranking = answers.clean_answers(rows.where(has_number())), answers.answer_ranking()
+    live = _best_per_key(clean, redirects, PERSON, ranking, "answer_count", folder, "register")
+    return live.with_quarantine(rows.where(~has_number()), folder)
 
 
 def address_book(rows: DataFrame, redirects: DataFrame, folder: str) -> LiveTable:
     """Each distinct address and how often it was seen, from a stream of raw address rows."""
-    state = (
-        with_canonical(stays.clean_stays(rows), redirects)
-        .groupBy(*stays.ADDRESS_KEY)
-        .agg(
-            first_by(F.struct(*stays.ADDRESS_DETAILS), stays.entry_ranking()).alias("best"),
-            F.count("*").alias("seen_count"),
-        )
-        .select(*stays.ADDRESS_KEY, "best.*", "seen_count")
-    )
-    unusable = rows.where(~stays.is_usable())
-    return upserting(state, stays.ADDRESS_KEY, folder, "addresses", rejects=unusable)
+    clean, keys, ranking = stays.clean_stays(rows), stays.ADDRESS_KEY, stays.entry_ranking()
+    live = _best_per_key(clean, redirects, keys, ranking, "seen_count", folder, "addresses")
+    return live.with_quarantine(rows.where(~stays.is_usable()), folder)
 
 
 def documents(spark: SparkSession, streams: Extracts, settings: Settings, folder: str) -> LiveTable:

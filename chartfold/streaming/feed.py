@@ -21,7 +21,7 @@ from chartfold.plans.deliveries.messages import (
     oldest_first,
 )
 from chartfold.settings import Settings
-from chartfold.sinks.batches import DELETED, GrowingTable, KeyedTable
+from chartfold.sinks.batches import DELETED, GrowingTable, KeyedTable, fixed_table
 from chartfold.streaming.live import LiveTable, batch_by_batch, upserting
 from chartfold.workspace import checkpoint
 
@@ -39,7 +39,8 @@ def record_states(messages: DataFrame, folder: str) -> LiveTable:
     """
     deleted = is_delete().alias(DELETED)
     state = clean_records(last_messages(messages), "update_id", "changed_at", deleted)
-    return upserting(state, ["ipp"], folder, "records", rejects=messages.where(~has_number()))
+    live = upserting(state, ["ipp"], folder, "records")
+    return live.with_quarantine(messages.where(~has_number()), folder)
 
 
 def hourly_quality(messages: DataFrame, folder: str, late_after_seconds: int = 3600) -> LiveTable:
@@ -98,12 +99,15 @@ def duplicate_alerts(
 ) -> LiveTable:
     """One alert per message that gives a number the identity of another known patient."""
     spark = messages.sparkSession
-    alerts = GrowingTable(spark, f"{folder}/alerts", _DUPLICATE_ALERT)
+    alerts = GrowingTable(spark, f"{folder}/alerts", _DUPLICATE_ALERT, ["update_id"])
+    redirects_of = fixed_table(redirects, ["ipp"])
+    holders_of = fixed_table(keyed_patients, MATCH_KEY)
 
     def apply(batch_id: int, batch: DataFrame) -> None:
-        claims = measured(with_canonical(batch.distinct(), redirects))
-        found = matches_elsewhere(claims, keyed_patients)
-        alerts.append(batch_id, found.join(alerts.read(before=batch_id), "update_id", "anti"))
+        claims = measured(with_canonical(batch.distinct(), redirects_of(batch)))
+        found = matches_elsewhere(claims, holders_of(claims))
+        raised = alerts.matching(claims, before=batch_id)
+        alerts.append(batch_id, found.join(raised, "update_id", "anti"))
 
     keyed = with_match_key(_upserts(messages), settings.unknown_birth_date)
     writer = batch_by_batch(keyed.select("update_id", "ipp", *MATCH_KEY), folder, "alerts", apply)
@@ -113,9 +117,17 @@ def duplicate_alerts(
 def overwrite_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """The alerts that newly `arrived` edits raise, and the ones that they may withdraw.
 
-    Only a new edit, or one that now follows a new edit, can have changed its standing.
+    Only a new edit, or one that now follows a new edit, can have changed its standing. So of the
+    edits before a number's first arrival, all but the last are dropped before any shuffle.
     """
-    related = lookup(earlier, arrived, ["ipp"], "left_semi")
+    made = F.struct(*EDIT_ORDER)
+    firsts = measured(arrived.groupBy("ipp").agg(F.min(made).alias("first_arrival")))
+    related = (
+        lookup(earlier, firsts, ["ipp"], "inner")
+        .groupBy("ipp", F.when(made >= F.col("first_arrival"), F.col("update_id")))
+        .agg(F.max_by(F.struct(*earlier.columns), made).alias("edit"))
+        .select("edit.*")
+    )
     edits = (
         related.withColumn("new", F.lit(False))
         .unionByName(arrived.withColumn("new", F.lit(True)))
@@ -145,12 +157,12 @@ def overwrite_alerts(messages: DataFrame, folder: str) -> LiveTable:
     """
     spark = messages.sparkSession
     upserts = _upserts(messages).select("ipp", *EDIT_ORDER, "family_name", "birth_date")
-    edits = GrowingTable(spark, f"{folder}/edits", upserts.schema.toDDL())
+    edits = GrowingTable(spark, f"{folder}/edits", upserts.schema.toDDL(), ["ipp"])
     alerts = KeyedTable(spark, f"{folder}/alerts", _OVERWRITE_ALERT, ["update_id"])
 
     def apply(batch_id: int, batch: DataFrame) -> None:
         arrived = measured(batch)
         edits.append(batch_id, arrived)
-        alerts.merge(batch_id, overwrite_changes(edits.read(before=batch_id), arrived))
+        alerts.merge(batch_id, overwrite_changes(edits.matching(arrived, before=batch_id), arrived))
 
     return LiveTable(spark, [batch_by_batch(upserts, folder, "alerts", apply)], alerts.read)

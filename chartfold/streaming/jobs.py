@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from chartfold.functions.text import trimmed
 from chartfold.layouts import ADDRESSES, ANSWERS
-from chartfold.operators.joins import measured
 from chartfold.plans.core.consolidation import Consolidation
 from chartfold.settings import SNAPSHOT, Settings
 from chartfold.sources.extracts import Extracts
 from chartfold.streaming import extracts, feed
 from chartfold.streaming.replay import Replay
-from chartfold.workspace import checkpoint
 
 _MESSAGES = "patient_updates"
 
@@ -90,11 +88,7 @@ def stream_duplicate_alerts(
     replay = Replay(spark, tables_dir, output_dir)
     run = Consolidation.of_tables(spark, tables_dir, settings)
     live = feed.duplicate_alerts(
-        replay.stream(_MESSAGES),
-        checkpoint(run.keyed_patients),
-        measured(run.redirects),
-        settings,
-        replay.folder,
+        replay.stream(_MESSAGES), run.keyed_patients, run.redirects, settings, replay.folder
     )
     return replay.feed(live)
 

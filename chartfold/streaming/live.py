@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -45,6 +45,10 @@ class LiveTable:
     writers: Sequence[DataStreamWriter]
     read: Callable[[], DataFrame]
 
+    def with_quarantine(self, rejects: DataFrame, folder: str) -> "LiveTable":
+        """The same table with one more query, which appends a stream to the folder's quarantine."""
+        return replace(self, writers=[*self.writers, appending(rejects, folder, "quarantine")])
+
     def start(self, **trigger: object) -> list[StreamingQuery]:
         """Start the queries with a trigger such as `processingTime="1 minute"`."""
         with _defaulting(self.spark, _STATE_ON_DISK):
@@ -84,13 +88,9 @@ def batch_by_batch(
     return _writer(rows, folder, name).foreachBatch(lambda batch, batch_id: apply(batch_id, batch))
 
 
-def upserting(
-    state: DataFrame, keys: Sequence[str], folder: str, name: str, rejects: DataFrame | None = None
-) -> LiveTable:
-    """Keep a streaming aggregate in the keyed table `name`, and the `rejects` in a quarantine."""
+def upserting(state: DataFrame, keys: Sequence[str], folder: str, name: str) -> LiveTable:
+    """Keep a streaming aggregate in the keyed table `name`."""
     spark = state.sparkSession
     table = KeyedTable(spark, f"{folder}/{name}", state.drop(DELETED).schema.toDDL(), keys)
-    writers = [batch_by_batch(state, folder, name, table.merge).outputMode("update")]
-    if rejects is not None:
-        writers.append(appending(rejects, folder, "quarantine"))
-    return LiveTable(spark, writers, table.read)
+    writer = batch_by_batch(state, folder, name, table.merge).outputMode("update")
+    return LiveTable(spark, [writer], table.read)

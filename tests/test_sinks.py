@@ -1,20 +1,22 @@
 """Tables that change batch by batch, and writes that sort rows out."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartfold.sinks.batches import DELETED, GrowingTable, KeyedTable
-from chartfold.sinks.tables import store_sorted_out
-from tests.support import assert_same_rows, frame, tuples
+from chartfold.sinks.batches import BUCKETS_SETTING, DELETED, GrowingTable, KeyedTable, fixed_table
+from chartfold.sinks.tables import RewrittenTable, store_sorted_out
+from tests.support import assert_same_rows, frame, rows_anywhere, tuples
 
 ROW = "key string, value int"
 
 
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
-    table = GrowingTable(spark, str(tmp_path), ROW)
+    table = GrowingTable(spark, str(tmp_path), ROW, ["key"])
     assert tuples(table.read()) == []
     for batch_id, value in [(0, 1), (10, 2), (10, 3), (11, 4)]:
         table.append(batch_id, frame(spark, [("a", value)], ROW))
@@ -33,7 +35,9 @@ def test_a_growing_table_is_read_from_its_condensed_snapshot(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
-def test_a_keyed_table_follows_its_changes_across_snapshots(spark, tmp_path):
+@pytest.mark.parametrize("buckets", [1, 5])
+def test_a_keyed_table_follows_its_changes_across_snapshots(spark, tmp_path, configure, buckets):
+    configure({BUCKETS_SETTING: buckets})
     chance = random.Random(2)
     table = KeyedTable(spark, str(tmp_path), ROW, ["key"], snapshot_every=3)
     states = [{}]
@@ -46,7 +50,50 @@ def test_a_keyed_table_follows_its_changes_across_snapshots(spark, tmp_path):
         states.append(untouched | {key: value for key, value, deleted in changes if not deleted})
     for batch_id, state in enumerate(states):
         assert_same_rows(tuples(table.read(before=batch_id)), state.items())
-    assert len(list(tmp_path.glob("snapshots/batch=*"))) == 2
+    snapshots = Counter(folder.name for folder in tmp_path.glob("snapshots/batch=*/bucket=*"))
+    assert max(snapshots.values()) == 2
+
+
+def test_a_batch_reads_and_compacts_only_the_buckets_of_its_keys(spark, tmp_path, configure):
+    table = KeyedTable(spark, str(tmp_path), ROW, ["key"], snapshot_every=2)
+    table.merge(0, frame(spark, [(str(number), 0) for number in range(100)], ROW))
+    configure({BUCKETS_SETTING: 3})
+    table = KeyedTable(spark, str(tmp_path), ROW, ["key"], snapshot_every=2)
+    for batch_id in (1, 2):
+        table.merge(batch_id, frame(spark, [("7", batch_id)], ROW))
+    found = table.matching(frame(spark, [("7",)], ROW))
+    assert (tuples(found), len(found.inputFiles())) == ([("7", 2)], 1)
+    assert len(list(tmp_path.glob("snapshots/batch=2/bucket=*"))) == 1
+    assert (table.read().count(), len(table.read().inputFiles())) == (100, 8)
+
+
+def test_a_bucket_that_is_compacted_to_nothing_stays_empty(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ROW, ["key"], snapshot_every=1)
+    table.merge(0, frame(spark, [("a", 1)], ROW))
+    table.merge(1, frame(spark, [("a", 1, True)], f"{ROW}, {DELETED} boolean"))
+    assert tuples(table.read()) == []
+
+
+def test_a_fixed_table_too_large_to_broadcast_gives_a_batch_only_its_rows(spark):
+    rows = frame(spark, [(str(number), number) for number in range(100)], ROW)
+    batch = frame(spark, [("7",), ("7",), ("x",), (None,)], ROW)
+    assert tuples(fixed_table(rows, ["key"], max_bytes=100)(batch)) == [("7", 7)]
+    assert fixed_table(rows, ["key"])(batch).count() == 100
+
+
+def test_an_interrupted_rewrite_is_completed_and_keeps_no_old_row(spark, tmp_path, monkeypatch):
+    def empty_and_fail(_, rows):
+        rows.limit(0).write.parquet(f"{tmp_path}/rows", mode="overwrite")
+        raise OSError("machine lost")
+
+    table = RewrittenTable(spark, str(tmp_path), "rows")
+    stored = table.started_with(lambda: frame(spark, [("a", 1), ("b", 2)], ROW))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="machine lost"):
+        patch.setattr(RewrittenTable, "_write", empty_and_fail)
+        table.replace(stored.where("key = 'b'"))
+    reopened = RewrittenTable(spark, str(tmp_path), "rows")
+    assert tuples(reopened.started_with(lambda: frame(spark, [("a", 1)], ROW))) == [("b", 2)]
+    assert {row["key"] for row in rows_anywhere(tmp_path)} == {"b"}
 
 
 def test_a_rerun_empties_the_quarantine_of_an_earlier_run(spark, tmp_path):

@@ -4,13 +4,14 @@ import os
 import uuid
 from collections import defaultdict
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from chartfold.layouts import TABLE_SCHEMAS
 from chartfold.settings import SNAPSHOT
-from chartfold.sinks.batches import BatchLog
+from chartfold.sinks.batches import BUCKETS_SETTING, BatchLog, fixed_table
 from chartfold.sources.extracts import Extracts
 from chartfold.streaming import extracts, feed, jobs
 from tests.support import (
@@ -68,6 +69,14 @@ def crash(monkeypatch):
     return run
 
 
+@pytest.fixture(params=["broadcast", "bucketed"])
+def fixed_tables(request, monkeypatch):
+    """Run a test also as if the tables that a stream joins were too large to broadcast."""
+    if request.param == "bucketed":
+        for module in (extracts, feed):
+            monkeypatch.setattr(module, "fixed_table", partial(fixed_table, max_bytes=0))
+
+
 def message(update_id, ipp, family=None, birth=None, kind="upsert", delay=0):
     """A change message whose edit was made `update_id` minutes after noon."""
     changed = NOON + timedelta(minutes=update_id)
@@ -75,6 +84,7 @@ def message(update_id, ipp, family=None, birth=None, kind="upsert", delay=0):
     return update_id, changed, sent, "nord", kind, ipp, family, None, '["Ana"]', birth
 
 
+@pytest.mark.usefixtures("fixed_tables")
 def test_an_older_answer_does_not_undo_an_objection(spark, inbox, crash, tmp_path):
     table = "opposition_recherche"
     redirects = frame(spark, [("2", "1")], REDIRECT)
@@ -125,6 +135,7 @@ def test_a_message_counts_once_however_late_its_repeat(inbox, crash, tmp_path):
     assert_same_rows(tuples(live.read()), expected)
 
 
+@pytest.mark.usefixtures("fixed_tables")
 def test_a_duplicate_alert_is_raised_once(spark, inbox, crash, tmp_path):
     known = frame(
         spark,
@@ -169,7 +180,8 @@ def test_documents_are_right_after_every_batch(spark, inbox, tmp_path):
         assert_same_rows(tuples(live.read()), sql_documents(tmp_path / "plain", so_far).items())
 
 
-def test_a_long_running_stream_stays_right_across_a_snapshot(spark, inbox, tmp_path):
+def test_a_long_running_stream_stays_right_across_a_snapshot(spark, inbox, tmp_path, configure):
+    configure({BUCKETS_SETTING: 1})
     table = "opposition_recherche"
     redirects = frame(spark, [], REDIRECT)
     live = extracts.opposition_register(inbox.stream(table), redirects, str(tmp_path))
