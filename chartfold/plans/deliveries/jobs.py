@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +12,26 @@ from chartfold.plans.core.consolidation import PERSON, Consolidation
 from chartfold.plans.core.records import RECORD_FIELDS, clean_records, record_ranking
 from chartfold.plans.core.register import with_canonical
 from chartfold.plans.deliveries.audit import audit_files, ragged_records
+from chartfold.plans.deliveries.drift import drift
 from chartfold.plans.deliveries.incremental import DocumentStore, changes_from
-from chartfold.plans.deliveries.messages import apply_messages, has_number, identity_versions
+from chartfold.plans.deliveries.messages import (
+    apply_messages,
+    current_records,
+    has_number,
+    identity_versions,
+    unedited,
+)
 from chartfold.settings import SNAPSHOT, Settings
 from chartfold.sinks.publication import Publication
-from chartfold.sinks.tables import store_table
-from chartfold.sources.delivered_files import land_files, landed_extracts, read_landed
+from chartfold.sinks.tables import RewrittenTable, store_table
+from chartfold.sources.delivered_files import (
+    delivered_rows,
+    land_files,
+    landed_extracts,
+    read_landed,
+)
 from chartfold.sources.extracts import Extracts
+from chartfold.sources.published import read_json_lines
 from chartfold.sources.tables import read_table, table_extracts
 from chartfold.workspace import new_folder, run_together
 
@@ -65,6 +77,17 @@ def audit_extract_files(
     return audit_files(files, store_table(ragged_records(files), f"{output_dir}/quarantine"))
 
 
+def delivery_drift_report(
+    spark: SparkSession, tables_dir: str, max_distance: float = 0.2, least_records: int = 100
+) -> DataFrame:
+    """Compare each day's deliveries with the loaded extracts, to catch a change of format."""
+    day = F.to_date("received_at").alias("received_day")
+    delivered = delivered_rows(read_table(spark, tables_dir, "extract_files"), keep=[day])
+    drifted = (F.col("distance") > max_distance) & (F.col("record_count") >= least_records)
+    report = drift(delivered, table_extracts(spark, tables_dir))
+    return report.withColumn("drifted", drifted.eqNullSafe(True))
+
+
 def consolidate_extract_files(
     spark: SparkSession,
     tables_dir: str,
@@ -111,7 +134,7 @@ def document_changes(
     files = read_table(spark, tables_dir, "extract_files")
     changes = changes_from(table_extracts(spark, tables_dir), files, settings)
     changes.write.json(path, mode="overwrite")
-    return spark.read.schema(changes.schema).json(path, mode="FAILFAST")
+    return read_json_lines(spark, path, changes.schema)
 
 
 def upsert_patient_records(
@@ -119,21 +142,26 @@ def upsert_patient_records(
 ) -> DataFrame:
     """Merge the change messages into the stored patients, and pick each best record anew.
 
-    The merged table is stored as a new version beside the old, which a failed merge thus cannot
-    harm. Messages without a number go to a quarantine.
+    The first run on an `output_dir` stores the patients extract, and every run merges into what is
+    stored. Deletes are remembered, so an older message in a later batch revives nothing. Messages
+    without a number are added to a quarantine, unless it already holds them.
     """
     output_dir = output_dir or new_folder(spark, "records")
     run = Consolidation.of_tables(spark, tables_dir)
-    patients = read_table(spark, tables_dir, PATIENTS)
     messages = read_table(spark, tables_dir, "patient_updates")
-    stored, _ = run_together(
-        spark,
-        [
-            partial(store_table, patients, f"{output_dir}/patients/version=0"),
-            partial(store_table, messages.where(~has_number()), f"{output_dir}/quarantine"),
-        ],
-    )
-    merged = store_table(apply_messages(stored, messages), f"{output_dir}/patients/version=1")
+
+    def merge() -> DataFrame:
+        table = RewrittenTable(spark, output_dir, PATIENTS)
+        stored = table.started_with(lambda: unedited(read_table(spark, tables_dir, PATIENTS)))
+        return current_records(table.replace(apply_messages(stored, messages)))
+
+    def set_aside() -> None:
+        quarantine = RewrittenTable(spark, output_dir, "quarantine")
+        earlier = quarantine.started_with(lambda: messages.limit(0))
+        new = messages.where(~has_number()).join(earlier, "update_id", "anti")
+        quarantine.replace(earlier.unionByName(new))
+
+    merged, _ = run_together(spark, [merge, set_aside])
     records = with_canonical(clean_records(merged, "from_update"), run.redirects)
     best = pick_first(records, PERSON, record_ranking())
     return best.select("ipp", *PERSON, *RECORD_FIELDS, "from_update")

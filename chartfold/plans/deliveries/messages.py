@@ -2,10 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartfold.functions.ranking import Ranking, smallest
 from chartfold.functions.text import trimmed
-from chartfold.layouts import EXTRACT_COLUMNS, PATIENTS
+from chartfold.layouts import EXTRACT_COLUMNS, PATIENTS, TABLE_SCHEMAS
 from chartfold.operators.joins import lookup
 from chartfold.operators.sequences import in_sequence
 from chartfold.plans.core.records import clean_records
@@ -13,6 +14,12 @@ from chartfold.plans.core.records import clean_records
 # Of two messages, the one that is greater in these columns is the later edit.
 EDIT_ORDER = ("changed_at", "update_id")
 
+# A raw patient row with the message that it comes from, if any.
+_LAST_EDIT = (*EDIT_ORDER, "change_type")
+STORED_RECORD = StructType(
+    [TABLE_SCHEMAS["patient_updates"][name] for name in (*EXTRACT_COLUMNS[PATIENTS], *_LAST_EDIT)]
+)
+
 _TRACKED = ("family_name", "birth_date", "gender")
 
 
@@ -47,14 +54,29 @@ def last_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def apply_messages(patients: DataFrame, messages: DataFrame) -> DataFrame:
-    """The raw patient rows after the messages, with `from_update` on those that a message gave."""
-    last = last_messages(messages)
+def unedited(patients: DataFrame) -> DataFrame:
+    """Raw patient rows as a `STORED_RECORD` table that no message has touched yet."""
+    absent = {name: F.lit(None).cast(STORED_RECORD[name].dataType) for name in _LAST_EDIT}
+    return patients.withColumns(absent)
+
+
+def apply_messages(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """A `STORED_RECORD` table after some more messages, which may be older than those before.
+
+    A number that any message named has one row, its last message, even if that is a delete.
+    """
+    edited = F.isnotnull("update_id")
+    last = last_messages(stored.where(edited).unionByName(messages.select(*stored.columns)))
     changed = last.select(F.col("ipp").alias("number"))
-    kept = lookup(patients.withColumn("number", trimmed("ipp")), changed, ["number"], "left_anti")
-    columns = EXTRACT_COLUMNS[PATIENTS]
-    return kept.select(*columns, F.lit(False).alias("from_update")).unionByName(
-        last.where(~is_delete()).select(*columns, F.lit(True).alias("from_update"))
+    original = stored.where(~edited).withColumn("number", trimmed("ipp"))
+    return lookup(original, changed, ["number"], "left_anti").drop("number").unionByName(last)
+
+
+def current_records(stored: DataFrame) -> DataFrame:
+    """The raw patient rows of a `STORED_RECORD` table, and whether each is `from_update`."""
+    from_update = F.isnotnull("update_id")
+    return stored.where(~(from_update & is_delete())).select(
+        *EXTRACT_COLUMNS[PATIENTS], from_update.alias("from_update")
     )
 
 

@@ -89,11 +89,13 @@ def parse_files(files: DataFrame, wanted: Sequence[str]) -> DataFrame:
     return each_record(placed).selectExpr(*kept, *cells)
 
 
-def delivered_rows(files: DataFrame, extracts: Sequence[str] = tuple(EXTRACT_COLUMNS)) -> DataFrame:
-    """The records of some `extracts` in a table of files (`extract_name`, `csv_text`), stacked."""
+def delivered_rows(
+    files: DataFrame, extracts: Sequence[str] = tuple(EXTRACT_COLUMNS), keep: Sequence[Column] = ()
+) -> DataFrame:
+    """The records of some `extracts` in a table of files, stacked, with what to `keep` of those."""
     columns = dict.fromkeys(name for extract in extracts for name in EXTRACT_COLUMNS[extract])
     theirs = files.where(F.col("extract_name").isin(*extracts))
-    return parse_files(theirs.select("extract_name", "csv_text"), list(columns))
+    return parse_files(theirs.select("extract_name", *keep, "csv_text"), list(columns))
 
 
 def read_landed(
