@@ -1,19 +1,24 @@
 """Jobs that honour and measure patients' objections to research."""
 
+import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartfold.layouts import ANSWERS
 from chartfold.operators.joins import measured
 from chartfold.plans.core.consolidation import PERSON, Consolidation
+from chartfold.plans.identity.chains import chain_ends
 from chartfold.plans.identity.duplicates import number_clusters
-from chartfold.plans.research import cohort, opposition
+from chartfold.plans.research import anonymity, cohort, opposition
 from chartfold.settings import SNAPSHOT, Settings
-from chartfold.sinks.tables import store_table
+from chartfold.sinks.tables import RewrittenTable, store_table
 from chartfold.sources.delivered_files import delivered_rows
 from chartfold.sources.tables import read_table, table_extracts
-from chartfold.workspace import checkpoint, new_folder
+from chartfold.workspace import checkpoint, new_folder, run_together
+
+log = logging.getLogger(__name__)
 
 
 def opposition_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,11 +44,12 @@ def objections_at_risk(
     """Find the patients whom an export would include although they may have objected.
 
     The objection lies under a number that a chain of retirements or an equal identity ties to
-    theirs, which one-level resolution does not follow. A large `cluster_size` points to a
-    catch-all number rather than to one person.
+    theirs, which one-level resolution does not follow. Nobody's answer but their own later one
+    clears a warning. A large `cluster_size` points to a catch-all number rather than to one person.
     """
     run = Consolidation.of_tables(spark, tables_dir, settings).with_measured_redirects()
-    return opposition.overlooked(run, number_clusters(run))
+    links = run_together(spark, [partial(chain_ends, run.redirects), partial(number_clusters, run)])
+    return opposition.overlooked(run, *links)
 
 
 def research_cohort_export(
@@ -63,20 +69,51 @@ def research_store_withdrawals(
     output_dir: str | None = None,
     settings: Settings = SNAPSHOT,
 ) -> DataFrame:
-    """Store the cohort, apply the delivered answers to it, and return who left or joined.
+    """Apply the delivered answers to the stored cohort, and return who left or joined.
 
-    The table is rewritten rather than overlaid, so that a withdrawn patient's row is really gone.
+    The first run on an `output_dir` stores the cohort of the four extracts. The table `cohort` is
+    rewritten rather than overlaid, so that a withdrawn patient's row is really gone. All delivered
+    answers are kept in `delivered_answers`, which holds record numbers and is not for researchers.
+    They are stored first, so neither a stop nor a later delivery can lose an objection.
     """
-    path = f"{output_dir or new_folder(spark, 'research')}/cohort"
+    output_dir = output_dir or new_folder(spark, "research")
     raw = table_extracts(spark, tables_dir)
-    stored = store_table(cohort.members(Consolidation.of_extracts(raw, settings)), path)
-    delivered = delivered_rows(read_table(spark, tables_dir, "extract_files"), [ANSWERS])
+    table = RewrittenTable(spark, output_dir, "cohort")
+    stored = table.started_with(lambda: cohort.members(Consolidation.of_extracts(raw, settings)))
+
+    arrived = delivered_rows(read_table(spark, tables_dir, "extract_files"), [ANSWERS])
+    answers = RewrittenTable(spark, output_dir, "delivered_answers")
+    earlier = answers.started_with(lambda: arrived.limit(0))
+    delivered = answers.replace(earlier.unionByName(arrived).distinct())
+
     changes = measured(cohort.cohort_changes(stored, raw, delivered, settings))
-    store_table(checkpoint(cohort.after_changes(stored, changes)), path)
+    table.replace(cohort.after_changes(stored, changes))
     moves = changes.where("change_kind IN ('withdrawn', 'admitted')")
     return moves.select("pseudonym", "change_kind", "collection_date")
 
 
+def anonymise_research_cohort(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = SNAPSHOT,
+    least_group: int = 5,
+) -> DataFrame:
+    """Coarsen the cohort's traits until `least_group` patients share each, for outside release.
+
+    Stores the released rows without pseudonyms, sorted so that their order tells nothing, and the
+    number of patients per level, null for those withheld. Returns the rows with their pseudonyms.
+    """
+    output_dir = output_dir or new_folder(spark, "release")
+    members = checkpoint(cohort.members(Consolidation.of_tables(spark, tables_dir, settings)))
+    rows = anonymity.anonymised(members, least_group)
+    released = rows.dropna(subset="release_level").drop("pseudonym")
+    store_table(released.sortWithinPartitions(*released.columns), f"{output_dir}/released")
+    report = store_table(rows.groupBy("release_level").count(), f"{output_dir}/report")
+    log.info("Patients by release level: %s", dict(report.collect()))
+    return rows
+
+
 def population_rollup(
     spark: SparkSession, tables_dir: str, settings: Settings = SNAPSHOT
 ) -> DataFrame:

@@ -1,16 +1,19 @@
-WITH deciding AS (
-    SELECT cluster_id, canonical_ipp AS objecting_ipp, research_opposition, collection_date
-    FROM latest_opposition
-    JOIN identity_clusters ON ipp = canonical_ipp
-    WHERE research_opposition IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY cluster_id
-        ORDER BY collection_date DESC NULLS LAST, research_opposition DESC, canonical_ipp
-    ) = 1
+WITH members AS (
+    SELECT
+        c.ipp, cluster_id, cluster_size, coalesce(root_ipp, c.ipp) AS root,
+        research_opposition, collection_date
+    FROM identity_clusters c
+    LEFT JOIN resolve_identifier_chains USING (ipp)
+    LEFT JOIN latest_opposition ON canonical_ipp = c.ipp
 )
-SELECT p.canonical_ipp, d.objecting_ipp, d.collection_date, c.cluster_size
+SELECT
+    p.canonical_ipp, other.ipp AS objecting_ipp, other.collection_date, own.cluster_size,
+    if(other.root = own.root, 'chain', 'cluster') AS tie
 FROM numbered_patients p
-JOIN identity_clusters c ON c.ipp = p.canonical_ipp
-JOIN deciding d USING (cluster_id)
-LEFT JOIN latest_opposition own ON own.canonical_ipp = p.canonical_ipp
-WHERE d.research_opposition AND own.research_opposition IS NOT TRUE
+JOIN members own ON own.ipp = p.canonical_ipp
+JOIN members other ON other.cluster_id = own.cluster_id AND other.research_opposition
+WHERE own.research_opposition IS NULL OR NOT own.research_opposition
+    AND (own.collection_date IS NULL OR own.collection_date <= other.collection_date)
+QUALIFY row_number() OVER (
+    PARTITION BY p.canonical_ipp ORDER BY tie, other.collection_date DESC NULLS LAST, other.ipp
+) = 1

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartfold.functions.ranking import smallest
+from chartfold.functions.ranking import prefer, smallest, sort_key
 from chartfold.operators.grouping import pick_first
 from chartfold.operators.joins import lookup
-from chartfold.plans.core.answers import answer_ranking
+from chartfold.plans.core.answers import ANSWER_FIELDS, answer_ranking
 from chartfold.plans.core.consolidation import PERSON, Consolidation
 from chartfold.workspace import checkpoint
 
@@ -76,17 +76,38 @@ def monthly_counts(stretches: DataFrame, first_month: date, last_month: date) ->
     return steps.withColumns(totals).where("reported").drop("reported")
 
 
-def overlooked(run: Consolidation, clusters: DataFrame) -> DataFrame:
-    """The patients who pass as not objecting, although their cluster's deciding answer objects."""
-    linked = clusters.where("cluster_size > 1").withColumnRenamed("ipp", "canonical_ipp")
-    members = checkpoint(linked.join(run.latest_answers, PERSON, "left"))
-    deciding = pick_first(members, ["cluster_id"], [*answer_ranking(), smallest("canonical_ipp")])
-    objections = deciding.where("research_opposition").select(
-        "cluster_id", F.col("canonical_ipp").alias("objecting_ipp"), "collection_date"
+def overlooked(run: Consolidation, chain_ends: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The patients who pass as not objecting, although an objection stands under a linked number.
+
+    Only the patient's own later answer overrides such an objection. Anyone else's does not, since
+    a catch-all number ties strangers together. An objection in the patient's own retirement chain
+    is named first, with `tie` as `chain`, and otherwise the latest one in their `cluster`.
+    """
+    linked = clusters.where("cluster_size > 1").join(chain_ends, "ipp", "left")
+    circles = F.create_map(
+        F.lit("chain"), F.coalesce("root_ipp", "ipp"), F.lit("cluster"), F.col("cluster_id")
     )
-    exposed = members.where("research_opposition IS NOT TRUE").drop("collection_date")
-    return (
-        lookup(exposed, objections, ["cluster_id"], "inner")
+    members = checkpoint(
+        linked.join(run.latest_answers, F.col("ipp") == F.col("canonical_ipp"), "left").select(
+            F.col("ipp").alias("canonical_ipp"),
+            "cluster_size",
+            *ANSWER_FIELDS,
+            sort_key(answer_ranking()).alias("standing"),
+            F.explode(circles).alias("tie", "circle"),
+        )
+    )
+    latest_first = [*answer_ranking(), smallest("canonical_ipp")]
+    objections = pick_first(members.where("research_opposition"), ["tie", "circle"], latest_first)
+    named = objections.select("tie", "circle", F.struct("*").alias("objection"))
+    warnings = (
+        lookup(members.where("research_opposition IS NOT TRUE"), named, ["tie", "circle"], "inner")
+        .where("objection.standing < standing")
         .join(run.patient_numbers, PERSON, "semi")
-        .select(*PERSON, "objecting_ipp", "collection_date", "cluster_size")
+    )
+    return pick_first(warnings, PERSON, [prefer(F.col("tie") == "chain")]).select(
+        *PERSON,
+        F.col("objection.canonical_ipp").alias("objecting_ipp"),
+        "objection.collection_date",
+        "cluster_size",
+        "tie",
     )
