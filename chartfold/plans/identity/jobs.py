@@ -1,14 +1,17 @@
 """Jobs that find out which record numbers belong to one person."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartfold.plans.core.consolidation import PERSON, Consolidation
-from chartfold.plans.identity import chains, duplicates, survivorship
+from chartfold.plans.identity import chains, duplicates, retention, survivorship, verdicts
 from chartfold.settings import SNAPSHOT, Settings
 from chartfold.sinks.publication import Publication
 from chartfold.sinks.tables import store_table
-from chartfold.workspace import new_folder
+from chartfold.sources.tables import read_table, table_extracts
+from chartfold.workspace import checkpoint, new_folder
 
 
 def identifier_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,3 +97,42 @@ def golden_record_by_field(spark: SparkSession, tables_dir: str) -> DataFrame:
 def survivorship_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show which of a person's records won, and the rule on which each other one lost."""
     return survivorship.contest_results(Consolidation.of_tables(spark, tables_dir).records)
+
+
+def apply_review_verdicts(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = SNAPSHOT,
+) -> DataFrame:
+    """Turn clerks' verdicts on duplicates into retirements, unless they contradict each other.
+
+    Stores the new rows for the register, and the verdicts of the groups on hold for a second look.
+    Verdicts on the catch-all number are ignored.
+    """
+    output_dir = output_dir or new_folder(spark, "verdicts")
+    one_level = Consolidation.of_tables(spark, tables_dir, settings)
+    run = chains.following_chains(one_level, chains.chain_ends(one_level.redirects))
+    reviewed = read_table(spark, tables_dir, "reviewed_pairs")
+    pairs = verdicts.resolved_verdicts(reviewed, run.redirects)
+    unidentified = F.array_contains(F.array("root_a", "root_b"), settings.catch_all_number)
+    judged = checkpoint(pairs.where(~unidentified))
+    decided = checkpoint(verdicts.decisions(judged, run))
+    store_table(verdicts.new_entries(decided, settings), f"{output_dir}/new_register_rows")
+    store_table(verdicts.held_verdicts(decided, judged), f"{output_dir}/held_groups")
+    return decided
+
+
+def purge_expired_patients(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = SNAPSHOT,
+    cutoff: date = date(2016, 1, 1),
+) -> DataFrame:
+    """Delete everyone last active before the cutoff from the stored extracts and documents.
+
+    The first run on an `output_dir` fills the store. Returns its log of all deletions so far.
+    """
+    folder = output_dir or new_folder(spark, "retained")
+    return retention.purge(spark, folder, table_extracts(spark, tables_dir), settings, cutoff)

@@ -14,6 +14,7 @@ class Settings:
         opposition_url: the URI of the extension that carries the answer on research use.
         home_country: the country that the postal directory covers, in title case.
         unknown_birth_date: the day that clerks enter when they do not know the birth date.
+        catch_all_number: the record number under which unidentified patients are filed.
         study_prefix: the text hashed in front of a record number to form its pseudonym.
         sample_size: how many documents the published sample holds.
     """
@@ -23,6 +24,7 @@ class Settings:
     opposition_url: str = "https://hospital.example/fhir/StructureDefinition/research-opposition"
     home_country: str = "Valdorie"
     unknown_birth_date: date = date(1900, 1, 1)
+    catch_all_number: str = "99999999999"
     study_prefix: str = "study-1:"
     sample_size: int = 5
 
