@@ -43,9 +43,9 @@ def _make_up(text: ColumnOrName) -> Column:
 
 
 def _traits() -> dict[str, Column]:
-    """Coarse facts about a patient. Each can take only so many values, whatever the data."""
+    """Facts about a patient, coarse enough that ordinary patients share their values."""
     return {
-        "number_length": F.least(F.length("canonical_ipp"), F.lit(64)),
+        "number_length": F.length("canonical_ipp"),
         "number_characters": _make_up("canonical_ipp"),
         "family_name_length": _magnitude(F.length("family_name")),
         "family_name_characters": _make_up("family_name"),
