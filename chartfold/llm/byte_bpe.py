@@ -34,6 +34,9 @@ _DOCUMENT = ["doc_id", "text_hash"]
 _GAP = 0
 _ID_LISTS = pa.list_(pa.int32())
 
+# Handing a row to Python costs far more than a join, so each exploded row joins several ids.
+_IDS_PER_ROW = 16
+
 
 def encode(
     documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, broadcast_words: int = 1 << 19
@@ -66,7 +69,8 @@ def encode(
         partial(_outline, shared),
         "doc_id long, text_hash long, n_words int, outline binary",
     )
-    joined = lookup(outlines, rare, _DOCUMENT)
+    # A broadcast would chain the Python steps on both sides of it, each with a worker of its own.
+    joined = lookup(outlines, saved(rare, "rare-words").hint("merge"), _DOCUMENT)
     return map_batches(joined, partial(_reassemble, shared), "doc_id long, ids array<int>")
 
 
@@ -97,13 +101,15 @@ def _lowest_tier_within(vocabulary: DataFrame, room: int) -> int:
 def _outline(frequent: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
     """Replace words by their place among the frequent ones, from 1, in groups of seven bits."""
     places = pc.index_in(batch["words"].flatten(), value_set=frequent.value["word"])
-    codes = pc.add(places, 1).fill_null(_GAP).to_numpy().astype(np.uint32)
-    groups = codes[:, None] >> np.array([0, 7, 14, 21], np.uint32)
-    used = groups > 0
-    used[:, 0] = True
-    content = ((groups & 127) | ((groups > 127) * np.uint8(128))).astype(np.uint8)[used]
+    codes = pc.add(places, pa.scalar(1, pa.int32())).fill_null(_GAP).to_numpy()
+    starts = bounds_of(sum((codes >> shift > 0 for shift in (7, 14, 21, 28)), np.uint8(1)))
+    content, targets = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(codes):
+        more = codes > 127
+        content[targets] = codes.astype(np.uint8) | (more.view(np.uint8) << 7)
+        codes, targets = codes[more] >> 7, targets[more] + 1
     n_words = pc.list_value_length(batch["words"])
-    bounds = bounds_of(used.sum(axis=1))[bounds_of(n_words.to_numpy())]
+    bounds = starts[bounds_of(n_words.to_numpy())]
     keys = batch.select(_DOCUMENT).append_column("n_words", n_words)
     return keys.append_column("outline", as_binaries(content, bounds))
 
@@ -140,12 +146,18 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     row = F.struct(*(others[index] for index in range(len(others.columns))))
     rows = computed_once(encoded.select(row.alias("kept"), "ids"), row=F.col("kept"))
 
-    exploded = rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    position = F.coalesce("position", F.lit(0))
-    pieces = exploded.join(token_bytes, "id", "left").select(
-        F.when(position == 0, F.col("row")).alias("row"),
-        F.when(F.isnull("position"), F.lit(b"")).otherwise(F.col("bytes")).alias("bytes"),
-        position.alias("position"),
+    last = F.greatest(F.size("ids") - 1, F.lit(0))
+    starts = F.posexplode(F.sequence(F.lit(0), last, F.lit(_IDS_PER_ROW)))
+    exploded = rows.select("*", starts.alias("position", "start"))
+    spelled = []
+    for step in range(_IDS_PER_ROW):
+        place, lane = F.col("start") + step, token_bytes.toDF(f"id_{step}", f"bytes_{step}")
+        exploded = exploded.join(lane, F.get("ids", place) == lane[0], "left")
+        spelled.append(F.when(place < F.size("ids"), lane[1]).otherwise(F.lit(b"")))
+    pieces = exploded.select(
+        F.when(F.col("position") == 0, F.col("row")).alias("row"),
+        F.concat(*spelled).alias("bytes"),
+        "position",
     )
     schema = StructType([pieces.schema["row"]]).add("content", "binary").toNullable()
     return map_tasks(pieces, _whole_documents, schema).select("row.*", "content")

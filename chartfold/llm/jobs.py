@@ -71,7 +71,7 @@ def byte_bpe_round_trip(
 ) -> DataFrame:
     """Encode every document with byte-level BPE and decode it, with digests of both results."""
     ranks = read_ranks(vocabulary_file(BYTE_RANKS, tokenizer_dir))
-    spelled = F.array_join(F.col("ids").cast("array<string>"), " ")
+    spelled = F.replace(F.btrim(F.to_json("ids"), F.lit("[]")), F.lit(","), F.lit(" "))
     encoded = byte_bpe.encode(read_documents(spark, tables_dir), ranks).withColumns(
         {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(spelled, 256)}
     )

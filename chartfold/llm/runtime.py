@@ -44,8 +44,14 @@ def _zipped_library() -> bytes:
 
 def map_tasks(rows: DataFrame, function: Callable[[Batches], Batches], schema) -> DataFrame:
     """Run a function of this library over the Arrow batches of each partition."""
+
+    def task(batches: Batches) -> Batches:
+        yield from function(batches)
+        # The worker lives on, and would hold its peak memory while it waits or does lighter work.
+        pa.default_memory_pool().release_unused()
+
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(task, schema)
 
 
 def map_batches(
