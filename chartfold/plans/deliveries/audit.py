@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chartfold.layouts import EXTRACT_COLUMNS
 from chartfold.operators.joins import lookup
 from chartfold.sources.delivered_files import each_record, known_files, split_files
+from chartfold.workspace import checkpoint
 
 
 def ragged_records(files: DataFrame) -> DataFrame:
@@ -26,7 +27,9 @@ def audit_files(files: DataFrame, ragged: DataFrame) -> DataFrame:
     """
     files = known_files(files).withColumn("digest", F.sha2("csv_text", 256))
     content = ["extract_name", "digest"]
-    originals = files.groupBy(*content).agg(F.min("file_id").alias("original"))
+    record_count = F.size("records").cast("long").alias("record_count")
+    shapes = checkpoint(split_files(files).select("file_id", *content, "header", record_count))
+    originals = shapes.groupBy(*content).agg(F.min("file_id").alias("original"))
     faults = ragged.groupBy("file_id").agg(
         F.count_if(F.col("fault") == "short").alias("short_records"),
         F.count_if(F.col("fault") == "long").alias("long_records"),
@@ -36,9 +39,6 @@ def audit_files(files: DataFrame, ragged: DataFrame) -> DataFrame:
         F.col("extract_name")
     ]
     unknown = F.filter("header", lambda name: ~F.array_contains(expected, name))
-    shapes = split_files(files).select(
-        "file_id", *content, "header", F.size("records").cast("long").alias("record_count")
-    )
     return (
         lookup(shapes, originals, content)
         .join(faults, "file_id", "left")

@@ -1,7 +1,7 @@
 """Exact profiles of the extracts. Values are counted first, so each is examined only once."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,27 +189,35 @@ def _table_sizes(extracts: Extracts) -> DataFrame:
 def stage_counts(raw: Extracts, run: Consolidation) -> DataFrame:
     """The number of rows in the `raw` extracts and at each stage of their run.
 
-    A stage that keeps one row per key is counted by its keys, without ranking anything.
+    A stage that keeps one row per key is counted by its keys, without ranking anything. All that
+    concerns a person meets in one aggregation, so each extract is cleaned only once.
     """
-    every = F.count("*")
-    answered = run.answers.groupBy(*PERSON).agg(F.max("research_opposition").alias("answer"))
-    housed = run.stays.select(*PERSON, F.lit(True).alias("housed")).distinct()
-    documents = run.best_records.join(housed, PERSON, "left").join(answered, PERSON, "left")
-    parts = [
-        _table_sizes(raw),
-        _counts(run.register_entries.select("ipp").distinct(), identity_map=every),
-        _counts(
-            run.stays.groupBy(*ADDRESS_KEY).count(),
-            clean_addresses=F.zeroifnull(F.sum("count")),
-            distinct_addresses=every,
-        ),
-        _counts(answered, latest_opposition=every),
-        _counts(
-            documents,
-            patient_documents=every,
-            documents_with_address=F.count("housed"),
-            documents_with_answer=F.count("answer"),
-            active_documents=F.count_if(valid_on("validity_end_date", run.settings.run_date)),
-        ),
+    active = valid_on("validity_end_date", run.settings.run_date)
+    facts = [
+        run.stays.groupBy(*ADDRESS_KEY).count().select(*PERSON, F.col("count").alias("entries")),
+        run.answers.select(*PERSON, F.isnotnull("research_opposition").alias("answered")),
+        run.best_records.select(*PERSON, active.alias("active")),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    persons = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+        .groupBy(*PERSON)
+        .agg(
+            F.sum("entries").alias("entries"),
+            F.count("entries").alias("addresses"),
+            F.bool_or("answered").alias("answered"),
+            F.bool_or("active").alias("active"),
+        )
+    )
+    is_patient = F.isnotnull("active") & F.isnotnull("canonical_ipp")
+    later_stages = _counts(
+        persons,
+        clean_addresses=F.zeroifnull(F.sum("entries")),
+        distinct_addresses=F.zeroifnull(F.sum("addresses")),
+        latest_opposition=F.count("answered"),
+        patient_documents=F.count("active"),
+        documents_with_address=F.count_if(is_patient & (F.col("addresses") > 0)),
+        documents_with_answer=F.count_if(is_patient & F.col("answered")),
+        active_documents=F.count_if("active"),
+    )
+    numbers = _counts(run.register_entries.select("ipp").distinct(), identity_map=F.count("*"))
+    return _table_sizes(raw).unionByName(numbers).unionByName(later_stages)

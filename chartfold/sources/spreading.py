@@ -2,8 +2,6 @@
 
 from pyspark.sql import Column, DataFrame
 
-from chartfold.workspace import Folder
-
 # Cleaning costs far more per row than reading, so even this much input is worth a task.
 _BYTES_PER_TASK = 128 * 1024
 
@@ -11,14 +9,16 @@ _BYTES_PER_TASK = 128 * 1024
 _SPLIT_BYTES = 128 * 1024 * 1024
 
 
-def spread(rows: DataFrame, path: str, *by: Column, splittable: bool = True) -> DataFrame:
-    """Deal the rows read from `path` out to all cores, if its files would leave most of them idle.
+def spread(rows: DataFrame, *by: Column, splittable: bool = True) -> DataFrame:
+    """Deal the rows of a file scan out to all cores, if its files would leave most of them idle.
 
     An input with enough files or splits, as any large one has, is not shuffled. Dealing `by` a
     row number saves the sort with which Spark would otherwise make the deal repeatable.
     """
     spark = rows.sparkSession
-    file_count, size = Folder(spark, path).usage()
+    # The reader has listed the files already, which is slow on an object store.
+    file_count = len(rows._jdf.inputFiles())
+    size = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
     readers = max(file_count, size // _SPLIT_BYTES) if splittable else file_count
     workers = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
     return rows.repartition(workers, *by) if workers >= 4 * readers > 0 else rows

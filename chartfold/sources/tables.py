@@ -16,7 +16,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table, read with its declared schema."""
     path = f"{tables_dir}/{name}.parquet"
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    return spread(rows, path, F.col("_metadata.row_index"))
+    return spread(rows, F.col("_metadata.row_index"))
 
 
 def table_extracts(spark: SparkSession, tables_dir: str) -> Extracts:

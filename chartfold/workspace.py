@@ -118,11 +118,6 @@ class Folder:
         matches = self._files.globStatus(self._child(pattern)) or []
         return sorted(match.getPath().toString()[len(self.uri) + 1 :] for match in matches)
 
-    def usage(self) -> tuple[int, int]:
-        """How many files the folder holds at any depth, and their size in bytes."""
-        summary = self._files.getContentSummary(self._child(""))
-        return summary.getFileCount(), summary.getLength()
-
     def make(self, name: str = "") -> None:
         """Create the folder, or one inside it, unless it exists."""
         self._files.mkdirs(self._child(name))
