@@ -10,8 +10,7 @@ _LOTS = 2**40
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str, key: str) -> DataFrame:
     """The table `<name>.parquet`, dealt out by `key` if its files would leave most cores idle."""
-    path = f"{tables_dir}/{name}.parquet"
-    return spread(spark.read.parquet(path), path, F.col(key))
+    return spread(spark.read.parquet(f"{tables_dir}/{name}.parquet"), F.col(key))
 
 
 def text_of(column: str = "text") -> Column:

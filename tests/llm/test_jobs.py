@@ -8,9 +8,10 @@ import pytest
 
 import corpus_pipeline
 from chartfold.llm import jobs
+from chartfold.llm.__main__ import main
 from chartfold.llm.corpus import bounded_sample
 from tests.llm.samples import documents, odd_rows
-from tests.support import assert_same_rows, dicts, tuples
+from tests.support import assert_same_rows, dicts, stored_rows, tuples
 
 VERDICT = "doc_id bigint, held_out boolean, score double, predicted int"
 LEADING_COLUMNS = {
@@ -60,6 +61,12 @@ def test_held_out_labels_change_no_score(spark, data_dir, corpus, tmp_path, job)
     assert_same_rows(tuples(job(spark, folder)), tuples(job(spark, str(data_dir / "sf0.001"))))
 
 
+def test_the_command_line_runs_a_job(spark, data_dir, tmp_path):
+    main(["stored_token_ids", "--tables", str(data_dir / "sf0.001"), "--output", str(tmp_path)])
+    tokens = sum(row["n_tokens"] for row in stored_rows(tmp_path / "result"))
+    assert sum(file.stat().st_size for file in tmp_path.glob("tokens/*.bin")) == 2 * tokens > 0
+
+
 def test_a_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
     samples = [tuples(bounded_sample(spark.range(0, 5000, 1, parts), 100)) for parts in (1, 7)]
     assert len(samples[0]) == 100 and samples[0] == samples[1]
