@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartfold.functions.ranking import first_by, greatest, smallest
@@ -26,11 +26,13 @@ from chartfold.llm.probminhash import band_keys, probability_jaccard, shingle_ba
 from chartfold.llm.runtime import map_batches, saved
 from chartfold.operators.graph import connected_components
 from chartfold.operators.grouping import pick_first
-from chartfold.operators.joins import fan_out, lookup, measured
+from chartfold.operators.joins import fan_out, lookup, measured, suffixed
 
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 _TOLERANCE = 1e-9
 
+_BITMAP_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -153,9 +155,13 @@ def _in_mixed_buckets(spokes: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _shared_between_classes(rows: DataFrame, key: str) -> DataFrame:
-    several = (F.min("root") < F.max("root")).alias("several")
-    counted = rows.groupBy(key).agg(F.count("*").alias("holders"), several)
-    return counted.where("several").drop("several")
+    """The keys held in several classes, their number of `holders` and a hash of that `company`."""
+    described = rows.groupBy(key).agg(
+        F.count("*").alias("holders"),
+        F.bit_xor(F.xxhash64("node")).alias("company"),
+        (F.min("root") < F.max("root")).alias("several"),
+    )
+    return described.where("several").drop("several")
 
 
 def _shares(width: int, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -171,38 +177,64 @@ def _shares(width: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _possible_links(unsettled: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs of texts in different classes, among them all that reach the threshold.
+def _prefixes(unsettled: DataFrame, width: int, least: float) -> DataFrame:
+    """Each text's rarest shared shingles, as long as they and the commoner ones are that `part`.
 
-    Take the rarest shingle that two texts share. All that they share is at least as common, and
-    so lies within parts `a` and `b` of their weights. Their similarity is then at most
-    `1 / (1 / a + 1 / b - 1)`, which leaves only the rarest few shingles of a text to join on.
+    Shingles that the same `company` of texts holds, such as those of one passage, count as one.
+    Each row also has the text's `bitmap` of shingles and the share of its `lightest` one.
     """
     schema = "node long, root long, shingle long, share double"
-    shares = map_batches(unsettled, partial(_shares, likeness.shingle_words), schema)
-    shares = saved(shares, "shingles")
-    least = likeness.threshold - 2 * _TOLERANCE
-    common_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+    shares = saved(map_batches(unsettled, partial(_shares, width), schema), "shingles")
+    common_first = Window.partitionBy("node").orderBy(F.desc("holders"), "company")
     prefixes = (
         lookup(shares, _shared_between_classes(shares, "shingle"), ["shingle"], "inner")
-        .select("shingle", "node", "root", F.sum("share").over(common_first).alias("part"))
+        .groupBy("node", "root", "company", "holders")
+        .agg(F.sum("share").alias("share"))
+        .select("company", "node", "root", F.sum("share").over(common_first).alias("part"))
         .where(F.col("part") >= least)
     )
-    prefixes = saved(prefixes, "prefixes")
+    word = F.pmod(F.shiftright("shingle", 6), F.lit(_BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(shingle & 63))")
+    words = (F.bit_or(F.when(word == index, bit).otherwise(0)) for index in range(_BITMAP_WORDS))
+    bitmaps = shares.groupBy("node").agg(
+        F.array(*words).alias("bitmap"), F.min("share").alias("lightest")
+    )
+    return saved(prefixes.join(bitmaps, "node"), "prefixes")
+
+
+def _shared_at_most(own: str, other: str) -> Column:
+    """The part of one side's weight that the other can share. A bit it lacks is a shingle less."""
+    lacking = sum(
+        F.expr(f"bit_count(bitmap{own}[{index}] & ~bitmap{other}[{index}])")
+        for index in range(_BITMAP_WORDS)
+    )
+    return F.least(f"part{own}", 1 - lacking * F.col(f"lightest{own}"))
+
+
+def _possible_links(unsettled: DataFrame, likeness: Likeness) -> DataFrame:
+    """Pairs of texts in different classes, among them all that reach the threshold.
+
+    If what two texts share makes parts `a` and `b` of their weights, their similarity is at most
+    `1 / (1 / a + 1 / b - 1)`. All that they share is at least as common as the rarest shingle that
+    they share, so that one must be among the rarest few of both, and only those need be joined.
+    """
+    least = likeness.threshold - 2 * _TOLERANCE
+    prefixes = _prefixes(unsettled, likeness.shingle_words, least)
 
-    # Every pair has a side outside the shingle's largest class, which thus never meets itself.
+    # Every pair has a side outside the company's largest class, which thus never meets itself.
     largest = (
-        prefixes.groupBy("shingle", "root")
+        prefixes.groupBy("company", "root")
         .count()
-        .groupBy("shingle")
+        .groupBy("company")
         .agg(first_by("root", [greatest("count"), smallest("root")]).alias("root"))
     )
-    outsiders = lookup(prefixes, largest, ["shingle", "root"], "left_anti")
-    others = prefixes.toDF("shingle", "other", "other_root", "other_part")
-    most = 1 / (1 / F.col("part") + 1 / F.col("other_part") - 1)
+    outsiders = lookup(prefixes, largest, ["company", "root"], "left_anti")
+    others = suffixed(prefixes, "_b").withColumnRenamed("company_b", "company")
+    a, b = _shared_at_most("", "_b"), _shared_at_most("_b", "")
+    most = F.try_divide(F.lit(1), F.try_divide(F.lit(1), a) + F.try_divide(F.lit(1), b) - 1)
     return (
-        fan_out(outsiders, others, ["shingle"])
-        .where((F.col("root") != F.col("other_root")) & (most >= least))
-        .select("node", "root", "other", "other_root")
+        fan_out(outsiders, others, ["company"])
+        .where((F.col("root") != F.col("root_b")) & (most >= least))
+        .selectExpr("node", "root", "node_b AS other", "root_b AS other_root")
         .distinct()
     )
