@@ -24,11 +24,13 @@ ROW_OVERHEAD = 16
 _DIMENSIONS = ("size", "tokens", "rows")
 
 # Where not all three can be even, as with a crowd of tiny copies, bytes give way last.
-_IMPORTANCE = np.array([4.0, 1.0, 1.0])
+_IMPORTANCE = np.array([16.0, 4.0, 1.0])
 
 # A group is heavy if it takes one such part of a shard, so 3 * 64 groups per shard at most are.
 _HEAVY_PARTS = 64
 
+_FILLERS_PER_SHARD = 3
+
 
 def assign_shards(
     documents: DataFrame,
@@ -94,6 +96,19 @@ def _room(loads: np.ndarray, total: float) -> np.ndarray:
     return np.maximum(levels.min() - loads, 0)
 
 
+def _placing_order(demands: np.ndarray, shards: int) -> np.ndarray:
+    """By falling greatest demand, with a few of the smallest groups kept back as fillers.
+
+    Short documents all demand one row above all, so they stay mixed. Sorted by bytes, the shortest
+    would come last and all flock to the shards with bytes to spare, whatever their rows.
+    """
+    smallest_first = np.argsort(demands @ _IMPORTANCE, kind="stable")
+    fillers, others = np.split(smallest_first, [_FILLERS_PER_SHARD * shards])
+    others = np.sort(others)
+    largest_first = others[np.argsort(-demands[others].max(axis=1), kind="stable")]
+    return np.concatenate([largest_first, fillers[::-1]])
+
+
 def _pack_lane(fair: np.ndarray, room: np.ndarray, lane: pa.Table) -> pa.Table:
     """Place a lane's groups into shards whose capacities are in proportion to their `room`."""
     lane = lane.sort_by("group")
@@ -103,7 +118,7 @@ def _pack_lane(fair: np.ndarray, room: np.ndarray, lane: pa.Table) -> pa.Table:
     shards = np.random.default_rng(lane["lane"][0].as_py()).permutation(len(room))
     residual = room[shards] / np.maximum(room.sum(axis=0), 1e-9) * demands.sum(axis=0)
     chosen = np.zeros(len(lane), np.int32)
-    for index in np.argsort(-(demands @ _IMPORTANCE), kind="stable").tolist():
+    for index in _placing_order(demands, len(room)).tolist():
         demand = demands[index]
         fits = residual[:, 0] >= min(demand[0], residual[:, 0].max())
         best = np.where(fits, residual @ (demand * _IMPORTANCE), -np.inf).argmax()

@@ -36,7 +36,7 @@ def test_bytes_tokens_and_rows_are_even_at_once_over_many_lanes(spark):
     shards = by_shard(assign_shards(documents(spark, varied(6000)), 8, lane_groups=1000))
     totals = loads(shards.values())
     assert sorted(shards) == list(range(8))
-    assert (np.ptp(totals, axis=0) / totals.mean(axis=0) < [0.005, 0.03, 0.06]).all()
+    assert (np.ptp(totals, axis=0) / totals.mean(axis=0) < [0.005, 0.02, 0.03]).all()
 
 
 def test_a_crowd_of_copies_stays_together_and_the_other_shards_even_out(spark):
