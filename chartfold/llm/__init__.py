@@ -4,6 +4,7 @@ The operators take documents as a DataFrame with an integer `doc_id` and a `text
 docstring says otherwise:
 
 - a null text counts as an empty one, and every text is processed whole;
+- bytes that are no valid UTF-8 count as the replacement character;
 - a null or repeated `doc_id` is a label like any other, and every row gets its own result;
 - other columns are ignored, or passed on untouched by the filters, whatever their names;
 - no documents give no rows.

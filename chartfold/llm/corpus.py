@@ -14,8 +14,8 @@ def read_corpus_table(spark: SparkSession, tables_dir: str, name: str, key: str)
 
 
 def text_of(column: str = "text") -> Column:
-    """A document's text, empty if it is null."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A document's text, empty if it is null, with U+FFFD for bytes that are no UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def texts(documents: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from chartfold.llm import jobs
 from chartfold.llm.__main__ import main
-from chartfold.llm.corpus import bounded_sample
+from chartfold.llm.corpus import bounded_sample, texts
 from tests.llm.samples import documents, odd_rows
 from tests.support import assert_same_rows, dicts, stored_rows, tuples
 
@@ -67,6 +67,12 @@ def test_the_command_line_runs_a_job(spark, data_dir, tmp_path):
     assert sum(file.stat().st_size for file in tmp_path.glob("tokens/*.bin")) == 2 * tokens > 0
 
 
+def test_broken_utf8_reaches_no_operator(spark):
+    # A text corrupted on purpose, made up for the test.
+    broken = spark.range(1).selectExpr("id AS doc_id", "string(x'61ff62') AS text")
+    assert tuples(texts(broken)) == [(0, "a\ufffdb")]
+
+
 def test_a_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
     samples = [tuples(bounded_sample(spark.range(0, 5000, 1, parts), 100)) for parts in (1, 7)]
     assert len(samples[0]) == 100 and samples[0] == samples[1]
