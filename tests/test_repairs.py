@@ -53,4 +53,4 @@ def test_an_objection_two_retirements_back_is_at_risk_unless_withdrawn(spark, tm
             ("6", "N", "2021-01-01"),
         ],
     )
-    assert tuples(objections_at_risk(spark, folder)) == [("3", "2", date(2020, 1, 1), 3)]
+    assert tuples(objections_at_risk(spark, folder)) == [("3", "2", date(2020, 1, 1), 3, "chain")]
