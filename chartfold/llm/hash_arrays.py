@@ -48,9 +48,19 @@ def _summed(keys: np.ndarray, columns) -> tuple[np.ndarray, np.ndarray]:
     return distinct, sums
 
 
+def _distinct_rows(matrix: np.ndarray) -> pa.DictionaryArray:
+    return as_binaries(matrix, np.arange(len(matrix) + 1)).dictionary_encode()
+
+
 def packets(hashes: np.ndarray, columns: list[np.ndarray], shard_bits: int) -> pa.RecordBatch:
     """Sum a batch's amounts by hash and bundle them by shard, so a hot key is sent only once."""
     keys, sums = _summed(_keys(hashes, shard_bits), columns)
+    amounts = sums.astype("<f4")
+    # Side by side, equal amounts shrink to almost nothing in the shuffle's compression.
+    kinds = _distinct_rows(amounts).indices.to_numpy().astype(np.uint64)
+    order = np.argsort((keys >> 48 << 48) | kinds)
+    keys, amounts = keys[order], amounts.take(order, axis=0)
+
     short = np.empty(len(keys), _KEY)
     short["rest"], short["bucket"] = keys, keys >> 32
     starts = run_starts(keys >> 48)
@@ -59,7 +69,7 @@ def packets(hashes: np.ndarray, columns: list[np.ndarray], shard_bits: int) -> p
         {
             "shard": (keys[starts] >> 48).astype(np.int32),
             "keys": as_binaries(short, bounds),
-            "amounts": as_binaries(sums.astype("<f4"), bounds),
+            "amounts": as_binaries(amounts, bounds),
         }
     )
 
@@ -79,7 +89,7 @@ def _write_shard(folder_uri: str, summarise: Summary, received: pa.Table) -> pa.
     amounts = from_binaries(received["amounts"], "<f4").reshape(len(short), -1)
     keys, sums = _summed((short["bucket"].astype(np.int64) << 32) | short["rest"], amounts.T)
     counts = np.rint(sums, out=sums)
-    rows = as_binaries(counts, np.arange(len(counts) + 1)).dictionary_encode()
+    rows = _distinct_rows(counts)
     palette = from_binaries(rows.dictionary, np.float64).astype("<i8")
     sections = (
         np.array([len(keys), len(rows.dictionary), counts.shape[1]], "<i8"),
