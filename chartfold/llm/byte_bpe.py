@@ -19,16 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartfold.llm.arrays import as_binaries, as_lists, bounds_of, from_binaries
+from chartfold.llm.arrays import Words, as_binaries, as_lists, bounds_of, from_binaries
 from chartfold.llm.corpus import texts
 from chartfold.llm.merges import Ranks, merge_word
+from chartfold.llm.pretokens import split_pre_tokens
 from chartfold.llm.runtime import Batches, map_batches, map_tasks, saved
 from chartfold.operators.columns import computed_once
 from chartfold.operators.joins import lookup
 
-# The customary pre-tokens: contractions, then letters, digits or signs after at most one space.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
 # Rows that share an id are told apart by their text.
 _DOCUMENT = ["doc_id", "text_hash"]
 _GAP = 0
@@ -38,40 +36,38 @@ _ID_LISTS = pa.list_(pa.int32())
 _IDS_PER_ROW = 16
 
 
-def encode(
-    documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, broadcast_words: int = 1 << 19
-) -> DataFrame:
+def encode(documents: DataFrame, ranks: Ranks, broadcast_words: int = 1 << 19) -> DataFrame:
     """Each document's `doc_id` and `ids`, without special tokens. An empty text has no ids.
 
-    Each match of the pattern is encoded by itself; letters and white space are Unicode's, as the
-    JVM knows them. At most `broadcast_words` are broadcast, which changes the plan but no result.
+    At most `broadcast_words` are broadcast, which changes the plan but no result.
     """
-    words = F.regexp_extract_all("text", F.lit(f"(?U){pattern}"), 0)
     contents = texts(documents).withColumn("text_hash", F.xxhash64("text"))
-    positions = contents.select(*_DOCUMENT, F.posexplode(words).alias("position", "word"))
-    vocabulary = _encoded_words(positions.groupBy("word").count(), ranks)
+    counts = map_batches(contents.select("text"), _count_words, "word binary, count long")
+    vocabulary = _encoded_words(counts.groupBy("word").agg(F.sum("count").alias("count")), ranks)
 
     is_frequent = F.col("tier") >= _lowest_tier_within(vocabulary, broadcast_words)
-    frequent = vocabulary.where(is_frequent)
-    table = frequent.toArrow().sort_by([("tier", "descending")]).drop_columns("tier")
-    shared = documents.sparkSession.sparkContext.broadcast(table.combine_chunks())
+    table = vocabulary.where(is_frequent).toArrow().sort_by([("tier", "descending")])
+    frequent = documents.sparkSession.sparkContext.broadcast(table.combine_chunks())
 
+    keys = "doc_id long, text_hash long"
     rare = (
-        positions.join(F.broadcast(frequent.select("word")), "word", "left_anti")
+        map_batches(contents, partial(_rare_words, frequent), f"{keys}, position long, word binary")
         .join(vocabulary.where(~is_frequent), "word")
         .select(*_DOCUMENT, F.struct("position", "ids").alias("placed"))
         .repartition(*_DOCUMENT)
         .groupBy(*_DOCUMENT)
         .agg(F.sort_array(F.collect_set("placed"))["ids"].alias("rare"))
     )
-    outlines = map_batches(
-        contents.select(*_DOCUMENT, words.alias("words")),
-        partial(_outline, shared),
-        "doc_id long, text_hash long, n_words int, outline binary",
-    )
+    schema = f"{keys}, n_words long, outline binary"
+    outlines = map_batches(contents, partial(_outline, frequent), schema)
     # A broadcast would chain the Python steps on both sides of it, each with a worker of its own.
     joined = lookup(outlines, saved(rare, "rare-words").hint("merge"), _DOCUMENT)
-    return map_batches(joined, partial(_reassemble, shared), "doc_id long, ids array<int>")
+    return map_batches(joined, partial(_reassemble, frequent), "doc_id long, ids array<int>")
+
+
+def _count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
+    words = split_pre_tokens(batch["text"])
+    return pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
 
 
 def _encoded_words(counts: DataFrame, ranks: Ranks) -> DataFrame:
@@ -81,12 +77,12 @@ def _encoded_words(counts: DataFrame, ranks: Ranks) -> DataFrame:
     """
 
     def merge(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids = [merge_word(word, ranks) for word in batch["word"].cast(pa.binary()).to_pylist()]
+        ids = [merge_word(word, ranks) for word in batch["word"].to_pylist()]
         return batch.append_column("ids", pa.array(ids, _ID_LISTS))
 
     tier = F.when(F.octet_length("word") <= 32, F.floor(8 * F.log2("count"))).otherwise(-1)
     tiered = counts.select("word", tier.cast("int").alias("tier"))
-    return saved(map_batches(tiered, merge, "word string, tier int, ids array<int>"), "words")
+    return saved(map_batches(tiered, merge, "word binary, tier int, ids array<int>"), "words")
 
 
 def _lowest_tier_within(vocabulary: DataFrame, room: int) -> int:
@@ -98,20 +94,36 @@ def _lowest_tier_within(vocabulary: DataFrame, room: int) -> int:
     return 0
 
 
+def _coded_words(frequent: Broadcast, batch: pa.RecordBatch) -> tuple[Words, np.ndarray]:
+    """A batch's words, and the code of each: its place among the frequent ones, from 1."""
+    words = split_pre_tokens(batch["text"])
+    places = pc.index_in(frequent.value["word"], value_set=words.distinct).fill_null(-1).to_numpy()
+    codes = np.full(len(words.distinct), _GAP, np.int32)
+    codes[places[places >= 0]] = np.flatnonzero(places >= 0) + 1
+    return words, codes[words.codes]
+
+
+def _rare_words(frequent: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Explode the texts into the words that have no code, with their positions."""
+    words, codes = _coded_words(frequent, batch)
+    gaps = np.flatnonzero(codes == _GAP)
+    owners = np.searchsorted(words.bounds, gaps, side="right") - 1
+    rows = batch.select(_DOCUMENT).take(owners)
+    rows = rows.append_column("position", pa.array(gaps - words.bounds[owners]))
+    return rows.append_column("word", words.distinct.take(words.codes[gaps]))
+
+
 def _outline(frequent: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Replace words by their place among the frequent ones, from 1, in groups of seven bits."""
-    places = pc.index_in(batch["words"].flatten(), value_set=frequent.value["word"])
-    codes = pc.add(places, pa.scalar(1, pa.int32())).fill_null(_GAP).to_numpy()
+    """Write each text's codes in groups of seven bits, the eighth telling that more follow."""
+    words, codes = _coded_words(frequent, batch)
     starts = bounds_of(sum((codes >> shift > 0 for shift in (7, 14, 21, 28)), np.uint8(1)))
     content, targets = np.empty(starts[-1], np.uint8), starts[:-1]
     while len(codes):
         more = codes > 127
         content[targets] = codes.astype(np.uint8) | (more.view(np.uint8) << 7)
         codes, targets = codes[more] >> 7, targets[more] + 1
-    n_words = pc.list_value_length(batch["words"])
-    bounds = starts[bounds_of(n_words.to_numpy())]
-    keys = batch.select(_DOCUMENT).append_column("n_words", n_words)
-    return keys.append_column("outline", as_binaries(content, bounds))
+    rows = batch.select(_DOCUMENT).append_column("n_words", pa.array(np.diff(words.bounds)))
+    return rows.append_column("outline", as_binaries(content, starts[words.bounds]))
 
 
 def _codes(outlines: pa.Array) -> np.ndarray:
@@ -141,7 +153,7 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     Null or no ids give empty content. An id that is null or unknown makes the content null.
     """
     tokens = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
-    token_bytes = F.broadcast(encoded.sparkSession.createDataFrame(tokens))
+    token_bytes = F.broadcast(saved(encoded.sparkSession.createDataFrame(tokens), "tokens"))
     others = encoded.drop("ids", "content")
     row = F.struct(*(others[index] for index in range(len(others.columns))))
     rows = computed_once(encoded.select(row.alias("kept"), "ids"), row=F.col("kept"))

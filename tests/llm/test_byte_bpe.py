@@ -1,13 +1,18 @@
 """Byte-level BPE against tiktoken, and its round trip."""
 
+from itertools import pairwise
+
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chartfold.llm.byte_bpe import SPLIT_PATTERN, decode, encode
+from chartfold.llm.byte_bpe import decode, encode
 from chartfold.llm.jobs import BYTE_RANKS
 from chartfold.llm.merges import merge_word, read_ranks
+from chartfold.llm.pretokens import SPLIT_PATTERN, split_pre_tokens
 from chartfold.llm.tokenising import vocabulary_file
 from tests.llm.samples import documents, odd_rows, ordinary
 from tests.support import assert_same_rows, final_plan, frame, tuples
@@ -28,6 +33,15 @@ def test_merging_a_word_equals_tiktoken(word):
     assert merge_word(word.encode(), RANKS) == WHOLE.encode_ordinary(word)
 
 
+@settings(database=None, deadline=None, max_examples=1000)
+@given(st.lists(st.text() | st.text("'strevmldé1.  \n\x1f\u00a0\u3000"), min_size=1))
+def test_pre_tokens_equal_the_matches_of_the_pattern(texts):
+    words = split_pre_tokens(pa.array(texts))
+    spelled = [word.decode() for word in words.distinct.take(words.codes).to_pylist()]
+    found = [spelled[start:end] for start, end in pairwise(words.bounds)]
+    assert found == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
 @pytest.mark.parametrize("broadcast_words", [0, 300, 100_000])
 def test_ids_equal_tiktoken_however_many_words_are_broadcast(spark, broadcast_words):
     rows = [*odd_rows(), *ordinary(20), MANY_WORDS]
