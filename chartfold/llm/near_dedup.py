@@ -26,13 +26,16 @@ from chartfold.llm.probminhash import band_keys, probability_jaccard, shingle_ba
 from chartfold.llm.runtime import map_batches, saved
 from chartfold.operators.graph import connected_components
 from chartfold.operators.grouping import pick_first
-from chartfold.operators.joins import fan_out, lookup, measured, suffixed
+from chartfold.operators.joins import lookup, measured, suffixed
 
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 _TOLERANCE = 1e-9
 
 _BITMAP_WORDS = 16
 
+# The texts that share a shingle are spread over tasks in blocks of this size.
+_BLOCK_TEXTS = 256
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -220,21 +223,26 @@ def _possible_links(unsettled: DataFrame, likeness: Likeness) -> DataFrame:
     """
     least = likeness.threshold - 2 * _TOLERANCE
     prefixes = _prefixes(unsettled, likeness.shingle_words, least)
-
-    # Every pair has a side outside the company's largest class, which thus never meets itself.
-    largest = (
+    companies = (
         prefixes.groupBy("company", "root")
         .count()
         .groupBy("company")
-        .agg(first_by("root", [greatest("count"), smallest("root")]).alias("root"))
+        .agg(
+            first_by("root", [greatest("count"), smallest("root")]).alias("largest"),
+            F.ceil(F.sum("count") / _BLOCK_TEXTS).alias("blocks"),
+        )
     )
-    outsiders = lookup(prefixes, largest, ["company", "root"], "left_anti")
-    others = suffixed(prefixes, "_b").withColumnRenamed("company_b", "company")
+    placed = lookup(prefixes, companies, ["company"], "inner")
+
+    # Every pair has a side outside the company's largest class, which thus never meets itself.
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    outsiders = placed.where("root <> largest").withColumn("block", every_block)
+    others = suffixed(placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")), "_b")
+    meet = F.expr("company = company_b AND block = block_b AND root <> root_b")
     a, b = _shared_at_most("", "_b"), _shared_at_most("_b", "")
-    most = F.try_divide(F.lit(1), F.try_divide(F.lit(1), a) + F.try_divide(F.lit(1), b) - 1)
+    may_reach = F.try_divide(F.lit(1), a) + F.try_divide(F.lit(1), b) - 1 <= 1 / least
     return (
-        fan_out(outsiders, others, ["company"])
-        .where((F.col("root") != F.col("root_b")) & (most >= least))
+        outsiders.join(others, meet & may_reach)
         .selectExpr("node", "root", "node_b AS other", "root_b AS other_root")
         .distinct()
     )
