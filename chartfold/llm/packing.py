@@ -2,10 +2,12 @@
 
 Pieces are dealt into partitions of bounded size, each packed by best-fit decreasing. A partition
 that meets its lower bound is optimal and final. Those with a gap meet in pairs, pool the pieces of
-their unfilled sequences and pack them again. Only row numbers and lengths take part in all this.
+their unfilled sequences and pack them again, with new partners for as long as that saves sequences.
+Only row numbers and lengths take part in all this.
 """
 
-from functools import partial
+from functools import partial, reduce
+from itertools import combinations, count, islice
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +21,7 @@ from chartfold.llm.bin_packing import best_fit_decreasing, lower_bound
 from chartfold.llm.corpus import boxed, texts
 from chartfold.llm.runtime import map_batches, map_groups, saved
 from chartfold.llm.tokenising import worker_encoder
+from chartfold.sources.tables import constant_table
 
 _ITEM = ["item", "tie", "length", "partition"]
 _LAYOUT = [*_ITEM, "bin", "offset", "partition_sequences", "partition_bound"]
@@ -54,15 +57,16 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity:
 
 
 def pack(
-    pieces: DataFrame, capacity: int, partition_pieces: int = 50_000, exchanges: int = 2
+    pieces: DataFrame, capacity: int, partition_pieces: int = 50_000, exchanges: int | None = None
 ) -> DataFrame:
     """Give each row, whose `length` must be from 1 to the capacity, a place in a sequence.
 
     Adds `sequence_id` and `offset`, and the certificate: the row's `partition`, the number of
     `partition_sequences` and the `partition_bound` that no packing of that partition can beat.
-    They replace columns of the same names. A partition has about `partition_pieces` rows, and gets
-    up to `exchanges` partners while it misses its bound. Rows are dealt by their position, so that
-    repeated ones spread too; input that is split otherwise may be packed otherwise.
+    They replace columns of the same names. A partition has about `partition_pieces` rows. Those
+    that miss their bounds exchange pieces until a pass saves no sequence, or for at most
+    `exchanges` passes if that is given. Rows are dealt by their position, so that repeated ones
+    spread too; input that is split otherwise may be packed otherwise.
     """
     numbered = boxed(pieces.drop(*_ADDED)).withColumn("item", F.monotonically_increasing_id())
     numbered = saved(numbered, "pieces")
@@ -74,15 +78,8 @@ def pack(
         F.pmod(F.xxhash64("item"), F.lit(partitions)).alias("partition"),
     )
     layout = map_groups(items, "partition", partial(_pack_partition, capacity), _LAYOUT_SCHEMA)
-
-    has_gap = F.col("partition_sequences") > F.col("partition_bound")
-    for bit in range(min(exchanges, (partitions - 1).bit_length())):
-        layout = saved(layout, "layout")
-        if layout.where(has_gap).isEmpty():
-            break
-        pairs = layout.where(has_gap).withColumn("pair", F.col("partition").bitwiseOR(1 << bit))
-        repacked = map_groups(pairs, "pair", partial(_exchange, capacity), _LAYOUT_SCHEMA)
-        layout = layout.where(~has_gap).unionByName(repacked)
+    if partitions > 1:
+        layout = _exchanged(layout, capacity, exchanges)
 
     placed = layout.withColumn("sequence_id", F.col("bin") * partitions + F.col("partition"))
     return numbered.join(placed, "item").select("row.*", *_ADDED)
@@ -127,13 +124,57 @@ def _pack_partition(capacity: int, partition: pa.Table) -> pa.Table:
     return _certified(_packed(items, capacity), capacity)
 
 
-def _exchange(capacity: int, pair: pa.Table) -> pa.Table:
-    """Pack the unfilled bins of two partitions together, and share them out if that saves any."""
-    layout = pair.to_pandas()
+def _exchanged(layout: DataFrame, capacity: int, passes: int | None) -> DataFrame:
+    """Let the partitions that still have a gap meet each other, until a pass saves no sequence.
+
+    Only one certificate for each partition is collected, and a final one is not written again.
+    """
+    has_gap = F.col("partition_sequences") > F.col("partition_bound")
+    final: list[DataFrame] = []
+    met: set[tuple[int, int]] = set()
+    before = None
+    for _ in islice(count(), passes):
+        layout = saved(layout, "layout")
+        certificates = layout.select("partition", "partition_sequences", has_gap).distinct()
+        counts = certificates.collect()
+        with_gap = {number: sequences for number, sequences, gap in counts if gap}
+        if len(with_gap) < 2 or sum(sequences for _, sequences, _ in counts) == before:
+            break
+        before = sum(with_gap.values())
+        meetings = _meetings(list(with_gap), met)
+        met.update(pair for partners in meetings for pair in combinations(partners, 2))
+        seats = constant_table(
+            layout.sparkSession,
+            [(number, partners[0]) for partners in meetings for number in partners],
+            "partition long, meeting long",
+        )
+        final.append(layout.where(~has_gap))
+        seated = layout.join(seats, "partition")
+        layout = map_groups(seated, "meeting", partial(_exchange, capacity), _LAYOUT_SCHEMA)
+    return reduce(DataFrame.unionByName, final, layout)
+
+
+def _meetings(partitions: list[int], met: set[tuple[int, int]]) -> list[list[int]]:
+    """Pair each partition with the next that it has not `met`, or else with the very next.
+
+    One that is left over joins the last pair, so that none goes without a partner.
+    """
+    waiting, meetings = sorted(partitions, reverse=True), []
+    while len(waiting) > 1:
+        one = waiting.pop()
+        strangers = (at for at in reversed(range(len(waiting))) if (one, waiting[at]) not in met)
+        meetings.append([one, waiting.pop(next(strangers, -1))])
+    meetings[-1] = sorted(meetings[-1] + waiting)
+    return meetings
+
+
+def _exchange(capacity: int, meeting: pa.Table) -> pa.Table:
+    """Pack the unfilled bins of the partners together, and share them out if that saves any."""
+    layout = meeting.to_pandas()
     unfilled = layout.groupby(["partition", "bin"])["length"].transform("sum") < capacity
     pool = _packed(layout[unfilled], capacity)
     if pool["bin"].nunique() >= (layout[unfilled]["offset"] == 0).sum():
-        return pair.select(_LAYOUT)
+        return meeting.select(_LAYOUT)
     partners = np.unique(layout["partition"])
     shared_out = pool.assign(
         partition=partners[pool["bin"] % len(partners)], bin=pool["bin"] + len(layout)

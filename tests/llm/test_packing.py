@@ -81,6 +81,30 @@ def test_exchanges_save_sequences_and_certificates_stay_true(spark):
     assert counts[1] < counts[0]
 
 
+@pytest.mark.parametrize(("with_gap", "sequences"), [([5], 3), ([0, 7], 5), ([0, 5, 10], 7)])
+def test_partitions_with_gaps_meet_whatever_their_numbers(spark, with_gap, sequences):
+    def packed(lengths):
+        rows = [(n, 0, length) for n, length in enumerate(lengths)]
+        return dicts(pack(frame(spark, rows, PIECES).coalesce(1), 100, 20).orderBy("doc_id"))
+
+    # These fit two sequences, but best-fit decreasing takes three.
+    awkward = {number: [40, 40, 30, 30, 30, 30] for number in with_gap}
+    lengths = [(awkward.get(row["partition"]) or [100]).pop() for row in packed([100] * 240)]
+    assert not any(awkward.values())
+    found = packed(lengths)
+    assert [row["length"] for row in found] == lengths
+    assert len(checked_sequences(found, 100)) == lengths.count(100) + sequences
+
+
+def test_exchanges_go_on_while_they_save_sequences(spark):
+    chance = random.Random(8)
+    rows = [(n, 0, chance.randint(20, 70)) for n in range(3200)]
+    pieces = frame(spark, rows, PIECES).coalesce(1)
+    stopped, packed = dicts(pack(pieces, 100, 100, 2)), dicts(pack(pieces, 100, 100))
+    assert_same_rows([(row["doc_id"], row["piece"], row["length"]) for row in packed], rows)
+    assert len(checked_sequences(packed, 100)) < len(checked_sequences(stopped, 100))
+
+
 def test_sequences_hold_every_piece_of_every_document(spark):
     rows = [*ordinary(30), *odd_rows(), (30, "a " * 255), (31, "a " * 256)]
     packed = pack(cut_pieces(documents(spark, rows), WORDS, 0, 256), 256)
