@@ -80,8 +80,8 @@ def approx_similar_patients(
     spark: SparkSession, tables_dir: str, settings: Settings = SNAPSHOT, threshold: float = 0.8
 ) -> DataFrame:
     """Find pairs of nearly equal identities, even where the slip is in the birth date."""
-    patients = Consolidation.of_tables(spark, tables_dir, settings).keyed_patients
-    return duplicates.similar_identities(patients, threshold)
+    run = Consolidation.of_tables(spark, tables_dir, settings).with_measured_redirects()
+    return duplicates.similar_identities(run.keyed_patients, threshold)
 
 
 def record_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
