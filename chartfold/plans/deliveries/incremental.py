@@ -24,6 +24,9 @@ from chartfold.workspace import checkpoint, checkpoint_with_total
 _DOCUMENT = "canonical_ipp string, patient_json string"
 _RETIREMENT = "ipp string, successor string"
 
+# Rows and documents come straight from a shuffle, in tasks large enough to fill so many files.
+_FILES_PER_TASK = 32
+
 
 def compare_documents(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per document that was `added`, `removed` or `changed`, and in which fields."""
@@ -72,11 +75,13 @@ class DocumentStore:
     ):
         self._settings = settings
         self._rows = GrowingTable(
-            spark, f"{path}/rows", CLEAN_ROW, ["ipp"], contenders, snapshot_every
+            spark, f"{path}/rows", CLEAN_ROW, ["ipp"], contenders, snapshot_every, _FILES_PER_TASK
         )
         self._feeders = GrowingTable(spark, f"{path}/feeders", _RETIREMENT, ["successor"])
         self._files = GrowingTable(spark, f"{path}/applied_files", "file_id bigint", ["file_id"])
-        self._documents = KeyedTable(spark, f"{path}/documents", _DOCUMENT, PERSON, snapshot_every)
+        self._documents = KeyedTable(
+            spark, f"{path}/documents", _DOCUMENT, PERSON, snapshot_every, _FILES_PER_TASK
+        )
 
     def documents(self) -> DataFrame:
         """The current `canonical_ipp` and `patient_json` of every person."""
@@ -92,7 +97,7 @@ class DocumentStore:
         self._feeders.append(batch_id, retirements(arrivals))
         if self._documents.last_batch(before=batch_id) is None:
             everyone = Consolidation(Extracts.unstacked(arrivals), self._settings)
-            self._documents.merge(batch_id, everyone.documents)
+            self._documents.merge(batch_id, everyone.with_measured_redirects().documents)
             return
 
         def stored_retirements(wanted: DataFrame) -> DataFrame:
@@ -100,7 +105,7 @@ class DocumentStore:
             return retirements(table.matching(wanted, before=batch_id + 1))
 
         scope = scope_of(arrivals, stored_retirements)
-        rows = self._rows.matching(scope, before=batch_id + 1)
+        rows = self._rows.covering(scope, before=batch_id + 1)
         changes = with_json(rebuilt(scope, rows, self._settings))
         self._documents.merge(batch_id, changes.withColumn(DELETED, F.isnull("patient")))
 

@@ -1,7 +1,7 @@
 """Building the documents of only those persons whom newly arrived rows concern.
 
 A batch mixes rows of all four extracts, so everything here works on them stacked in one wide
-table. That takes one scan, one join and two shuffles for all extracts together.
+table. That takes one join and one shuffle for all extracts together.
 """
 
 from collections.abc import Callable
@@ -14,7 +14,7 @@ from chartfold.functions.ranking import Ranking, ordered_list
 from chartfold.functions.text import trimmed
 from chartfold.layouts import ADDRESSES, ANSWERS, PATIENTS, REGISTER
 from chartfold.operators.grouping import pick_first
-from chartfold.operators.joins import measured
+from chartfold.operators.joins import SparseTable, measured
 from chartfold.plans.core import answers, document, records, register, stays
 from chartfold.plans.core.consolidation import PERSON
 from chartfold.settings import Settings
@@ -98,17 +98,18 @@ def _person_fields() -> tuple[Column, ...]:
 def rebuilt(scope: DataFrame, rows: DataFrame, settings: Settings) -> DataFrame:
     """The `patient` of each affected `canonical_ipp`, null if it has no record.
 
-    The `rows` must be all those that are filed under the numbers of the scope.
+    The `rows` must hold all `contenders` of the numbers of the scope, and may hold all those of
+    other numbers too. Few of them are repeats, so they are shuffled by person as they are.
     """
-    redirects = register.redirects(rows.where(_is_from(REGISTER)))
+    redirects = SparseTable(register.redirects(rows.where(_is_from(REGISTER))), ["ipp"])
     # Records without a number get a document, but answers without one belong to nobody.
     attachable = _is_from(PATIENTS) | (~_is_from(REGISTER) & F.isnotnull("ipp"))
     resolved = register.with_canonical(rows.where(attachable), redirects)
     persons = scope.where("affected").withColumnRenamed("ipp", "canonical_ipp")
+    marks = persons.withColumn("extract_name", F.lit("scope"))
+    gathered = resolved.unionByName(marks, allowMissingColumns=True).repartition(*PERSON)
     return (
-        contenders(resolved, "canonical_ipp")
-        .unionByName(persons, allowMissingColumns=True)
-        .repartition(*PERSON)
+        contenders(gathered, "canonical_ipp")
         .groupBy(*PERSON)
         .agg(*_person_fields())
         .where("affected")

@@ -7,6 +7,9 @@ rows. A table takes one writer at a time.
 Inside a batch, rows are partitioned by a hash bucket of their key and sorted by it, so looking up
 keys opens only their buckets. A bucket that has gathered many batches is compacted into a snapshot
 by the next batch that touches it. Its older folders may be archived once a later batch is complete.
+
+A batch is shuffled by bucket before it is written, which keeps its files few. A table with no more
+buckets than `files_per_task` saves that shuffle: each task writes its own file to each bucket.
 """
 
 from collections import Counter
@@ -19,8 +22,8 @@ from pyspark.sql.types import StructType
 
 from chartfold.functions.ranking import greatest
 from chartfold.operators.grouping import pick_first
-from chartfold.operators.joins import BROADCAST_BYTES, checkpoint_with_size, lookup, measured
-from chartfold.workspace import Folder, new_folder
+from chartfold.operators.joins import BROADCAST_BYTES, Sieve, checkpoint_with_size, lookup, measured
+from chartfold.workspace import PARQUET_CODEC, Folder, new_folder
 
 # In the changes to a keyed table, true in this column deletes the row's key.
 DELETED = "_deleted"
@@ -44,7 +47,13 @@ class BatchLog:
     """A folder of batches, with a schema given as DDL."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], bucket: Column
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        bucket: Column,
+        gather: bool = True,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -52,6 +61,7 @@ class BatchLog:
         self._stored_schema = f"{schema}, batch bigint, bucket int"
         self._keys = keys
         self._bucket = bucket
+        self._gather = gather
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The complete batches in ascending order, optionally only those before an id."""
@@ -69,12 +79,14 @@ class BatchLog:
 
     def write(self, batch_id: int, rows: DataFrame, covering: Iterable[int] = ()) -> None:
         """Store a batch in place of any earlier attempt. It covers those buckets even if empty."""
+        rows = rows.select(*self._columns, self._bucket.alias("bucket"))
+        if self._gather:
+            rows = rows.hint("rebalance", "bucket")
         (
-            rows.select(*self._columns, self._bucket.alias("bucket"))
-            .hint("rebalance", "bucket")
-            .sortWithinPartitions("bucket", *self._keys)
+            rows.sortWithinPartitions("bucket", *self._keys)
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
             .option("partitionOverwriteMode", "static")
+            .option("compression", PARQUET_CODEC)
             .parquet(f"{self._folder.uri}/batch={batch_id}", "overwrite", partitionBy="bucket")
         )
         for bucket in covering:
@@ -101,6 +113,7 @@ class _BucketedTable:
         change_schema: str,
         keys: Sequence[str],
         snapshot_every: int,
+        files_per_task: int,
     ):
         folder = Folder(spark, path)
         if not folder.find("_buckets=*"):
@@ -109,8 +122,9 @@ class _BucketedTable:
         (count,) = _numbers_in(folder.find("_buckets=*")[0])
         self._keys = keys
         self._bucket = F.pmod(F.xxhash64(*keys), F.lit(count))
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema, keys, self._bucket)
-        self._changes = BatchLog(spark, f"{path}/changes", change_schema, keys, self._bucket)
+        layout = keys, self._bucket, count > files_per_task
+        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema, *layout)
+        self._changes = BatchLog(spark, f"{path}/changes", change_schema, *layout)
         self._snapshot_every = snapshot_every
 
     def last_batch(self, before: int | None = None) -> int | None:
@@ -125,8 +139,15 @@ class _BucketedTable:
     def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows whose key is in `wanted`, which is read twice. Only their buckets are opened."""
         keys = wanted.select(*self._keys)
-        buckets = keys.agg(F.collect_set(self._bucket)).first()[0]
-        return lookup(self._rows(*self._layers(before, buckets)), keys, self._keys, "left_semi")
+        return lookup(self._in_buckets_of(keys, before), keys, self._keys, "left_semi")
+
+    def covering(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The `matching` rows and all rows of some other keys, without a shuffle of the rows."""
+        return Sieve(wanted, self._keys).narrowed(self._in_buckets_of(wanted, before))
+
+    def _in_buckets_of(self, wanted: DataFrame, before: int | None) -> DataFrame:
+        buckets = wanted.agg(F.collect_set(self._bucket)).first()[0]
+        return self._rows(*self._layers(before, buckets))
 
     def _rows(self, snapshots: list[Part], later: list[Part]) -> DataFrame:
         raise NotImplementedError
@@ -167,8 +188,9 @@ class GrowingTable(_BucketedTable):
         keys: Sequence[str],
         condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         snapshot_every: int = 64,
+        files_per_task: int = 0,
     ):
-        super().__init__(spark, path, schema, schema, keys, snapshot_every)
+        super().__init__(spark, path, schema, schema, keys, snapshot_every, files_per_task)
         self._condense = condense
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
@@ -195,8 +217,10 @@ class KeyedTable(_BucketedTable):
         schema: str,
         keys: Sequence[str],
         snapshot_every: int = 16,
+        files_per_task: int = 0,
     ):
-        super().__init__(spark, path, schema, f"{schema}, {DELETED} boolean", keys, snapshot_every)
+        change_schema = f"{schema}, {DELETED} boolean"
+        super().__init__(spark, path, schema, change_schema, keys, snapshot_every, files_per_task)
 
     def merge(self, batch_id: int, changes: DataFrame) -> None:
         """Apply at most one change per key: the key's new row, or a row marked `DELETED`."""
@@ -214,7 +238,7 @@ class KeyedTable(_BucketedTable):
         changes = self._changes.read(later)
         if len({part.batch for part in later}) > 1:
             changes = pick_first(changes, self._keys, [greatest("batch")])
-        untouched = lookup(rows, changes.select(*self._keys), self._keys, "left_anti")
+        untouched = Sieve(changes.select(*self._keys), self._keys).lookup(rows, "left_anti")
         return untouched.unionByName(changes.where(~F.col(DELETED)).select(*rows.columns))
 
 
