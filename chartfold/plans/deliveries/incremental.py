@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartfold.functions.text import trimmed
 from chartfold.layouts import DOCUMENT_SCHEMA, REGISTER
-from chartfold.operators.joins import lookup
+from chartfold.operators.joins import Sieve, lookup
 from chartfold.plans.core.consolidation import PERSON, Consolidation, cleaned
 from chartfold.plans.core.document import with_json
-from chartfold.plans.core.register import clean_entries, filed_under, retirements
+from chartfold.plans.core.register import clean_entries, retirements
 from chartfold.plans.deliveries.rebuilding import (
     CLEAN_ROW,
     clean_stacked,
@@ -50,12 +51,17 @@ def compare_documents(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def changes_from(snapshot: Extracts, files: DataFrame, settings: Settings) -> DataFrame:
-    """How delivered files change the documents of raw extracts. No other document is built."""
-    arrivals = checkpoint(clean_stacked(delivered_rows(files)))
+    """How delivered files change the documents of raw extracts. No other document is built.
+
+    Rows are sifted and reduced to their `contenders` before anything is shuffled by number, so
+    the many rows of a catch-all number never meet in one task.
+    """
+    arrivals = checkpoint(contenders(clean_stacked(delivered_rows(files))))
     entries = clean_entries(snapshot[REGISTER])
     links = retirements(entries.union(arrivals.select(*entries.columns)))
     scope = scope_of(arrivals, lambda wanted: lookup(links, wanted, wanted.columns, "left_semi"))
-    before = checkpoint(contenders(clean_stacked(filed_under(scope, snapshot.stacked()))))
+    numbered = snapshot.stacked().withColumn("ipp", trimmed("ipp"))
+    before = checkpoint(contenders(clean_stacked(Sieve(scope, ["ipp"]).narrowed(numbered))))
     after = before.unionByName(arrivals)
     return compare_documents(rebuilt(scope, before, settings), rebuilt(scope, after, settings))
 
