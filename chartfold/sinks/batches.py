@@ -235,12 +235,20 @@ class KeyedTable(_BucketedTable):
         rows = self._snapshots.read(snapshots).drop("batch")
         if not later:
             return rows
-        changes = self._changes.read(later)
-        if len({part.batch for part in later}) > 1:
-            changes = pick_first(changes, self._keys, [greatest("batch")])
-        untouched = Sieve(changes.select(*self._keys), self._keys).lookup(rows, "left_anti")
+        *earlier, last = sorted({part.batch for part in later})
+        changes = self._changes.read([part for part in later if part.batch == last])
+        if earlier:
+            # The last batch's rows all count, so only those that they may replace are shuffled.
+            older = self._changes.read([part for part in later if part.batch != last])
+            if len(earlier) > 1:
+                older = pick_first(older, self._keys, [greatest("batch")])
+            changes = changes.unionByName(self._untouched(older, changes))
+        untouched = self._untouched(rows, self._changes.read(later))
         return untouched.unionByName(changes.where(~F.col(DELETED)).select(*rows.columns))
 
+    def _untouched(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return Sieve(changes.select(*self._keys), self._keys).lookup(rows, "left_anti")
+
 
 def fixed_table(
     rows: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES

@@ -9,7 +9,7 @@ from chartfold.layouts import TABLE_SCHEMAS
 from chartfold.sources.delivered_files import land_files
 from chartfold.sources.tables import read_table
 from chartfold.streaming.live import LiveTable, watching
-from chartfold.workspace import Folder, new_folder, run_together
+from chartfold.workspace import PARQUET_CODEC, Folder, new_folder, run_together
 
 
 class Replay:
@@ -65,6 +65,9 @@ class Replay:
         rows = read_table(self._spark, self._tables_dir, table)
         instalment = F.monotonically_increasing_id() % self._instalments
         rows.withColumn("instalment", instalment).write.parquet(
-            f"{self._files.uri}/held/{table}", mode="overwrite", partitionBy="instalment"
+            f"{self._files.uri}/held/{table}",
+            mode="overwrite",
+            partitionBy="instalment",
+            compression=PARQUET_CODEC,
         )
         self._files.touch(f"held/{table}/_SPLIT")
