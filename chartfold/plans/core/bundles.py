@@ -16,14 +16,16 @@ def has_fhir_id() -> Column:
     return F.col("canonical_ipp").rlike(r"\A[A-Za-z0-9.-]{1,64}\z").eqNullSafe(True)
 
 
-def bundled(documents: DataFrame, size: int) -> DataFrame:
+def bundled(documents: DataFrame, size: int, numbers: DataFrame | None = None) -> DataFrame:
     """Consecutive bundles of `size` documents in order of their numbers, counted from 1.
 
-    Only the numbers are ranked, in ranges. The documents then join their bundles.
+    Only the numbers are ranked, in ranges. The documents then join their bundles. If their
+    `numbers` are given, the documents are read only once and need not be stored.
     """
     in_order = [smallest("canonical_ipp")]
-    numbers = documents.select(*PERSON, F.lit(True).alias("everyone"))
-    places = in_sequence(numbers, ["everyone"], in_order).selectExpr(
+    numbers = documents if numbers is None else numbers
+    queue = numbers.select(*PERSON, F.lit(True).alias("everyone"))
+    places = in_sequence(queue, ["everyone"], in_order).selectExpr(
         *PERSON, f"(position - 1) DIV {size:d} + 1 AS bundle_no"
     )
     entries = ordered_list(F.format_string(_ENTRY, "patient_json", "canonical_ipp"), in_order)
