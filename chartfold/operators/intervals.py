@@ -1,7 +1,7 @@
 """Intervals of whole days, both ends included.
 
-Every window here runs over rows that were first reduced to one per key and day, so the calendar
-bounds its size, however many rows a key has.
+Every running total here goes over rows that were first reduced to one per key and day, so the
+calendar bounds its size, however many rows a key has.
 """
 
 from collections.abc import Sequence
@@ -10,9 +10,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartfold.functions.ranking import Ranking, sort_key
+from chartfold.functions.ranking import Ranking, prefer, smallest, sort_key
 from chartfold.operators.columns import computed_once
-from chartfold.operators.joins import lookup
+from chartfold.operators.grouping import pick_first
+from chartfold.operators.joins import SparseTable, lookup
+from chartfold.workspace import checkpoint
 
 
 def merge_intervals(rows: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
@@ -64,12 +66,50 @@ def best_covering(
     end: str,
     ranking: Ranking,
     take: Sequence[str],
+    few_days: int = 16,
 ) -> DataFrame:
     """For each distinct key and `day`, the `take` columns of the best interval that holds it.
 
     A null `end` never comes, and an interval without `start` holds no day. The taken columns are
     null where nothing holds the day.
 
+    The intervals of a key with at most `few_days` are tested against each of those days, which
+    moves each interval once. The other keys are answered block by block.
+    """
+    points = checkpoint(points.select(*keys, day).distinct())
+    counts = points.groupBy(*keys).agg(F.count("*").alias("_days"))
+    busy = SparseTable(counts.where(F.col("_days") > few_days).select(*keys), keys)
+    few_points, their_intervals = (busy.lookup(rows, "left_anti") for rows in (points, intervals))
+
+    asked = {name: f"_asked_{name}" for name in (*keys, day)}
+    same_key = [F.col(asked[key]).eqNullSafe(F.col(key)) for key in keys]
+    holds = F.col(asked[day]).between(F.col(start), F.coalesce(end, F.lit(date.max)))
+    questions = few_points.withColumnsRenamed(asked)
+    # An inner join can be split on either side. The bare questions stand for the unanswered days.
+    offers = their_intervals.join(questions, [*same_key, holds]).unionByName(
+        questions, allowMissingColumns=True
+    )
+    order = [prefer(F.isnotnull(start)), *ranking, smallest(F.struct(*take))]
+    best = pick_first(offers, list(asked.values()), order)
+    answers = best.select(*asked.values(), *take).toDF(*asked, *take)
+    if busy.rows.isEmpty():
+        return answers
+    others = (busy.lookup(rows, "left_semi") for rows in (points, intervals))
+    return answers.unionByName(_covering_by_blocks(*others, keys, day, start, end, ranking, take))
+
+
+def _covering_by_blocks(
+    points: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    start: str,
+    end: str,
+    ranking: Ranking,
+    take: Sequence[str],
+) -> DataFrame:
+    """`best_covering` for distinct points, however many points and intervals a key has.
+
     Points are never paired with intervals. At the level of the highest bit in which its ends
     differ, an interval straddles the border between two blocks of days, and in each it holds
     exactly the days that lie deeper than its end there (the fork node of Kriegel, Pötke and
@@ -91,7 +131,7 @@ def best_covering(
     )
     levels = levelled.groupBy(*keys).agg(F.collect_set("_level").alias("_levels"))
     questions = (
-        lookup(points.select(*keys, day).distinct(), levels, keys)
+        lookup(points, levels, keys)
         .withColumn("_level", F.explode_outer("_levels"))
         .withColumn("_number", _day_number(day))
         .select(*keys, day, *_place_in_block(), F.lit(True).alias("_asks"))
