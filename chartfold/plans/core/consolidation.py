@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartfold.layouts import ADDRESSES, ANSWERS, PATIENTS, REGISTER
 from chartfold.operators.grouping import nest, pick_first, pick_first_by_owner
-from chartfold.operators.joins import SparseTable, lookup, measured
+from chartfold.operators.joins import SparseTable, lookup
 from chartfold.plans.core import answers, document, records, register, stays
 from chartfold.settings import SNAPSHOT, Settings
 from chartfold.sources.extracts import Extracts
@@ -145,14 +145,15 @@ class Consolidation:
     def narrowed_to(self, persons: DataFrame, raw: Extracts) -> Consolidation:
         """The consolidation of those `raw` rows that belong to some distinct `canonical_ipp`.
 
-        Rows are picked by their own number before they are cleaned, and as long as the persons
-        are few, without a shuffle.
+        Rows are picked by their own number before they are cleaned, and without a shuffle of
+        the whole extracts.
         """
         themselves = persons.select(F.col("canonical_ipp").alias("ipp"), *PERSON)
         own = lookup(themselves, self.redirects.select("ipp"), ["ipp"], "left_anti")
-        numbers = measured(own.unionByName(lookup(self.redirects, persons, PERSON, "left_semi")))
+        retired = lookup(self.redirects, persons, PERSON, "left_semi")
+        numbers = SparseTable(own.unionByName(retired), ["ipp"])
         theirs = raw.map(lambda _, rows: register.filed_under(numbers, rows))
-        return Consolidation(cleaned(theirs), self.settings, numbers)
+        return Consolidation(cleaned(theirs), self.settings, numbers.rows)
 
 
 class _MeasuredConsolidation(Consolidation):

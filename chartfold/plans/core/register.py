@@ -64,6 +64,6 @@ def with_canonical(rows: DataFrame, redirected: DataFrame | SparseTable) -> Data
     return joined.withColumn("canonical_ipp", F.coalesce("canonical_ipp", "ipp"))
 
 
-def filed_under(numbers: DataFrame, rows: DataFrame) -> DataFrame:
+def filed_under(numbers: SparseTable, rows: DataFrame) -> DataFrame:
     """The raw or clean rows whose trimmed `ipp` is among the `numbers`."""
-    return lookup(rows.withColumn("ipp", trimmed("ipp")), numbers, ["ipp"], "left_semi")
+    return numbers.lookup(rows.withColumn("ipp", trimmed("ipp")), "left_semi")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartfold.functions.codes import first_rule
 from chartfold.functions.dates import completed_years, valid_on
 from chartfold.operators.grouping import pick_first, with_totals
-from chartfold.operators.joins import lookup
+from chartfold.operators.joins import Sieve, lookup
 from chartfold.plans.addresses.homes import patients_at_home
 from chartfold.plans.core.answers import answer_ranking, clean_answers
 from chartfold.plans.core.consolidation import PERSON, Consolidation
@@ -22,11 +22,14 @@ def _with_answers(run: Consolidation, latest_answers: DataFrame) -> DataFrame:
     return patients_at_home(run).join(latest_answers.hint("merge"), PERSON, "left")
 
 
+def _pseudonym(settings: Settings) -> Column:
+    return F.sha2(F.concat(F.lit(settings.study_prefix), "canonical_ipp"), 256).alias("pseudonym")
+
+
 def _candidates(run: Consolidation, latest_answers: DataFrame) -> DataFrame:
     """Every patient in cohort form, with whether they `object` and the deciding answer's day."""
-    keyed_number = F.concat(F.lit(run.settings.study_prefix), "canonical_ipp")
     return _with_answers(run, latest_answers).select(
-        F.sha2(keyed_number, 256).alias("pseudonym"),
+        _pseudonym(run.settings),
         "gender",
         F.year("birth_date").alias("birth_year"),
         F.isnotnull("deceased_date").alias("deceased"),
@@ -55,6 +58,7 @@ def cohort_changes(
     concerned = run.narrowed_to(arrived.select(*PERSON).distinct(), raw)
     latest = pick_first(concerned.answers.unionByName(arrived), PERSON, answer_ranking())
     stored = cohort.select("pseudonym", F.col("answered").alias("had_answered"))
+    stored = Sieve(arrived.select(_pseudonym(settings)), ["pseudonym"]).narrowed(stored)
     enrolled, objects = F.isnotnull("had_answered"), F.col("objects")
     kinds = {
         "withdrawn": enrolled & objects,
@@ -71,7 +75,8 @@ def cohort_changes(
 def after_changes(cohort: DataFrame, changes: DataFrame) -> DataFrame:
     """The cohort without the withdrawn patients, and with the new rows of the other changes."""
     staying = changes.where("change_kind <> 'withdrawn'").select(*COHORT_COLUMNS)
-    return cohort.join(changes, "pseudonym", "anti").unionByName(staying)
+    changed = Sieve(changes.select("pseudonym").dropna(), ["pseudonym"])
+    return changed.lookup(cohort, "left_anti").unionByName(staying)
 
 
 def _age_band(settings: Settings) -> Column:

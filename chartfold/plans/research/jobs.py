@@ -79,7 +79,8 @@ def research_store_withdrawals(
     output_dir = output_dir or new_folder(spark, "research")
     raw = table_extracts(spark, tables_dir)
     table = RewrittenTable(spark, output_dir, "cohort")
-    stored = table.started_with(lambda: cohort.members(Consolidation.of_extracts(raw, settings)))
+    run = Consolidation.of_extracts(raw, settings)
+    stored = table.started_with(lambda: cohort.members(run.with_measured_redirects()))
 
     arrived = delivered_rows(read_table(spark, tables_dir, "extract_files"), [ANSWERS])
     answers = RewrittenTable(spark, output_dir, "delivered_answers")
