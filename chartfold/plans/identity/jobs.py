@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartfold.operators.joins import SparseTable
 from chartfold.plans.core.consolidation import PERSON, Consolidation
 from chartfold.plans.identity import chains, duplicates, retention, survivorship, verdicts
 from chartfold.settings import SNAPSHOT, Settings
@@ -40,12 +41,13 @@ def consolidate_with_chains(
     cycles = ends.where("outcome = 'on_cycle'").select("ipp", "root_ipp")
     store_table(cycles, f"{output_dir}/cycles")
 
-    run = chains.following_chains(one_level, ends)
+    run = chains.following_chains(one_level, ends).with_measured_redirects()
     publication = Publication(spark, output_dir, settings.sample_size)
     publication.publish(lambda: run.documents)
     counts = run.records.groupBy(*PERSON).agg(F.count_distinct("ipp").alias("number_count"))
     documents = publication.documents().drop("patient")
-    return documents.join(counts, PERSON, "left").fillna({"number_count": 0})
+    unusual = SparseTable(counts.where("number_count <> 1"), PERSON)
+    return unusual.lookup(documents).fillna({"number_count": 1})
 
 
 def patient_identifier_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
