@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chartfold.functions.dates import parsed_date
 from chartfold.functions.text import trimmed
 from chartfold.layouts import ADDRESSES, ANSWERS, EXTRACT_COLUMNS, PATIENTS, REGISTER
-from chartfold.operators.joins import lookup, measured
+from chartfold.operators.joins import SparseTable, lookup
 from chartfold.plans.core.consolidation import PERSON, Consolidation
 from chartfold.plans.core.register import with_canonical
 from chartfold.plans.identity.chains import chain_ends, following_chains
@@ -30,7 +30,7 @@ _ACTIVITY = {
 }
 
 
-def expired_roots(raw: Extracts, roots: DataFrame, cutoff: date) -> DataFrame:
+def expired_roots(raw: Extracts, roots: DataFrame | SparseTable, cutoff: date) -> DataFrame:
     """Each `root_ipp` whose `last_activity` is before the cutoff, with its rows in each extract."""
 
     def activity(extract: str, rows: DataFrame) -> DataFrame:
@@ -59,21 +59,22 @@ def purge(
     tables = {name: RewrittenTable(spark, folder, name) for name in names}
     raw = Extracts(lambda name: tables[name].started_with(lambda: first_rows[name])).opened(spark)
     run = Consolidation.of_extracts(raw, settings)
-    tables[DOCUMENTS].started_with(lambda: run.documents.drop("patient"))
 
     with leaving_no_trace(spark):
-        roots = measured(following_chains(run, chain_ends(run.redirects)).redirects)
+        run = run.with_measured_redirects()
+        tables[DOCUMENTS].started_with(lambda: run.documents.drop("patient"))
+        roots = SparseTable(following_chains(run, chain_ends(run.redirects)).redirects, ["ipp"])
         expired = expired_roots(raw, roots, cutoff)
         earlier = tables[DELETION_LOG].started_with(lambda: expired.limit(0))
         log = tables[DELETION_LOG].replace(earlier.union(expired.join(earlier, "root_ipp", "anti")))
         gone = log.select(F.col("root_ipp").alias("canonical_ipp"))
-        retired = lookup(roots, gone, PERSON, "left_semi").select("ipp")
-        numbers = measured(retired.union(gone).toDF("number"))
+        retired = lookup(roots.rows, gone, PERSON, "left_semi").select("ipp")
+        numbers = SparseTable(retired.union(gone).toDF("number"), ["number"])
 
         def delete_from(name: str) -> None:
             number = trimmed("canonical_ipp" if name == DOCUMENTS else "ipp")
             rows = tables[name].read().withColumn("number", number)
-            tables[name].replace(lookup(rows, numbers, ["number"], "left_anti").drop("number"))
+            tables[name].replace(numbers.lookup(rows, "left_anti").drop("number"))
 
         others = (PATIENTS, ADDRESSES, ANSWERS, DOCUMENTS)
         run_together(spark, [partial(delete_from, name) for name in others])
